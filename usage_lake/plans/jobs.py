@@ -7,11 +7,21 @@ folder and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import analytics as A
 from ..operators import datasets as D
+from ..operators import metrics as M
+from ..operators import quality as Q
 from ..operators import reports as R
 from ..schemas import LOG_TYPES
+from ..session import new_run_dir
+from ..sources import logs as L
+from ..sources.trail import trail_records
+from . import ingest as I
+from .delivery import deliver_logs as deliver
 from .tables import Tables
 
 
@@ -93,3 +103,235 @@ def api_read_calls(spark: SparkSession, root: str) -> DataFrame:
 
 def api_change_calls_from_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return R.api_change_calls(api_audit_from_envelopes(spark, root))
+
+
+# --- metrics ----------------------------------------------------------------
+
+def engagement_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return M.engagement_by_day(chat_activity(spark, root))
+
+
+def answer_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return M.answer_quality_by_day(chat_activity(spark, root))
+
+
+def satisfaction_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    return M.satisfaction(chat_activity(spark, root), ["agent_id"])
+
+
+def agent_cost_by_user(spark: SparkSession, root: str) -> DataFrame:
+    return M.agent_cost(agent_hours_usage(spark, root), ["user_name"])
+
+
+def current_storage_totals(spark: SparkSession, root: str) -> DataFrame:
+    return M.current_storage(index_usage_current(spark, root))
+
+
+def sync_outcomes_by_run(spark: SparkSession, root: str) -> DataFrame:
+    return M.sync_outcomes(kb_sync_records(spark, root)).select(
+        "knowledge_base_id", "sync_id", "documents", "available", "unavailable", "unknown", "available_share"
+    )
+
+
+def failed_documents(spark: SparkSession, root: str) -> DataFrame:
+    return M.failed_documents(kb_sync_records(spark, root))
+
+
+def audit_activity_by_kind(spark: SparkSession, root: str) -> DataFrame:
+    return M.audit_activity(api_audit_events(spark, root))
+
+
+def curated_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five curated datasets over one folder of tables, by dataset name."""
+    return {
+        "chat_activity": chat_activity(spark, root),
+        "agent_hours": agent_hours_usage(spark, root),
+        "index_usage": index_usage_current(spark, root),
+        "kb_sync": kb_sync_records(spark, root),
+        "api_audit": api_audit_events(spark, root),
+    }
+
+
+# The moment the trailing-window reports are computed at, for the stored month.
+REPORT_AS_OF = datetime(2026, 11, 1, tzinfo=timezone.utc)
+
+
+def health_overview_7d(spark: SparkSession, root: str) -> DataFrame:
+    return M.health_overview(curated_datasets(spark, root), REPORT_AS_OF, days=7)
+
+
+def metric_query(spark: SparkSession, root: str) -> DataFrame:
+    """Example metric: failed API calls per operation kind and day, asked by synonyms."""
+    return M.metric_query(api_audit_events(spark, root), "api_audit", ["errors", "calls"], by=["kind"], grain="day")
+
+
+# --- analytics --------------------------------------------------------------
+
+def latest_feedback_per_answer(spark: SparkSession, root: str) -> DataFrame:
+    return A.latest_feedback_per_answer(Tables(spark, root)["feedback_logs"])
+
+
+def chat_cited_resources(spark: SparkSession, root: str) -> DataFrame:
+    return A.chat_cited_resources(Tables(spark, root)["chat_logs"])
+
+
+def conversation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.conversation_summary(Tables(spark, root)["chat_logs"])
+
+
+def agent_roster_latest(spark: SparkSession, root: str) -> DataFrame:
+    return A.agent_roster_latest(Tables(spark, root)["agent_metadata_logs"])
+
+
+def daily_index_storage(spark: SparkSession, root: str) -> DataFrame:
+    return A.daily_index_storage(Tables(spark, root)["index_usage_logs"])
+
+
+def kb_error_trend(spark: SparkSession, root: str) -> DataFrame:
+    return A.kb_error_trend(Tables(spark, root)["kb_file_sync_logs"])
+
+
+def top_api_actors(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_api_actors(api_audit_events(spark, root))
+
+
+def api_error_rate_by_operation(spark: SparkSession, root: str) -> DataFrame:
+    return A.api_error_rate_by_operation(api_audit_events(spark, root)).select(
+        "event_name", "operation_kind", "calls", "failed_calls", "failure_rate"
+    )
+
+
+def hourly_api_volume(spark: SparkSession, root: str) -> DataFrame:
+    return A.hourly_api_volume(api_audit_events(spark, root))
+
+
+def user_role_mix_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.user_role_mix_daily(Tables(spark, root)["chat_logs"])
+
+
+def dlp_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.dlp_daily_summary(Tables(spark, root)["dlp_logs"])
+
+
+def agent_hours_daily_by_service(spark: SparkSession, root: str) -> DataFrame:
+    return A.agent_hours_daily_by_service(agent_hours_usage(spark, root))
+
+
+def flow_usage_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.flow_usage_summary(chat_activity(spark, root))
+
+
+def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    return A.user_activity_profile(chat_activity(spark, root), agent_hours_usage(spark, root))
+
+
+def feedback_orphans(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.feedback_orphans(t["feedback_logs"], t["chat_logs"])
+
+
+def daily_active_users_approx(spark: SparkSession, root: str) -> DataFrame:
+    return A.daily_active_users_approx(Tables(spark, root)["chat_logs"])
+
+
+# --- data quality -----------------------------------------------------------
+
+def table_freshness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return Q.table_freshness(t.logs(), {"audit_events": t["audit_events"]}, REPORT_AS_OF)
+
+
+def audit_write_amplification(spark: SparkSession, root: str) -> DataFrame:
+    return Q.write_amplification(Tables(spark, root)["audit_events"])
+
+
+def trail_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    return Q.source_mix(trail_records(Tables(spark, root)["trail_files"]))
+
+
+def log_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.log_duplicate_report(Tables(spark, root).logs())
+
+
+def epoch_unit_audit(spark: SparkSession, root: str) -> DataFrame:
+    parts = [A.epoch_unit_counts(df, name) for name, df in Tables(spark, root).logs().items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def sensitive_field_census(spark: SparkSession, root: str) -> DataFrame:
+    return Q.sensitive_field_census(Tables(spark, root).logs())
+
+
+def trail_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    return Q.delivery_lag(trail_records(Tables(spark, root)["trail_files"]))
+
+
+def trail_delivery_lag_approx(spark: SparkSession, root: str) -> DataFrame:
+    return Q.delivery_lag_approx(trail_records(Tables(spark, root)["trail_files"]))
+
+
+def redact_chat_logs(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.redact import drop_sensitive
+
+    return drop_sensitive(Tables(spark, root)["chat_logs"], "chat_logs")
+
+
+# --- raw log lines ----------------------------------------------------------
+
+def split_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    _, bad = L.split_malformed(Tables(spark, root)["log_lines"])
+    return bad.select("seq_no", "file_key", "line")
+
+
+def read_chat_logs(spark: SparkSession, root: str) -> DataFrame:
+    return L.read_log_lines(Tables(spark, root)["log_lines"], "chat_logs")
+
+
+def read_agent_hours_lines(spark: SparkSession, root: str) -> DataFrame:
+    return L.read_log_lines(Tables(spark, root)["log_lines"], "agent_hours_logs")
+
+
+def log_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return L.schema_drift(Tables(spark, root)["log_lines"])
+
+
+def deliver_usage_logs(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "deliveries")
+    return deliver(spark, Tables(spark, root)["log_lines"], out)
+
+
+# --- audit ingest -----------------------------------------------------------
+
+def shape_audit_rows(spark: SparkSession, root: str) -> DataFrame:
+    return I.shape_audit_rows(Tables(spark, root)["trail_files"])
+
+
+# The run the hourly job is shown at, and the moment the backfill recovers up to.
+HOURLY_AS_OF = datetime(2026, 10, 20, 12, 0, tzinfo=timezone.utc)
+BACKFILL_AS_OF = datetime(2026, 11, 1, 12, 0, tzinfo=timezone.utc)
+# The hourly schedule the miss report replays: every hour of the stored month and two days after.
+SCHEDULE_FIRST_RUN = datetime(2026, 10, 1, 0, 0, tzinfo=timezone.utc)
+SCHEDULE_LAST_RUN = datetime(2026, 11, 3, 0, 0, tzinfo=timezone.utc)
+
+
+def materialise_audit_hourly(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_dir(spark, "audit-table")
+    return I.materialise_audit(Tables(spark, root)["trail_files"], target, HOURLY_AS_OF, 3, 1)
+
+
+def backfill_audit(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_dir(spark, "audit-table")
+    return I.backfill_audit(Tables(spark, root)["trail_files"], target, BACKFILL_AS_OF, days=30)
+
+
+def upsert_audit_events(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    target = new_run_dir(spark, "audit-table")
+    return I.upsert_audit(spark, t["audit_events"], I.shape_audit_rows(t["trail_files"]), target)
+
+
+def schedule_miss_report(spark: SparkSession, root: str) -> DataFrame:
+    return I.schedule_misses(Tables(spark, root)["trail_files"], SCHEDULE_FIRST_RUN, SCHEDULE_LAST_RUN, 3)
