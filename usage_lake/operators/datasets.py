@@ -32,7 +32,7 @@ CHAT_ACTIVITY_COLUMNS = (
     "rated_not_useful", "succeeded", "failed", "event_time",
 )
 
-_CHAT_INPUT = (
+CHAT_INPUT = (
     "conversation_id", "user_message_id", "system_message_id", "user_arn", "user_type",
     "status_code", "message_scope", "agent_id", "flow_id", "cited_resource", "file_attachment",
     "event_timestamp",
@@ -48,10 +48,10 @@ def attach_feedback(chat: DataFrame, feedback: DataFrame) -> DataFrame:
     """
     key = "system_message_id"
     ratings = feedback.where(F.col(key).isNotNull()).select(key, "feedback_type", "feedback_reason")
-    turns = chat.select(*_CHAT_INPUT)
+    turns = chat.select(*CHAT_INPUT)
     paired = turns.where(F.col(key).isNotNull()).join(ratings, key, "left")
     unpaired = turns.where(F.col(key).isNull()).select(
-        *_CHAT_INPUT,
+        *CHAT_INPUT,
         F.lit(None).cast("string").alias("feedback_type"),
         F.lit(None).cast("string").alias("feedback_reason"),
     )
@@ -60,7 +60,11 @@ def attach_feedback(chat: DataFrame, feedback: DataFrame) -> DataFrame:
 
 def chat_activity(chat: DataFrame, feedback: DataFrame) -> DataFrame:
     """One row per chat turn and each rating it received, with outcome and rating indicators."""
-    rows = attach_feedback(chat, feedback)
+    return chat_activity_columns(attach_feedback(chat, feedback))
+
+
+def chat_activity_columns(rows: DataFrame) -> DataFrame:
+    """The chat dataset's columns from turns joined with their rating fields."""
     status = F.col("status_code")
     rating = F.col("feedback_type")
     return rows.select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import analytics as A
 from ..operators import datasets as D
@@ -20,7 +21,9 @@ from ..schemas import LOG_TYPES
 from ..session import new_run_dir
 from ..sources import logs as L
 from ..sources.trail import trail_records
+from ..streaming import pipelines as S
 from . import ingest as I
+from . import publish as P
 from .delivery import deliver_logs as deliver
 from .tables import Tables
 
@@ -335,3 +338,98 @@ def upsert_audit_events(spark: SparkSession, root: str) -> DataFrame:
 
 def schedule_miss_report(spark: SparkSession, root: str) -> DataFrame:
     return I.schedule_misses(Tables(spark, root)["trail_files"], SCHEDULE_FIRST_RUN, SCHEDULE_LAST_RUN, 3)
+
+
+# --- publishing -------------------------------------------------------------
+
+_PUBLISHED_TABLES = (*LOG_TYPES, "audit_events", "audit_envelopes")
+
+
+def _all_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = Tables(spark, root)
+    return {name: t[name] for name in _PUBLISHED_TABLES}
+
+
+def publish_curated_datasets(spark: SparkSession, root: str) -> DataFrame:
+    return P.publish_datasets(spark, _all_tables(spark, root), new_run_dir(spark, "datasets"))
+
+
+def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
+    return P.register_views(spark, _all_tables(spark, root), "table")
+
+
+def run_named_report(spark: SparkSession, root: str) -> DataFrame:
+    """The adoption report, kept as CSV in a results folder and read back."""
+    return P.run_named_report(spark, _all_tables(spark, root), "adoption", new_run_dir(spark, "results"))
+
+
+# --- streams ----------------------------------------------------------------
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_usage_logs(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.tables import table_path
+
+    out = new_run_dir(spark, "deliveries")
+    lines = S.table_stream(spark, table_path(root, "log_lines"))
+    _run(S.stream_logs(spark, lines, out, new_run_dir(spark, "checkpoints")))
+    from .delivery import delivered_counts
+
+    return delivered_counts(spark, out)
+
+
+def stream_audit_from_trail(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.audit import read_audit
+    from ..sources.tables import table_path
+
+    target = new_run_dir(spark, "audit-table")
+    Tables(spark, root)
+    files = S.table_stream(spark, table_path(root, "trail_files"))
+    _run(S.stream_audit(spark, files, target, new_run_dir(spark, "checkpoints")))
+    return read_audit(spark, target)
+
+
+def stream_dedupe_audit(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.audit import read_audit
+    from ..sources.tables import table_path
+
+    target = new_run_dir(spark, "audit-table")
+    Tables(spark, root)
+    files = S.table_stream(spark, table_path(root, "trail_files"))
+    _run(S.stream_audit(spark, files, target, new_run_dir(spark, "checkpoints"), dedupe_within="48 hours"))
+    return read_audit(spark, target)
+
+
+def stream_daily_adoption(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.tables import table_path
+
+    results = new_run_dir(spark, "results")
+    Tables(spark, root)
+    chat = S.table_stream(spark, table_path(root, "chat_logs"))
+    _run(S.stream_daily_adoption(spark, chat, results, new_run_dir(spark, "checkpoints")))
+    return spark.read.parquet(results).orderBy(F.col("day").desc_nulls_last())
+
+
+def stream_hours_by_surface(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.tables import table_path
+
+    results = new_run_dir(spark, "results")
+    Tables(spark, root)
+    logs = S.table_stream(spark, table_path(root, "agent_hours_logs"))
+    _run(S.stream_hours_by_surface(spark, logs, results, new_run_dir(spark, "checkpoints")))
+    return spark.read.parquet(results).orderBy(F.col("hours").desc_nulls_last())
+
+
+def stream_chat_activity(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.tables import table_path
+
+    target = new_run_dir(spark, "datasets")
+    Tables(spark, root)
+    chat = S.table_stream(spark, table_path(root, "chat_logs"))
+    feedback = S.table_stream(spark, table_path(root, "feedback_logs"))
+    _run(S.stream_chat_activity(spark, chat, feedback, target, new_run_dir(spark, "checkpoints")))
+    return spark.read.option("recursiveFileLookup", True).parquet(target)
