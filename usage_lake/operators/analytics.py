@@ -22,6 +22,8 @@ from ..functions.columns import (
 from ..functions.json import array_elements
 from .datasets import INDEX_TIE_BREAK
 from .windows import latest_per_key, top_per_key
+from .datasets import AGENT_HOURS_USAGE_SQL, CHAT_ACTIVITY_SQL, EPOCH_SQL
+from .reports import API_AUDIT_EVENTS_SQL
 
 
 def latest_feedback_per_answer(feedback: DataFrame) -> DataFrame:
@@ -302,3 +304,116 @@ def epoch_unit_counts(df: DataFrame, name: str) -> DataFrame:
         F.min(t).alias("first_time"),
         F.max(t).alias("last_time"),
     ).select(F.lit(name).alias("source_table"), "*")
+
+
+# --- the same reports in DuckDB SQL over the stored tables, for tests --------
+
+
+LATEST_FEEDBACK_PER_ANSWER_SQL = f"""
+SELECT system_message_id, conversation_id, user_arn, feedback_type, feedback_reason, {EPOCH_SQL} AS event_time
+FROM (SELECT *, row_number() OVER (PARTITION BY system_message_id ORDER BY event_timestamp DESC NULLS LAST,
+  feedback_type ASC NULLS LAST, feedback_reason ASC NULLS LAST, conversation_id ASC NULLS LAST,
+  user_arn ASC NULLS LAST) AS rn FROM feedback_logs WHERE system_message_id IS NOT NULL) WHERE rn = 1
+"""
+
+CONVERSATION_SUMMARY_SQL = f"""
+SELECT conversation_id, CAST(count(*) AS BIGINT) AS turns, CAST(count(DISTINCT user_arn) AS BIGINT) AS users,
+  CAST(count(DISTINCT agent_id) AS BIGINT) AS agents,
+  CAST(count(*) FILTER (WHERE status_code <> 'success') AS BIGINT) AS failed_turns,
+  min({EPOCH_SQL}) AS first_time, max({EPOCH_SQL}) AS last_time,
+  CAST(epoch(max({EPOCH_SQL})) - epoch(min({EPOCH_SQL})) AS BIGINT) AS duration_seconds
+FROM chat_logs WHERE conversation_id IS NOT NULL GROUP BY 1
+"""
+
+AGENT_ROSTER_LATEST_SQL = f"""
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY agent_id ORDER BY event_timestamp DESC NULLS LAST,
+  request_id ASC NULLS LAST) AS rn, count(*) OVER (PARTITION BY agent_id) AS ops,
+  min(CASE WHEN event_name = 'CreateAgent' THEN {EPOCH_SQL} END) OVER (PARTITION BY agent_id) AS created
+  FROM agent_metadata_logs)
+SELECT agent_id, agent_name, agent_status, version, event_name AS last_event_name,
+  {EPOCH_SQL} AS last_event_time, CAST(ops AS BIGINT) AS operations, created AS created_time
+FROM ranked WHERE rn = 1
+"""
+
+KB_ERROR_TREND_SQL = f"""
+SELECT CAST({EPOCH_SQL} AS DATE) AS day, coalesce(nullif(error_type, ''), 'None') AS error_type,
+  CAST(count(*) AS BIGINT) AS documents, CAST(count(DISTINCT document_id) AS BIGINT) AS distinct_documents,
+  CAST(count(DISTINCT knowledge_base_id) AS BIGINT) AS knowledge_bases
+FROM kb_file_sync_logs WHERE sync_result = 'UNAVAILABLE' GROUP BY 1, 2
+"""
+
+TOP_API_ACTORS_SQL = f"""
+SELECT actor, CAST(count(*) AS BIGINT) AS calls, CAST(count(DISTINCT event_name) AS BIGINT) AS operations,
+  CAST(sum(failed_calls) AS BIGINT) AS failed_calls, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM ({API_AUDIT_EVENTS_SQL}) GROUP BY 1 ORDER BY calls DESC, actor ASC NULLS LAST LIMIT 50
+"""
+
+API_ERROR_RATE_BY_OPERATION_SQL = f"""
+SELECT event_name, min(operation_kind) AS operation_kind, CAST(count(*) AS BIGINT) AS calls,
+  CAST(sum(failed_calls) AS BIGINT) AS failed_calls, sum(failed_calls) / count(*) AS failure_rate
+FROM ({API_AUDIT_EVENTS_SQL}) GROUP BY 1
+"""
+
+HOURLY_API_VOLUME_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour, CAST(count(*) AS BIGINT) AS calls,
+  CAST(count(*) FILTER (WHERE operation_kind = 'Read') AS BIGINT) AS reads,
+  CAST(count(*) - count(*) FILTER (WHERE operation_kind = 'Read') AS BIGINT) AS changes,
+  CAST(sum(failed_calls) AS BIGINT) AS failed_calls
+FROM ({API_AUDIT_EVENTS_SQL}) GROUP BY 1
+"""
+
+USER_ROLE_MIX_DAILY_SQL = f"""
+SELECT date_trunc('day', {EPOCH_SQL}) AS day, user_type, CAST(count(*) AS BIGINT) AS turns,
+  CAST(count(DISTINCT user_arn) AS BIGINT) AS users
+FROM chat_logs GROUP BY 1, 2
+"""
+
+DLP_DAILY_SUMMARY_SQL = f"""
+SELECT CAST({EPOCH_SQL} AS DATE) AS day, event_type, policy_action, CAST(count(*) AS BIGINT) AS events,
+  CAST(count(DISTINCT user_arn) AS BIGINT) AS users, CAST(sum(file_size) AS BIGINT) AS file_bytes
+FROM dlp_logs GROUP BY 1, 2, 3
+"""
+
+AGENT_HOURS_DAILY_BY_SERVICE_SQL = f"""
+SELECT CAST(event_time AS DATE) AS day, reporting_service, sum(usage_hours) AS usage_hours,
+  sum(included_hours) AS included_hours, sum(overage_hours) AS overage_hours, CAST(count(*) AS BIGINT) AS records
+FROM ({AGENT_HOURS_USAGE_SQL}) GROUP BY 1, 2
+"""
+
+FLOW_USAGE_SUMMARY_SQL = f"""
+SELECT flow_id, CAST(sum(turns) AS BIGINT) AS turns, CAST(count(DISTINCT conversation_id) AS BIGINT) AS conversations,
+  CAST(count(DISTINCT user_name) AS BIGINT) AS users, CAST(sum(failed) AS BIGINT) AS failed,
+  CAST(sum(rated_useful) AS BIGINT) AS rated_useful
+FROM ({CHAT_ACTIVITY_SQL}) WHERE flow_id <> 'Not a flow' GROUP BY 1
+"""
+
+USER_ACTIVITY_PROFILE_SQL = f"""
+WITH c AS (SELECT user_name, sum(turns) AS turns, count(DISTINCT CAST(event_time AS DATE)) AS active_days
+           FROM ({CHAT_ACTIVITY_SQL}) GROUP BY 1),
+     h AS (SELECT user_name, sum(usage_hours) AS usage_hours, sum(overage_hours) AS overage_hours
+           FROM ({AGENT_HOURS_USAGE_SQL}) GROUP BY 1)
+SELECT coalesce(c.user_name, h.user_name) AS user_name, CAST(coalesce(c.turns, 0) AS BIGINT) AS turns,
+  CAST(coalesce(c.active_days, 0) AS BIGINT) AS active_days, coalesce(h.usage_hours, 0.0) AS usage_hours,
+  coalesce(h.overage_hours, 0.0) AS overage_hours
+FROM c FULL OUTER JOIN h ON c.user_name = h.user_name
+"""
+
+FEEDBACK_ORPHANS_SQL = f"""
+SELECT system_message_id, conversation_id, feedback_type, feedback_reason, {EPOCH_SQL} AS event_time
+FROM feedback_logs f
+WHERE system_message_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM chat_logs c WHERE c.system_message_id = f.system_message_id)
+"""
+
+DAILY_INDEX_STORAGE_SQL = f"""
+WITH r AS (SELECT *, CAST({EPOCH_SQL} AS DATE) AS d FROM index_usage_logs WHERE event_timestamp IS NOT NULL),
+     days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM r),
+     best AS (SELECT days.day, r.*, row_number() OVER (PARTITION BY days.day, r.source_arn
+                ORDER BY r.event_timestamp DESC NULLS LAST, r.consumed_source_size ASC NULLS LAST,
+                r.consumed_source_doc_count ASC NULLS LAST, r.consumed_index_size ASC NULLS LAST,
+                r.source_name ASC NULLS LAST, r.source_type ASC NULLS LAST) AS rn
+              FROM days JOIN r ON r.d <= days.day)
+SELECT days.day, CAST(count(best.day) AS BIGINT) AS sources, CAST(sum(consumed_source_size) AS BIGINT) AS total_bytes,
+  CAST(sum(consumed_source_doc_count) AS BIGINT) AS total_documents
+FROM days LEFT JOIN best ON best.day = days.day AND best.rn = 1 GROUP BY 1
+"""

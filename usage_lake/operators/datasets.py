@@ -223,3 +223,95 @@ def api_audit_from_envelopes(
         iso_time("time").alias("event_time"),
     )
     return _with_call_indicators(shaped)
+
+
+# --- the same datasets in DuckDB SQL over the stored tables, for tests -------
+
+# Epoch of either unit to a UTC timestamp.
+EPOCH_SQL = (
+    "make_timestamp(CAST(CASE WHEN event_timestamp > 100000000000 THEN event_timestamp // 1000 "
+    "ELSE event_timestamp END AS BIGINT) * 1000000)"
+)
+
+CHAT_ACTIVITY_SQL = f"""
+SELECT c.conversation_id, c.user_message_id, c.system_message_id,
+  coalesce(nullif(split_part(c.user_arn, '/', -1), ''), c.user_arn, 'unknown') AS user_name,
+  c.user_type, c.status_code, c.message_scope, c.agent_id,
+  CASE WHEN c.flow_id IS NULL OR c.flow_id = '-' THEN 'Not a flow' ELSE c.flow_id END AS flow_id,
+  CASE WHEN c.cited_resource IS NULL OR c.cited_resource IN ('', '[]') THEN 'No' ELSE 'Yes' END AS answer_cited_sources,
+  CASE WHEN c.file_attachment IS NULL OR c.file_attachment IN ('', '[]') THEN 'No' ELSE 'Yes' END AS had_attachment,
+  coalesce(f.feedback_type, 'Not rated') AS feedback_type,
+  coalesce(f.feedback_reason, 'None') AS feedback_reason,
+  CAST(1 AS BIGINT) AS turns,
+  CAST(CASE WHEN f.feedback_type IS NOT NULL THEN 1 ELSE 0 END AS BIGINT) AS was_rated,
+  CAST(CASE WHEN f.feedback_type = 'Useful' THEN 1 ELSE 0 END AS BIGINT) AS rated_useful,
+  CAST(CASE WHEN f.feedback_type = 'Not Useful' THEN 1 ELSE 0 END AS BIGINT) AS rated_not_useful,
+  CAST(CASE WHEN c.status_code = 'success' THEN 1 ELSE 0 END AS BIGINT) AS succeeded,
+  CAST(CASE WHEN c.status_code <> 'success' THEN 1 ELSE 0 END AS BIGINT) AS failed,
+  make_timestamp(CAST(CASE WHEN c.event_timestamp > 100000000000 THEN c.event_timestamp // 1000
+       ELSE c.event_timestamp END AS BIGINT) * 1000000) AS event_time
+FROM chat_logs c LEFT JOIN feedback_logs f ON c.system_message_id = f.system_message_id
+"""
+
+AGENT_HOURS_USAGE_SQL = f"""
+SELECT coalesce(nullif(split_part(user_arn, '/', -1), ''), user_arn, 'unknown') AS user_name,
+  subscription_type, reporting_service, usage_group, usage_hours,
+  CASE WHEN usage_group = 'Extra' THEN usage_hours ELSE 0.0 END AS overage_hours,
+  CASE WHEN usage_group = 'Included' THEN usage_hours ELSE 0.0 END AS included_hours,
+  service_resource_arn, {EPOCH_SQL} AS event_time
+FROM agent_hours_logs
+"""
+
+INDEX_USAGE_CURRENT_SQL = f"""
+SELECT source_name, source_type, source_arn, consumed_source_size AS bytes_consumed,
+  round(CAST(consumed_source_size AS DOUBLE) / 1048576, 3) AS megabytes_consumed,
+  consumed_source_doc_count AS document_count, consumed_index_size AS total_index_bytes,
+  {EPOCH_SQL} AS event_time
+FROM (SELECT *, row_number() OVER (PARTITION BY source_arn ORDER BY event_timestamp DESC NULLS LAST,
+      consumed_source_size ASC NULLS LAST, consumed_source_doc_count ASC NULLS LAST,
+      consumed_index_size ASC NULLS LAST, source_name ASC NULLS LAST, source_type ASC NULLS LAST) AS rn
+  FROM index_usage_logs) WHERE rn = 1
+"""
+
+KB_SYNC_RECORDS_SQL = f"""
+SELECT knowledge_base_id, sync_id, data_source_id, document_title, document_id, document_status, sync_result,
+  coalesce(nullif(error_type, ''), 'None') AS error_type,
+  coalesce(nullif(error_message, ''), 'None') AS error_message,
+  coalesce(nullif(error_mitigation, ''), 'None') AS error_mitigation,
+  CAST(CASE WHEN sync_result = 'AVAILABLE' THEN 1 ELSE 0 END AS BIGINT) AS documents_available,
+  CAST(CASE WHEN sync_result = 'UNAVAILABLE' THEN 1 ELSE 0 END AS BIGINT) AS documents_unavailable,
+  CAST(1 AS BIGINT) AS documents, {EPOCH_SQL} AS event_time
+FROM kb_file_sync_logs
+"""
+
+# ISO-8601 instant with an explicit zone, parsed to a UTC timestamp.
+_ISO_RE = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$'"
+
+
+def iso_sql(expr: str) -> str:
+    return (f"CASE WHEN regexp_matches({expr}, {_ISO_RE}) "
+            f"THEN make_timestamp(epoch_us(CAST({expr} AS TIMESTAMPTZ))) END")
+
+
+API_AUDIT_FROM_ENVELOPES_SQL = f"""
+SELECT id AS event_id, detail.eventName AS event_name, detail.eventSource AS event_source,
+  coalesce(nullif(detail.userIdentity.sessionContext.sessionIssuer.userName, ''),
+           nullif(detail.userIdentity.userName, ''), nullif(detail.userIdentity.type, ''), 'unknown') AS actor,
+  coalesce(nullif(detail.userIdentity.type, ''), 'unknown') AS actor_type,
+  coalesce(nullif(detail.sourceIPAddress, ''), 'unknown') AS source_ip,
+  coalesce(nullif(detail.userAgent, ''), 'unknown') AS user_agent,
+  coalesce(nullif(detail.errorCode, ''), 'None') AS error_code,
+  coalesce(nullif(detail.errorMessage, ''), 'None') AS error_message,
+  'No' AS is_read_only,
+  CASE WHEN starts_with(detail.eventName, 'Create') THEN 'Create'
+       WHEN starts_with(detail.eventName, 'Update') THEN 'Update'
+       WHEN starts_with(detail.eventName, 'Delete') THEN 'Delete'
+       WHEN starts_with(detail.eventName, 'Describe') OR starts_with(detail.eventName, 'List')
+         OR starts_with(detail.eventName, 'Search') OR starts_with(detail.eventName, 'Get') THEN 'Read'
+       ELSE 'Other' END AS operation_kind,
+  region AS event_region, {iso_sql('time')} AS event_time,
+  CAST(CASE WHEN coalesce(nullif(detail.errorCode, ''), 'None') = 'None' THEN 1 ELSE 0 END AS BIGINT) AS successful_calls,
+  CAST(CASE WHEN coalesce(nullif(detail.errorCode, ''), 'None') <> 'None' THEN 1 ELSE 0 END AS BIGINT) AS failed_calls,
+  CAST(1 AS BIGINT) AS api_calls
+FROM audit_envelopes WHERE source = 'svc.assist' AND detail_type = 'API Call via Audit Trail'
+"""

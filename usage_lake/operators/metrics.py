@@ -26,6 +26,8 @@ _AGGREGATIONS = {
 }
 
 _GRAINS = {"hour": utc_hour_start, "day": utc_day_start, "date": utc_date}
+from .datasets import AGENT_HOURS_USAGE_SQL, CHAT_ACTIVITY_SQL, INDEX_USAGE_CURRENT_SQL, KB_SYNC_RECORDS_SQL
+from .reports import API_AUDIT_EVENTS_SQL
 
 
 def _window(df: DataFrame, start: datetime | None, end: datetime | None, time_col: str = "event_time") -> DataFrame:
@@ -223,3 +225,101 @@ def health_overview(
         F.lit(start).alias("window_start"),
         F.lit(as_of).alias("window_end"),
     )
+
+
+# --- the same metrics in DuckDB SQL over the stored tables, for tests --------
+
+
+ENGAGEMENT_BY_DAY_SQL = f"""
+SELECT date_trunc('day', event_time) AS day, CAST(sum(turns) AS BIGINT) AS turns,
+  CAST(count(DISTINCT conversation_id) AS BIGINT) AS conversations,
+  CAST(count(DISTINCT user_name) AS BIGINT) AS active_users
+FROM ({CHAT_ACTIVITY_SQL}) GROUP BY 1
+"""
+
+ANSWER_QUALITY_BY_DAY_SQL = f"""
+SELECT day, turns, succeeded, failed, cited,
+  CASE WHEN turns <> 0 THEN succeeded / turns END AS success_rate,
+  CASE WHEN turns <> 0 THEN cited / turns END AS citation_rate
+FROM (SELECT date_trunc('day', event_time) AS day, CAST(sum(turns) AS BIGINT) AS turns,
+  CAST(sum(succeeded) AS BIGINT) AS succeeded, CAST(sum(failed) AS BIGINT) AS failed,
+  CAST(count(*) FILTER (WHERE answer_cited_sources = 'Yes') AS BIGINT) AS cited
+  FROM ({CHAT_ACTIVITY_SQL}) GROUP BY 1)
+"""
+
+SATISFACTION_BY_AGENT_SQL = f"""
+SELECT agent_id, turns, rated, unrated, useful, not_useful,
+  CASE WHEN useful + not_useful <> 0 THEN useful / (useful + not_useful) END AS useful_share,
+  CASE WHEN turns <> 0 THEN rated / turns END AS rated_share
+FROM (SELECT agent_id, CAST(sum(turns) AS BIGINT) AS turns, CAST(sum(was_rated) AS BIGINT) AS rated,
+  CAST(count(*) FILTER (WHERE was_rated = 0) AS BIGINT) AS unrated,
+  CAST(sum(rated_useful) AS BIGINT) AS useful, CAST(sum(rated_not_useful) AS BIGINT) AS not_useful
+  FROM ({CHAT_ACTIVITY_SQL}) GROUP BY 1)
+"""
+
+AGENT_COST_BY_USER_SQL = f"""
+SELECT user_name, sum(usage_hours) AS total_hours, sum(included_hours) AS included_hours,
+  sum(overage_hours) AS overage_hours, CAST(count(*) AS BIGINT) AS records
+FROM ({AGENT_HOURS_USAGE_SQL}) GROUP BY 1 ORDER BY overage_hours DESC NULLS LAST, user_name ASC NULLS LAST
+"""
+
+CURRENT_STORAGE_TOTALS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS sources, sum(megabytes_consumed) AS total_megabytes,
+  CAST(sum(document_count) AS BIGINT) AS total_documents, max(total_index_bytes) AS max_index_bytes
+FROM ({INDEX_USAGE_CURRENT_SQL})
+"""
+
+SYNC_OUTCOMES_BY_RUN_SQL = f"""
+SELECT knowledge_base_id, sync_id, documents, available, unavailable,
+  documents - available - unavailable AS unknown,
+  CASE WHEN documents <> 0 THEN available / documents END AS available_share
+FROM (SELECT knowledge_base_id, sync_id, CAST(sum(documents) AS BIGINT) AS documents,
+  CAST(sum(documents_available) AS BIGINT) AS available, CAST(sum(documents_unavailable) AS BIGINT) AS unavailable
+  FROM ({KB_SYNC_RECORDS_SQL}) GROUP BY 1, 2)
+"""
+
+FAILED_DOCUMENTS_SQL = f"""
+SELECT knowledge_base_id, sync_id, document_id, document_title, document_status, sync_result,
+  error_type, error_mitigation, event_time
+FROM ({KB_SYNC_RECORDS_SQL}) WHERE sync_result <> 'AVAILABLE'
+"""
+
+AUDIT_ACTIVITY_BY_KIND_SQL = f"""
+SELECT operation_kind, CASE WHEN operation_kind = 'Read' THEN 'No' ELSE 'Yes' END AS is_change,
+  CAST(sum(api_calls) AS BIGINT) AS calls, CAST(sum(successful_calls) AS BIGINT) AS successful_calls,
+  CAST(sum(failed_calls) AS BIGINT) AS failed_calls
+FROM ({API_AUDIT_EVENTS_SQL}) GROUP BY 1
+"""
+
+
+def _in_window(sql: str) -> str:
+    return (f"(SELECT * FROM ({sql}) WHERE event_time >= TIMESTAMP '2026-10-25 00:00:00' "
+            f"AND event_time < TIMESTAMP '2026-11-01 00:00:00')")
+
+
+HEALTH_OVERVIEW_7D_SQL = f"""
+WITH c AS (SELECT coalesce(CAST(sum(turns) AS DOUBLE), 0) AS turns,
+                  CAST(count(DISTINCT user_name) AS DOUBLE) AS active_users,
+                  CASE WHEN sum(turns) <> 0 THEN sum(succeeded) / sum(turns) END AS success_rate,
+                  CASE WHEN sum(rated_useful) + sum(rated_not_useful) <> 0
+                       THEN sum(rated_useful) / (sum(rated_useful) + sum(rated_not_useful)) END AS useful_share
+           FROM {_in_window(CHAT_ACTIVITY_SQL)}),
+     h AS (SELECT coalesce(sum(usage_hours), 0) AS agent_hours, coalesce(sum(overage_hours), 0) AS overage_hours
+           FROM {_in_window(AGENT_HOURS_USAGE_SQL)}),
+     s AS (SELECT coalesce(sum(megabytes_consumed), 0) AS storage_megabytes FROM {_in_window(INDEX_USAGE_CURRENT_SQL)}),
+     k AS (SELECT coalesce(CAST(sum(documents) AS DOUBLE), 0) AS documents_synced,
+                  coalesce(CAST(sum(documents_unavailable) AS DOUBLE), 0) AS documents_unavailable
+           FROM {_in_window(KB_SYNC_RECORDS_SQL)}),
+     a AS (SELECT coalesce(CAST(sum(api_calls) AS DOUBLE), 0) AS api_calls,
+                  coalesce(CAST(sum(failed_calls) AS DOUBLE), 0) AS failed_api_calls
+           FROM {_in_window(API_AUDIT_EVENTS_SQL)}),
+     m AS (SELECT 'turns' AS metric, turns AS value FROM c UNION ALL SELECT 'active_users', active_users FROM c
+           UNION ALL SELECT 'success_rate', success_rate FROM c UNION ALL SELECT 'useful_share', useful_share FROM c
+           UNION ALL SELECT 'agent_hours', agent_hours FROM h UNION ALL SELECT 'overage_hours', overage_hours FROM h
+           UNION ALL SELECT 'storage_megabytes', storage_megabytes FROM s
+           UNION ALL SELECT 'documents_synced', documents_synced FROM k
+           UNION ALL SELECT 'documents_unavailable', documents_unavailable FROM k
+           UNION ALL SELECT 'api_calls', api_calls FROM a UNION ALL SELECT 'failed_api_calls', failed_api_calls FROM a)
+SELECT metric, CAST(value AS DOUBLE) AS value, TIMESTAMP '2026-10-25 00:00:00' AS window_start,
+       TIMESTAMP '2026-11-01 00:00:00' AS window_end FROM m
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import count_where, epoch_to_time, iso_time, safe_ratio
 from ..schemas import SENSITIVE_FIELDS
+from .datasets import EPOCH_SQL, iso_sql
 from .quantiles import approx_quantiles, exact_quantiles, pivot_quantiles
 
 
@@ -130,3 +131,77 @@ def delivery_lag_approx(records: DataFrame, rel_err: float = 0.005) -> DataFrame
     """Median and p95 delivery lag within ``rel_err`` relative error, from a log-bucket sketch."""
     lags = trail_lags(records)
     return _lag_report(lags, approx_quantiles(lags, ["region"], "lag", [0.5, 0.95], rel_err))
+
+
+# --- the same reports in DuckDB SQL over the stored tables, for tests --------
+
+_LOGS = ("chat_logs", "feedback_logs", "agent_hours_logs", "agent_metadata_logs", "index_usage_logs",
+         "kb_file_sync_logs", "dlp_logs")
+
+TABLE_FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source_table, CAST(count(*) AS BIGINT) AS stored_rows, max({EPOCH_SQL}) AS last_event_time, "
+    f"CAST(epoch(TIMESTAMP '2026-11-01 00:00:00') - epoch(max({EPOCH_SQL})) AS BIGINT) AS age_seconds FROM {t}"
+    for t in _LOGS
+) + (" UNION ALL SELECT 'audit_events', CAST(count(*) AS BIGINT), make_timestamp(epoch_us(max(event_time))), "
+     "CAST(epoch(TIMESTAMP '2026-11-01 00:00:00') - epoch(make_timestamp(epoch_us(max(event_time)))) AS BIGINT) "
+     "FROM audit_events")
+
+AUDIT_WRITE_AMPLIFICATION_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS stored_rows, CAST(count(DISTINCT event_id) AS BIGINT) AS distinct_events,
+  CAST(count(*) FILTER (WHERE event_id IS NULL) AS BIGINT) AS null_id_rows,
+  CASE WHEN count(DISTINCT event_id) <> 0 THEN count(*) / count(DISTINCT event_id) END AS amplification
+FROM audit_events
+"""
+
+# Trail record occurrences with their file's folder columns.
+TRAIL_RECORDS_SQL = """
+SELECT file_key, region, year, month, day, arrived_at, r.*
+FROM (SELECT file_key, region, year, month, day, arrived_at, unnest(records) AS r FROM trail_files)
+"""
+
+TRAIL_SOURCE_MIX_SQL = f"""
+SELECT eventSource AS event_source, CAST(count(*) AS BIGINT) AS events,
+  CAST(count(*) FILTER (WHERE lower(readOnly) = 'true') AS BIGINT) AS reads,
+  CAST(count(*) - count(*) FILTER (WHERE lower(readOnly) = 'true') AS BIGINT) AS writes,
+  count(*) / sum(count(*)) OVER () AS share
+FROM ({TRAIL_RECORDS_SQL}) GROUP BY 1 ORDER BY events DESC
+"""
+
+LOG_DUPLICATE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source_table, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS stored_rows, "
+    f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows, "
+    f"CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS repeated_rows"
+    for t in _LOGS
+)
+
+EPOCH_UNIT_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source_table, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE event_timestamp > 100000000000) AS BIGINT) AS millis_rows, "
+    f"CAST(count(*) FILTER (WHERE event_timestamp <= 100000000000) AS BIGINT) AS seconds_rows, "
+    f"CAST(count(*) FILTER (WHERE event_timestamp IS NULL) AS BIGINT) AS null_rows, "
+    f"min({EPOCH_SQL}) AS first_time, max({EPOCH_SQL}) AS last_time FROM {t}"
+    for t in _LOGS
+)
+
+SENSITIVE_FIELD_CENSUS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source_table, '{f}' AS field, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE {f} IS NOT NULL AND {f} <> '') AS BIGINT) AS filled_rows, "
+    f"CAST(max(CASE WHEN {f} <> '' THEN length({f}) END) AS INTEGER) AS max_chars FROM {t}"
+    for t, fields in SENSITIVE_FIELDS.items() for f in fields
+)
+
+_LAGS_SQL = f"""
+SELECT region, (epoch_us(arrived_at) - epoch_us({iso_sql('eventTime')})) / 1e6 AS lag
+FROM ({TRAIL_RECORDS_SQL}) WHERE {iso_sql('eventTime')} IS NOT NULL
+"""
+
+TRAIL_DELIVERY_LAG_SQL = f"""
+WITH l AS ({_LAGS_SQL}),
+     r AS (SELECT region, lag, row_number() OVER (PARTITION BY region ORDER BY lag) AS k,
+                  count(*) OVER (PARTITION BY region) AS n FROM l)
+SELECT region, CAST(max(n) AS BIGINT) AS records,
+  min(lag) FILTER (WHERE k >= ceil(0.5 * n)) AS median_seconds,
+  min(lag) FILTER (WHERE k >= ceil(0.95 * n)) AS p95_seconds,
+  max(lag) AS max_seconds
+FROM r GROUP BY 1
+"""

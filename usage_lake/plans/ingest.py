@@ -22,7 +22,8 @@ from ..functions.columns import (
     read_only_flag,
     utc_date,
 )
-from ..operators.datasets import dedupe_events
+from ..operators.datasets import dedupe_events, iso_sql
+from ..operators.quality import TRAIL_RECORDS_SQL
 from ..schemas import AUDIT_COLUMNS, AUDIT_SCHEMA, DEFAULT_REGION, DEFAULT_SERVICE
 from ..sources.audit import replace_table, write_audit
 from ..sources.trail import filter_service, folder_date, folder_on_or_after, trail_records
@@ -196,3 +197,64 @@ def schedule_misses(
         "event_id", "event_time", "file_key", "arrived_at",
         ((F.unix_micros("arrived_at") - F.unix_micros("event_time")).cast("double") / F.lit(1e6)).alias("delay_seconds"),
     )
+
+
+# --- the same jobs' rows in DuckDB SQL over the stored tables, for tests -----
+
+_SHAPED_SQL = f"""
+SELECT eventID AS event_id, {iso_sql('eventTime')} AS event_time, eventName AS event_name,
+  eventSource AS event_source,
+  coalesce(nullif(userIdentity.sessionContext.sessionIssuer.userName, ''), nullif(userIdentity.userName, ''),
+           nullif(userIdentity.type, ''), 'unknown') AS actor,
+  coalesce(nullif(userIdentity.type, ''), 'unknown') AS actor_type,
+  coalesce(nullif(sourceIPAddress, ''), 'unknown') AS source_ip,
+  coalesce(nullif(userAgent, ''), 'unknown') AS user_agent,
+  coalesce(nullif(errorCode, ''), 'None') AS error_code,
+  coalesce(nullif(errorMessage, ''), 'None') AS error_message,
+  CASE WHEN lower(readOnly) = 'true' THEN 'Yes' ELSE 'No' END AS is_read_only,
+  CASE WHEN starts_with(eventName, 'Create') THEN 'Create' WHEN starts_with(eventName, 'Update') THEN 'Update'
+       WHEN starts_with(eventName, 'Delete') THEN 'Delete'
+       WHEN starts_with(eventName, 'Describe') OR starts_with(eventName, 'List') OR starts_with(eventName, 'Search')
+         OR starts_with(eventName, 'Get') THEN 'Read' ELSE 'Other' END AS operation_kind,
+  eventRegion AS event_region,
+  make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTEGER)) AS folder_date,
+  arrived_at, file_key
+FROM ({TRAIL_RECORDS_SQL}) WHERE eventSource = 'assist.cloud.example' AND region = 'north-1'
+"""
+
+_AUDIT_SELECT = ", ".join(AUDIT_COLUMNS)
+
+SHAPE_AUDIT_ROWS_SQL = f"SELECT {_AUDIT_SELECT} FROM ({_SHAPED_SQL})"
+
+MATERIALISE_AUDIT_HOURLY_SQL = f"""
+SELECT {_AUDIT_SELECT} FROM ({_SHAPED_SQL})
+WHERE arrived_at <= TIMESTAMPTZ '2026-10-20 12:00:00+00' AND folder_date >= DATE '2026-10-18'
+  AND event_time >= TIMESTAMP '2026-10-20 09:00:00'
+"""
+
+BACKFILL_AUDIT_SQL = f"""
+SELECT {_AUDIT_SELECT} FROM ({_SHAPED_SQL})
+WHERE arrived_at <= TIMESTAMPTZ '2026-11-01 12:00:00+00' AND folder_date >= DATE '2026-10-02'
+"""
+
+UPSERT_AUDIT_EVENTS_SQL = f"""
+SELECT {_AUDIT_SELECT} FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {", ".join(c + " ASC NULLS LAST" for c in AUDIT_COLUMNS[1:])}) AS rn
+  FROM (SELECT {", ".join("make_timestamp(epoch_us(event_time)) AS event_time" if c == "event_time" else c for c in AUDIT_COLUMNS)}
+        FROM audit_events UNION ALL {SHAPE_AUDIT_ROWS_SQL})) WHERE rn = 1
+"""
+
+# Brute force over every hourly run of the replayed schedule.
+SCHEDULE_MISS_REPORT_SQL = f"""
+WITH o AS (SELECT row_number() OVER () AS occ, * FROM ({_SHAPED_SQL}) WHERE event_time IS NOT NULL),
+     runs AS (SELECT unnest(generate_series(TIMESTAMP '2026-10-01 00:00:00', TIMESTAMP '2026-11-03 00:00:00',
+                                            INTERVAL 1 HOUR)) AS r),
+     cap AS (SELECT DISTINCT o.occ FROM o JOIN runs
+             ON make_timestamp(epoch_us(o.arrived_at)) <= runs.r AND o.event_time >= runs.r - INTERVAL 3 HOUR
+            AND o.folder_date >= CAST(runs.r AS DATE) - INTERVAL 2 DAY),
+     caught AS (SELECT DISTINCT event_id FROM o WHERE occ IN (SELECT occ FROM cap) AND event_id IS NOT NULL)
+SELECT event_id, event_time, file_key, make_timestamp(epoch_us(arrived_at)) AS arrived_at,
+  (epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
+FROM o WHERE occ NOT IN (SELECT occ FROM cap)
+  AND (event_id IS NULL OR event_id NOT IN (SELECT event_id FROM caught))
+"""
