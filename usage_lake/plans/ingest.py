@@ -72,6 +72,17 @@ def first_folder(as_of: datetime, lookback_hours: int) -> date:
     return min(as_of.date() - timedelta(days=2), (as_of - timedelta(hours=lookback_hours)).date())
 
 
+def filter_lookback(rows: DataFrame, as_of: datetime, hours: int = 3) -> DataFrame:
+    """Keep shaped rows with an event time at or after ``as_of - hours``; there is no
+    upper bound, and NULL times are dropped."""
+    return rows.where(F.col("event_time") >= F.lit(_utc(as_of) - timedelta(hours=hours)))
+
+
+def filter_days(files: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """Keep trail files whose folder is dated ``date(as_of) - days`` or later."""
+    return files.where(folder_on_or_after(_utc(as_of).date() - timedelta(days=days)))
+
+
 def hourly_rows(
     files: DataFrame,
     as_of: datetime,
@@ -83,10 +94,8 @@ def hourly_rows(
     """The rows one scheduled run appends: recent records of files that exist at ``as_of``."""
     check_schedule(lookback_hours, interval_hours)
     as_of = _utc(as_of)
-    since = as_of - timedelta(hours=lookback_hours)
     present = files.where((F.col("arrived_at") <= F.lit(as_of)) & folder_on_or_after(first_folder(as_of, lookback_hours)))
-    rows = shape_audit_rows(present, event_source, region)
-    return rows.where(F.col("event_time") >= F.lit(since))
+    return filter_lookback(shape_audit_rows(present, event_source, region), as_of, lookback_hours)
 
 
 def materialise_audit(
@@ -100,11 +109,11 @@ def materialise_audit(
 ) -> DataFrame:
     """One stateless scheduled run: prune, filter, shape and append to the audit table.
 
-    Returns the appended rows. The schedule is validated before anything is read.
+    Returns the appended rows, read back from the run's own files. The schedule is
+    validated before anything is read.
     """
     rows = hourly_rows(files, as_of, lookback_hours, interval_hours, event_source, region)
-    write_audit(rows, target)
-    return rows
+    return write_audit(rows, target, f"hourly-{_utc(as_of):%Y%m%dT%H%M}")
 
 
 def backfill_rows(
@@ -118,8 +127,7 @@ def backfill_rows(
     if not isinstance(days, int) or isinstance(days, bool) or days <= 0:
         raise ValueError(f"days must be a positive integer, not {days!r}")
     as_of = _utc(as_of)
-    first = as_of.date() - timedelta(days=days)
-    present = files.where((F.col("arrived_at") <= F.lit(as_of)) & folder_on_or_after(first))
+    present = filter_days(files.where(F.col("arrived_at") <= F.lit(as_of)), as_of, days)
     return shape_audit_rows(present, event_source, region)
 
 
@@ -134,9 +142,9 @@ def backfill_audit(
 ) -> DataFrame:
     """Recover whole past days from the raw trail; a dry run returns the rows and writes nothing."""
     rows = backfill_rows(files, as_of, days, event_source, region)
-    if not dry_run:
-        write_audit(rows, target)
-    return rows
+    if dry_run:
+        return rows
+    return write_audit(rows, target, f"backfill-{_utc(as_of):%Y%m%dT%H%M}")
 
 
 def merge_audit(current: DataFrame, new_rows: DataFrame) -> DataFrame:

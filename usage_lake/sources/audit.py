@@ -1,8 +1,8 @@
 """The stored audit table: Snappy Parquet in a folder that holds nothing else.
 
-Batch runs append files at the top of the folder; streaming runs write one
-sub-folder per micro-batch so a replayed batch overwrites only its own files.
-Readers therefore list the folder recursively.
+Every run writes its own sub-folder (``run=<label>-<id>`` for batch runs,
+``stream_batch=<n>`` for micro-batches, where a replayed batch overwrites only its
+own files). Readers list the folder recursively.
 """
 
 from __future__ import annotations
@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ..schemas import AUDIT_COLUMNS, AUDIT_SCHEMA
 
 
-def write_audit(rows: DataFrame, target: str) -> None:
-    """Append shaped audit rows as Snappy Parquet."""
-    rows.select(*AUDIT_COLUMNS).write.mode("append").option("compression", "snappy").parquet(target)
+def write_audit(rows: DataFrame, target: str, label: str = "run") -> DataFrame:
+    """Append shaped audit rows as Snappy Parquet in a new run folder and return them,
+    read back from that folder.
+
+    A rebalance before the write lets adaptive execution size the output files,
+    so hourly runs do not leave one small file per input split.
+    """
+    folder = f"{target.rstrip('/')}/run={label}-{uuid.uuid4().hex[:12]}"
+    rows.select(*AUDIT_COLUMNS).hint("rebalance").write.mode("error").option("compression", "snappy").parquet(folder)
+    return rows.sparkSession.read.schema(AUDIT_SCHEMA).parquet(folder)
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
