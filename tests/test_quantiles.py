@@ -61,3 +61,9 @@ def test_daily_users_estimate_within_five_percent(spark, data_dir):
     users = {r[0]: r[2] for r in exact}
     for r in jobs.daily_active_users_approx(spark, folder).collect():
         assert abs(r["users_estimate"] - users[r["day"]]) <= 0.05 * users[r["day"]]
+
+
+def test_null_group_keeps_its_quantiles(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 5.0), (None, 9.0), ("x", 2.0)], "g string, v double")
+    got = {(r["g"], r["_q"]): r["_value"] for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()}
+    assert got == {(None, 0.5): 5.0, ("x", 0.5): 2.0}

@@ -417,3 +417,94 @@ SELECT days.day, CAST(count(best.day) AS BIGINT) AS sources, CAST(sum(consumed_s
   CAST(sum(consumed_source_doc_count) AS BIGINT) AS total_documents
 FROM days LEFT JOIN best ON best.day = days.day AND best.rn = 1 GROUP BY 1
 """
+
+
+def answer_rating_delay(chat: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Seconds from an answer to each of its ratings, per agent: rated answers, and the
+    exact nearest-rank median and 95th percentile of the delay.
+
+    Ratings join turns on the answer id, both sides NULL-free; repeated rows on
+    either side count each time. Percentiles come from the distributed histogram in
+    ``quantiles``, so no agent's delays are gathered in one task.
+    """
+    from .quantiles import exact_quantiles, pivot_quantiles
+
+    key = "system_message_id"
+    turns = chat.where(F.col(key).isNotNull()).select(
+        key, "agent_id", epoch_to_time("event_timestamp").alias("answered"))
+    rated = feedback.where(F.col(key).isNotNull()).select(key, epoch_to_time("event_timestamp").alias("rated"))
+    delays = turns.join(rated, key).select(
+        "agent_id", key, (F.unix_seconds("rated") - F.unix_seconds("answered")).cast("double").alias("delay"))
+    totals = delays.groupBy("agent_id").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_distinct(key).alias("rated_answers"),
+    )
+    qs = pivot_quantiles(exact_quantiles(delays, ["agent_id"], "delay", [0.5, 0.95]), ["agent_id"],
+                         {0.5: "median_delay_seconds", 0.95: "p95_delay_seconds"}).withColumnRenamed("agent_id", "q_agent")
+    return totals.join(qs, totals["agent_id"].eqNullSafe(qs["q_agent"]), "left").select(
+        "agent_id", "ratings", "rated_answers", "median_delay_seconds", "p95_delay_seconds")
+
+
+# Turn-count buckets of a conversation, as (label, lowest turns, highest turns or None).
+DEPTH_BUCKETS = (("1", 1, 1), ("2", 2, 2), ("3-5", 3, 5), ("6-10", 6, 10), ("11+", 11, None))
+
+
+def conversation_depth(chat: DataFrame) -> DataFrame:
+    """Conversations and their turns by depth bucket (turns per conversation)."""
+    per = chat.where(F.col("conversation_id").isNotNull()).groupBy("conversation_id").agg(
+        F.count(F.lit(1)).alias("turns"))
+    label = None
+    for name, lo, hi in DEPTH_BUCKETS:
+        cond = F.col("turns") >= F.lit(lo) if hi is None else F.col("turns").between(lo, hi)
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    return per.groupBy(label.alias("depth")).agg(
+        F.count(F.lit(1)).alias("conversations"), F.sum("turns").alias("turns"))
+
+
+def api_actor_arrivals(api_audit: DataFrame) -> DataFrame:
+    """Per UTC day: actors active that day and actors seen for the first time that day.
+
+    Each actor's first day comes from one grouped aggregate and is joined back on
+    (actor, day) pairs, so no actor's events are gathered together.
+    """
+    days = api_audit.where(F.col("event_time").isNotNull()).select(
+        "actor", utc_date("event_time").alias("day")).distinct()
+    first = days.groupBy("actor").agg(F.min("day").alias("day")).withColumn("is_new", F.lit(1))
+    flagged = days.join(first, ["actor", "day"], "left")
+    return flagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active_actors"),
+        F.count("is_new").alias("new_actors"),
+    )
+
+
+ANSWER_RATING_DELAY_SQL = f"""
+WITH d AS (SELECT c.agent_id, c.system_message_id,
+             CAST(epoch(make_timestamp(CAST(CASE WHEN f.event_timestamp > 100000000000 THEN f.event_timestamp // 1000
+                  ELSE f.event_timestamp END AS BIGINT) * 1000000))
+                - epoch(make_timestamp(CAST(CASE WHEN c.event_timestamp > 100000000000 THEN c.event_timestamp // 1000
+                  ELSE c.event_timestamp END AS BIGINT) * 1000000)) AS DOUBLE) AS delay
+           FROM chat_logs c JOIN feedback_logs f ON c.system_message_id = f.system_message_id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY agent_id ORDER BY delay) AS k,
+                  count(*) FILTER (WHERE delay IS NOT NULL) OVER (PARTITION BY agent_id) AS n FROM d)
+SELECT agent_id, CAST(count(*) AS BIGINT) AS ratings, CAST(count(DISTINCT system_message_id) AS BIGINT) AS rated_answers,
+  min(delay) FILTER (WHERE k >= ceil(0.5 * n)) AS median_delay_seconds,
+  min(delay) FILTER (WHERE k >= ceil(0.95 * n)) AS p95_delay_seconds
+FROM r GROUP BY 1
+"""
+
+CONVERSATION_DEPTH_SQL = """
+SELECT CASE WHEN turns = 1 THEN '1' WHEN turns = 2 THEN '2' WHEN turns BETWEEN 3 AND 5 THEN '3-5'
+            WHEN turns BETWEEN 6 AND 10 THEN '6-10' ELSE '11+' END AS depth,
+  CAST(count(*) AS BIGINT) AS conversations, CAST(sum(turns) AS BIGINT) AS turns
+FROM (SELECT conversation_id, count(*) AS turns FROM chat_logs WHERE conversation_id IS NOT NULL GROUP BY 1)
+GROUP BY 1
+"""
+
+API_ACTOR_ARRIVALS_SQL = f"""
+WITH d AS (SELECT DISTINCT actor, CAST(event_time AS DATE) AS day FROM ({API_AUDIT_EVENTS_SQL})
+           WHERE event_time IS NOT NULL),
+     f AS (SELECT actor, min(day) AS first_day FROM d GROUP BY 1)
+SELECT d.day, CAST(count(*) AS BIGINT) AS active_actors,
+  CAST(count(*) FILTER (WHERE d.day = f.first_day) AS BIGINT) AS new_actors
+FROM d JOIN f ON d.actor IS NOT DISTINCT FROM f.actor GROUP BY 1
+"""

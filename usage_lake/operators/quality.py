@@ -116,7 +116,8 @@ def _lag_report(lags: DataFrame, quantiles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.max("lag").alias("max_seconds")
     )
     qs = pivot_quantiles(quantiles, ["region"], {0.5: "median_seconds", 0.95: "p95_seconds"})
-    return totals.join(qs, "region", "left").select(
+    qs = qs.withColumnRenamed("region", "q_region")
+    return totals.join(qs, totals["region"].eqNullSafe(qs["q_region"]), "left").select(
         "region", "records", "median_seconds", "p95_seconds", "max_seconds"
     )
 

@@ -39,8 +39,19 @@ def _representative(b: Column, gamma: float) -> Column:
     return F.when(b > 0, mag).when(b < 0, -mag).otherwise(F.lit(0.0))
 
 
-def _targets(df: DataFrame, group: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys where NULL equals NULL, so a NULL group keeps its rows."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def _targets(hist: DataFrame, group: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
+    """Target ranks per group, counted from the small histogram rather than the values."""
+    counts = hist.groupBy(*group).agg(F.sum("_c").alias("_n"))
     q = F.explode(F.array(*[F.lit(float(x)) for x in quantiles])).alias("_q")
     return counts.select(*group, "_n", q).withColumn(
         "_k", F.greatest(F.ceil(F.col("_q") * F.col("_n")), F.lit(1)).cast("long")
@@ -51,7 +62,7 @@ def _locate(hist: DataFrame, targets: DataFrame, group: Sequence[str], key: str)
     """For each target rank, the histogram entry holding it and the rank within it."""
     w = Window.partitionBy(*group).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = hist.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    joined = cum.join(targets, list(group))
+    joined = _join(cum, targets, list(group))
     return joined.where((F.col("_k") > F.col("_lo")) & (F.col("_k") <= F.col("_hi")))
 
 
@@ -62,7 +73,7 @@ def approx_quantiles(
     gamma = (1 + rel_err) / (1 - rel_err)
     vals = df.where(F.col(value).isNotNull())
     hist = vals.groupBy(*group, _bucket(F.col(value), gamma).alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
-    hit = _locate(hist, _targets(vals, group, quantiles), group, "_b")
+    hit = _locate(hist, _targets(hist, group, quantiles), group, "_b")
     return hit.select(*group, "_q", _representative(F.col("_b"), gamma).alias("_value"))
 
 
@@ -74,17 +85,17 @@ def exact_quantiles(
     vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"))
     vals = vals.withColumn("_b", _bucket(F.col("_v"), gamma))
     hist = vals.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    hit = _locate(hist, _targets(vals, group, quantiles), group, "_b").select(
+    hit = _locate(hist, _targets(hist, group, quantiles), group, "_b").select(
         *group, "_q", "_b", (F.col("_k") - F.col("_lo")).alias("_k")
     )
     # Only the buckets that hold a target rank are refined, one row per distinct value.
     wanted = hit.select(*group, "_b").distinct()
-    inside = vals.join(wanted, [*group, "_b"], "left_semi").groupBy(*group, "_b", "_v").agg(
+    inside = _join(vals, wanted, [*group, "_b"], "left_semi").groupBy(*group, "_b", "_v").agg(
         F.count(F.lit(1)).alias("_c")
     )
     w = Window.partitionBy(*group, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = inside.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    found = cum.join(hit, [*group, "_b"]).where((F.col("_k") > F.col("_lo")) & (F.col("_k") <= F.col("_hi")))
+    found = _join(cum, hit, [*group, "_b"]).where((F.col("_k") > F.col("_lo")) & (F.col("_k") <= F.col("_hi")))
     return found.select(*group, "_q", F.col("_v").alias("_value"))
 
 

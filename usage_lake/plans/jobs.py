@@ -433,3 +433,18 @@ def stream_chat_activity(spark: SparkSession, root: str) -> DataFrame:
     feedback = S.table_stream(spark, table_path(root, "feedback_logs"))
     _run(S.stream_chat_activity(spark, chat, feedback, target, new_run_dir(spark, "checkpoints")))
     return spark.read.option("recursiveFileLookup", True).parquet(target)
+
+
+# --- further reports --------------------------------------------------------
+
+def answer_rating_delay(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.answer_rating_delay(t["chat_logs"], t["feedback_logs"])
+
+
+def conversation_depth(spark: SparkSession, root: str) -> DataFrame:
+    return A.conversation_depth(Tables(spark, root)["chat_logs"])
+
+
+def api_actor_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return A.api_actor_arrivals(api_audit_events(spark, root))
