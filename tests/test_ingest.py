@@ -110,3 +110,14 @@ def test_misses_never_captured_by_any_run(files):
             folder = date(int(r["year"]), int(r["month"]), int(r["day"]))
             assert not any(arrived <= run and t >= run - timedelta(hours=3) and folder >= run.date() - timedelta(days=2)
                            for run in runs)
+
+
+def test_a_missed_run_loses_nothing(spark, files, tmp_path):
+    start = datetime(2026, 10, 12, 0, tzinfo=UTC)
+    every, skipped = str(tmp_path / "every"), str(tmp_path / "skipped")
+    for h in range(30):
+        run = start + timedelta(hours=h)
+        I.materialise_audit(files, every, run, 3, 1)
+        if h != 15:
+            I.materialise_audit(files, skipped, run, 3, 1)
+    assert rows_of(api_audit(read_audit(spark, every))) == rows_of(api_audit(read_audit(spark, skipped)))
