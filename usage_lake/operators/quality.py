@@ -67,15 +67,35 @@ def source_mix(records: DataFrame) -> DataFrame:
 
 
 def duplicate_counts(df: DataFrame, name: str) -> DataFrame:
-    """Stored rows and rows that differ in at least one column (NULL equals NULL)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
-        F.sum("_n").alias("stored_rows"), F.count(F.lit(1)).alias("distinct_rows")
+    """Stored rows and rows that differ in at least one column (NULL equals NULL).
+
+    Rows are first counted by a 64-bit hash of all columns, which shuffles one long
+    per row instead of the full row. Only rows whose hash occurs more than once
+    (repeats, and the rare collision) are compared in full, so the result is exact
+    while the wide texts of unique rows never cross the shuffle.
+    """
+    cols = df.columns
+    # Each value is tagged with its NULL-ness so that (x, NULL) and (NULL, x) hash apart.
+    h = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in cols]).alias("_h")
+    per_hash = df.select(h).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    shared = per_hash.where(F.col("_n") > 1).select("_h")
+    candidates = df.select(h, *cols).join(shared, "_h", "left_semi")
+    distinct_shared = candidates.groupBy("_h", *cols).agg(F.count(F.lit(1)).alias("_m")).agg(
+        F.count(F.lit(1)).alias("distinct_shared"))
+    totals = per_hash.agg(
+        F.sum("_n").alias("stored_rows"),
+        F.count_if(F.col("_n") == 1).alias("distinct_rows"),
+    )
+    # Two one-row results are added up through a union, not joined.
+    both = totals.unionByName(distinct_shared.select(
+        F.lit(0).cast("long").alias("stored_rows"), F.col("distinct_shared").alias("distinct_rows")))
+    return both.agg(
+        F.coalesce(F.sum("stored_rows"), F.lit(0)).cast("long").alias("stored_rows"),
+        F.coalesce(F.sum("distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"),
     ).select(
-        F.lit(name).alias("source_table"),
-        F.coalesce(F.col("stored_rows"), F.lit(0)).cast("long").alias("stored_rows"),
-        F.col("distinct_rows").cast("long").alias("distinct_rows"),
-    ).withColumn("repeated_rows", F.col("stored_rows") - F.col("distinct_rows"))
+        F.lit(name).alias("source_table"), "stored_rows", "distinct_rows",
+        (F.col("stored_rows") - F.col("distinct_rows")).alias("repeated_rows"),
+    )
 
 
 def log_duplicate_report(logs: Mapping[str, DataFrame]) -> DataFrame:
