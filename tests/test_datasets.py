@@ -133,3 +133,12 @@ def test_dataset_outputs_have_declared_columns(spark, data_dir):
     built = jobs.curated_datasets(spark, f"{data_dir}/sf0.001")
     for name, df in built.items():
         assert set(df.columns) == {s.name for s in DATASET_COLUMNS[name]}, name
+
+
+def test_duplicate_counts_tell_null_placement_apart(spark):
+    from usage_lake.operators.quality import duplicate_counts
+
+    df = spark.createDataFrame([("x", None), (None, "x"), ("x", None), (None, None), (None, None), ("y", "z")],
+                               "a string, b string")
+    row = duplicate_counts(df, "t").collect()[0]
+    assert (row["stored_rows"], row["distinct_rows"], row["repeated_rows"]) == (6, 4, 2)

@@ -149,3 +149,36 @@ def test_delivered_folders_read_back_typed(spark, tmp_path, data_dir):
 def test_redact_removes_columns(spark, data_dir):
     df = jobs.redact_chat_logs(spark, f"{data_dir}/sf0.001")
     assert not set(df.columns) & set(SENSITIVE_FIELDS["chat_logs"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_drift_quoted_and_always_null_match_python(spark, folder):
+    lines = _lines(spark, folder)
+    raw = [parse(r["line"]) for r in lines.collect()]
+    drift = {(r["log_type"], r["field"], r["issue"]): r["lines"] for r in schema_drift(lines).collect()}
+    for t in LOG_TYPES:
+        recs = [r for r in raw if r is not None and
+                (r.get("logType") if r.get("logType") is not None else r.get("log_type")) == t.upper()]
+        if not recs:
+            continue
+        declared = [c for c in delivered_columns(t, include_sensitive=True) if c not in ("log_type", "account_id")]
+        for f in declared:
+            quoted = sum(isinstance(r.get(f), str) for r in recs)
+            if type(field_type(f)).__name__ != "StringType" and quoted:
+                assert drift[(t, f, "quoted_number")] == quoted, (t, f)
+            if all(r.get(f) is None for r in recs):
+                assert drift[(t, f, "always_null")] == len(recs), (t, f)
+            else:
+                assert (t, f, "always_null") not in drift, (t, f)
+
+
+def test_delivery_counts_match_python_routing(spark, tmp_path, data_dir):
+    lines = _lines(spark, f"{data_dir}/sf0.001")
+    want = {t: 0 for t in [*LOG_TYPES, "_rejected"]}
+    for r in lines.collect():
+        rec = parse(r["line"])
+        wire = None if rec is None else (rec.get("logType") if rec.get("logType") is not None else rec.get("log_type"))
+        t = wire.lower() if isinstance(wire, str) and wire.lower() in LOG_TYPES and wire == wire.upper() else "_rejected"
+        want[t] += 1
+    got = {r["log_type"]: r["delivered"] for r in deliver_logs(spark, lines, str(tmp_path / "d")).collect()}
+    assert got == want

@@ -508,3 +508,16 @@ SELECT d.day, CAST(count(*) AS BIGINT) AS active_actors,
   CAST(count(*) FILTER (WHERE d.day = f.first_day) AS BIGINT) AS new_actors
 FROM d JOIN f ON d.actor IS NOT DISTINCT FROM f.actor GROUP BY 1
 """
+
+# Cited objects of JSON-array texts, with their 1-based place.
+CHAT_CITED_RESOURCES_SQL = """
+WITH a AS (SELECT system_message_id, conversation_id, event_timestamp, cited_resource AS t FROM chat_logs
+           WHERE cited_resource IS NOT NULL AND json_valid(cited_resource) AND json_type(cited_resource) = 'ARRAY'),
+     e AS (SELECT system_message_id, conversation_id, event_timestamp,
+                  unnest(range(1, CAST(json_array_length(t) AS BIGINT) + 1)) AS position, t FROM a)
+SELECT system_message_id, conversation_id, CAST(position AS INTEGER) AS position,
+  json_extract(t, '$[' || (position - 1) || ']') ->> 'id' AS resource_id,
+  json_extract(t, '$[' || (position - 1) || ']') ->> 'type' AS resource_type,
+  make_timestamp(CAST(CASE WHEN event_timestamp > 100000000000 THEN event_timestamp // 1000 ELSE event_timestamp END AS BIGINT) * 1000000) AS event_time
+FROM e WHERE json_type(json_extract(t, '$[' || (position - 1) || ']')) = 'OBJECT'
+"""

@@ -22,7 +22,7 @@ from ..functions.columns import (
     or_default,
     utc_day_start,
 )
-from .datasets import latest_index_rows
+from .datasets import API_AUDIT_FROM_ENVELOPES_SQL, latest_index_rows
 
 
 def _asc(*cols: str):
@@ -288,3 +288,14 @@ FROM ({API_AUDIT_EVENTS_SQL})
 WHERE is_read_only = 'Yes'
 GROUP BY 1, 2 ORDER BY calls DESC, operation ASC NULLS LAST, actor ASC NULLS LAST LIMIT 50
 """
+
+
+API_CHANGE_CALLS_FROM_ENVELOPES_SQL = f"""
+SELECT event_name AS operation, actor, coalesce(nullif(error_code, ''), 'None') AS error_code,
+       CAST(count(*) AS BIGINT) AS calls
+FROM ({API_AUDIT_FROM_ENVELOPES_SQL})
+WHERE event_name IS NOT NULL AND NOT (starts_with(event_name, 'Describe') OR starts_with(event_name, 'List')
+      OR starts_with(event_name, 'Search') OR starts_with(event_name, 'Get'))
+GROUP BY 1, 2, 3
+ORDER BY calls DESC, operation ASC NULLS LAST, actor ASC NULLS LAST, error_code ASC NULLS LAST LIMIT 50
+"""
