@@ -41,10 +41,10 @@ def spark():
 
 
 def table_folders(root: str) -> list[str]:
-    """The small table folders queries are compared on: sf0.001 and the odd copy."""
+    """The small table folders queries are compared on: sf0.001 and, when present,
+    the copy with NULLs, repeated rows and repeated keys."""
     out = [os.path.join(root, "sf0.001")]
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) \
-        else os.path.join(root, "odd")
+    odd = os.path.join(root, "odd")
     if os.path.isdir(odd):
         out.append(odd)
     return out
