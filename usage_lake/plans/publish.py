@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import datasets as D
+from ..operators.datasets import AGENT_HOURS_USAGE_SQL, CHAT_ACTIVITY_SQL, INDEX_USAGE_CURRENT_SQL, KB_SYNC_RECORDS_SQL
 from ..operators import reports as R
+from ..operators.reports import API_AUDIT_EVENTS_SQL
 from ..operators.semantics import DATASET_COLUMNS, column_metadata
 from ..schemas import LOG_TYPES
 from ..sources.audit import replace_table
@@ -133,3 +135,20 @@ def run_named_report(
     save_result(result, path, fmt)
     reader = spark.read.schema(result.schema)
     return reader.option("header", True).csv(path) if fmt == "csv" else reader.format(fmt).load(path)
+
+
+# --- the same results in DuckDB SQL over the stored tables, for tests --------
+
+PUBLISH_CURATED_DATASETS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+    for name, sql in (("chat_activity", CHAT_ACTIVITY_SQL), ("agent_hours", AGENT_HOURS_USAGE_SQL),
+                      ("index_usage", INDEX_USAGE_CURRENT_SQL), ("kb_sync", KB_SYNC_RECORDS_SQL),
+                      ("api_audit", API_AUDIT_EVENTS_SQL))
+)
+
+REGISTER_SQL_VIEWS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{name}', '{kind}')" for name, kind in [
+        *[(t, "table") for t in LOG_TYPES], ("audit_events", "table"),
+        ("chat_activity", "dataset"), ("agent_hours", "dataset"), ("index_usage", "dataset"),
+        ("kb_sync", "dataset"), ("api_audit", "dataset")]
+) + ") AS v(view_name, kind)"
