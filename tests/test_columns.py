@@ -88,3 +88,8 @@ def test_single_object_lines(spark):
 def test_array_elements(spark):
     got = one_col(spark, ['[{"id":"d1"}, 3, "s"]', "[ ]", "{}", "[1] x", None], "string", array_elements)
     assert got == [['{"id":"d1"}', "3", "s"], [], None, None, None]
+
+
+def test_json_field(spark):
+    got = one_col(spark, ['[{"id":"d1"}]', '{"a":{"b":2}}', None], "string", lambda c: C.json_field(c, "$.a.b"))
+    assert got == [None, "2", None]

@@ -121,3 +121,19 @@ def test_a_missed_run_loses_nothing(spark, files, tmp_path):
         if h != 15:
             I.materialise_audit(files, skipped, run, 3, 1)
     assert rows_of(api_audit(read_audit(spark, every))) == rows_of(api_audit(read_audit(spark, skipped)))
+
+
+def test_an_interrupted_swap_is_finished_by_the_next_run(spark, data_dir, tmp_path):
+    import os
+
+    from usage_lake.sources.audit import replace_table
+
+    target = str(tmp_path / "table")
+    df = spark.read.parquet(f"{data_dir}/sf0.001/audit_events.parquet")
+    # Leave the state a stopped swap leaves: a complete staging folder and no table.
+    df.write.parquet(target + ".staging-interrupted")
+    replace_table(spark, df.limit(3), target)
+    assert spark.read.parquet(target).count() == 3
+    previous = [n for n in os.listdir(tmp_path) if n.startswith("table.previous-")]
+    assert len(previous) == 1
+    assert spark.read.parquet(str(tmp_path / previous[0])).count() == df.count()

@@ -61,11 +61,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date((_floor_to(s, 86400) / F.lit(86400)).cast("int"))
 
 
-def date_start(d: Column | str) -> Column:
-    """Midnight UTC at the start of a date."""
-    return F.timestamp_seconds(F.unix_date(_c(d)).cast("long") * F.lit(86400))
-
-
 def user_name(arn: Column | str) -> Column:
     """Last '/' segment of an ARN; the whole ARN if that is empty; 'unknown' if NULL."""
     c = _c(arn)
@@ -138,10 +133,8 @@ def flow_label(col: Column | str) -> Column:
     return F.when(c.isNull() | (c == F.lit("-")), F.lit("Not a flow")).otherwise(c)
 
 
-def indicator(cond: Column, value: Column | int = 1) -> Column:
+def indicator(cond: Column, value: int = 1) -> Column:
     """The value where the condition holds; zero where it is false or NULL."""
-    if isinstance(value, Column):
-        return F.when(cond, value).otherwise(F.lit(0.0))
     return F.when(cond, F.lit(value)).otherwise(F.lit(0)).cast("long")
 
 

@@ -49,14 +49,30 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def _finish_interrupted_swap(spark: SparkSession, target: str) -> None:
+    """If a previous swap stopped after moving the old contents away, move its
+    complete staging folder into place."""
+    fs, tgt, jvm = _fs(spark, target)
+    if fs.exists(tgt):
+        return
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.staging-*")
+    done = [st.getPath() for st in (fs.globStatus(pattern) or [])
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    if done:
+        newest = max(done, key=lambda p: fs.getFileStatus(p).getModificationTime())
+        fs.rename(newest, tgt)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, target: str) -> None:
     """Replace the contents of ``target`` with ``df`` in one swap.
 
     The new contents are written completely to a sibling staging folder first
     (so ``df`` may read from ``target`` itself), then the folders are swapped by
     rename. The previous contents are kept beside the table as
-    ``<target>.previous-<id>`` rather than deleted.
+    ``<target>.previous-<id>`` rather than deleted. A swap that stopped between its
+    two renames is completed by the next call, before anything is read.
     """
+    _finish_interrupted_swap(spark, target)
     run = uuid.uuid4().hex
     staging = f"{target.rstrip('/')}.staging-{run}"
     df.write.mode("error").option("compression", "snappy").parquet(staging)
