@@ -63,3 +63,44 @@ def test_log_stream_delivers_each_line_once(spark, data_dir, tmp_path):
     want = rows_of(deliver_logs(spark, lines, batch))
     assert rows_of(delivered_counts(spark, out)) == want
     assert rows_of(delivered_counts(spark, mirror)) == want
+
+
+def _land(parts, inbox, which):
+    for i in which:
+        for f in os.listdir(parts[i]):
+            if f.endswith(".parquet"):
+                os.rename(os.path.join(parts[i], f), os.path.join(inbox, f"p{i}-{f}"))
+
+
+def test_audit_stream_skips_no_file_after_restart(spark, data_dir, tmp_path):
+    from usage_lake.plans.ingest import shape_audit_rows
+    from usage_lake.sources.audit import read_audit
+    from usage_lake.streaming.pipelines import stream_audit
+
+    files = spark.read.parquet(f"{data_dir}/sf0.01/trail_files.parquet")
+    parts = split_into_files(spark, files, str(tmp_path / "staged"), "arrived_at", parts=3)
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    target, ckpt = str(tmp_path / "audit"), str(tmp_path / "ckpt")
+    _land(parts, inbox, [0])
+    stream_audit(spark, table_stream(spark, inbox), target, ckpt).awaitTermination()
+    _land(parts, inbox, [1, 2])
+    stream_audit(spark, table_stream(spark, inbox), target, ckpt).awaitTermination()
+    assert rows_of(read_audit(spark, target)) == rows_of(shape_audit_rows(files))
+
+
+def test_hours_stream_counts_nothing_twice(spark, data_dir, tmp_path):
+    from usage_lake.operators.reports import hours_by_surface
+    from usage_lake.streaming.pipelines import stream_hours_by_surface
+
+    logs = spark.read.parquet(f"{data_dir}/sf0.01/agent_hours_logs.parquet")
+    parts = split_into_files(spark, logs, str(tmp_path / "staged"), "event_timestamp", parts=3)
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    results, ckpt = str(tmp_path / "results"), str(tmp_path / "ckpt")
+    for i in range(3):
+        _land(parts, inbox, [i])
+        stream_hours_by_surface(spark, table_stream(spark, inbox), results, ckpt).awaitTermination()
+    # Running again with nothing new leaves the totals as they are.
+    stream_hours_by_surface(spark, table_stream(spark, inbox), results, ckpt).awaitTermination()
+    assert rows_of(spark.read.parquet(results)) == rows_of(hours_by_surface(logs))
