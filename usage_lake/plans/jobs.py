@@ -18,13 +18,17 @@ from ..operators import metrics as M
 from ..operators import quality as Q
 from ..operators import reports as R
 from ..schemas import LOG_TYPES
-from ..session import new_run_dir
+from ..session import new_run_dir, use_utc
+from ..sources.audit import read_audit
+from ..sources.redact import drop_sensitive
+from ..sources.tables import table_path
 from ..sources import logs as L
 from ..sources.trail import trail_records
 from ..streaming import pipelines as S
 from . import ingest as I
 from . import publish as P
 from .delivery import deliver_logs as deliver
+from .delivery import delivered_counts
 from .tables import Tables
 
 
@@ -277,8 +281,6 @@ def trail_delivery_lag_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redact_chat_logs(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.redact import drop_sensitive
-
     return drop_sensitive(Tables(spark, root)["chat_logs"], "chat_logs")
 
 
@@ -371,67 +373,47 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_usage_logs(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.tables import table_path
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    use_utc(spark)
+    return S.table_stream(spark, table_path(root, name))
 
-    out = new_run_dir(spark, "deliveries")
-    lines = S.table_stream(spark, table_path(root, "log_lines"))
-    _run(S.stream_logs(spark, lines, out, new_run_dir(spark, "checkpoints")))
-    from .delivery import delivered_counts
 
+def stream_usage_logs(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "deliveries")
+    _run(S.stream_logs(spark, _stream(spark, root, "log_lines"), out, new_run_dir(spark, "checkpoints")))
     return delivered_counts(spark, out)
 
 
 def stream_audit_from_trail(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.audit import read_audit
-    from ..sources.tables import table_path
-
     target = new_run_dir(spark, "audit-table")
-    Tables(spark, root)
-    files = S.table_stream(spark, table_path(root, "trail_files"))
-    _run(S.stream_audit(spark, files, target, new_run_dir(spark, "checkpoints")))
+    _run(S.stream_audit(spark, _stream(spark, root, "trail_files"), target, new_run_dir(spark, "checkpoints")))
     return read_audit(spark, target)
 
 
 def stream_dedupe_audit(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.audit import read_audit
-    from ..sources.tables import table_path
-
     target = new_run_dir(spark, "audit-table")
-    Tables(spark, root)
-    files = S.table_stream(spark, table_path(root, "trail_files"))
-    _run(S.stream_audit(spark, files, target, new_run_dir(spark, "checkpoints"), dedupe_within="48 hours"))
+    _run(S.stream_audit(spark, _stream(spark, root, "trail_files"), target, new_run_dir(spark, "checkpoints"),
+                        dedupe_within="48 hours"))
     return read_audit(spark, target)
 
 
 def stream_daily_adoption(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.tables import table_path
-
     results = new_run_dir(spark, "results")
-    Tables(spark, root)
-    chat = S.table_stream(spark, table_path(root, "chat_logs"))
-    _run(S.stream_daily_adoption(spark, chat, results, new_run_dir(spark, "checkpoints")))
+    _run(S.stream_daily_adoption(spark, _stream(spark, root, "chat_logs"), results, new_run_dir(spark, "checkpoints")))
     return spark.read.parquet(results).orderBy(F.col("day").desc_nulls_last())
 
 
 def stream_hours_by_surface(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.tables import table_path
-
     results = new_run_dir(spark, "results")
-    Tables(spark, root)
-    logs = S.table_stream(spark, table_path(root, "agent_hours_logs"))
-    _run(S.stream_hours_by_surface(spark, logs, results, new_run_dir(spark, "checkpoints")))
+    _run(S.stream_hours_by_surface(spark, _stream(spark, root, "agent_hours_logs"), results,
+                                   new_run_dir(spark, "checkpoints")))
     return spark.read.parquet(results).orderBy(F.col("hours").desc_nulls_last())
 
 
 def stream_chat_activity(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.tables import table_path
-
     target = new_run_dir(spark, "datasets")
-    Tables(spark, root)
-    chat = S.table_stream(spark, table_path(root, "chat_logs"))
-    feedback = S.table_stream(spark, table_path(root, "feedback_logs"))
-    _run(S.stream_chat_activity(spark, chat, feedback, target, new_run_dir(spark, "checkpoints")))
+    _run(S.stream_chat_activity(spark, _stream(spark, root, "chat_logs"), _stream(spark, root, "feedback_logs"),
+                                target, new_run_dir(spark, "checkpoints")))
     return spark.read.option("recursiveFileLookup", True).parquet(target)
 
 
