@@ -28,7 +28,7 @@ DATASET_COLUMNS: dict[str, tuple[ColumnSpec, ...]] = {
         _dim("status_code", "Outcome", "status", "result", "outcome"),
         _dim("message_scope", "Grounding Scope", "scope", "grounding"),
         _dim("agent_id", "Agent", "chat agent", "assistant", "bot"),
-        _dim("flow_id", "Flow", "quick flow"),
+        _dim("flow_id", "Flow", "automated flow"),
         _dim("answer_cited_sources", "Cited Sources", "citation", "cited", "grounded"),
         _dim("had_attachment", "Had Attachment", "attachment", "file upload"),
         _dim("feedback_type", "Feedback", "rating", "thumbs", "vote"),
@@ -44,7 +44,7 @@ DATASET_COLUMNS: dict[str, tuple[ColumnSpec, ...]] = {
     "agent_hours": (
         _dim("user_name", "User", "who", "person"),
         _dim("subscription_type", "Subscription", "tier", "plan"),
-        _dim("reporting_service", "Quick Surface", "feature", "service", "surface", "capability"),
+        _dim("reporting_service", "Product Surface", "feature", "service", "surface", "capability"),
         _dim("usage_group", "Entitlement", "billing", "overage", "included"),
         _dim("service_resource_arn", "Resource"),
         _sum("usage_hours", "Agent Hours", "hours", "usage", "consumption", "agent time"),
