@@ -186,12 +186,20 @@ def top_api_actors(api_audit: DataFrame, n: int = 50) -> DataFrame:
 
 
 def api_error_rate_by_operation(api_audit: DataFrame) -> DataFrame:
-    """Failure rate of each API operation over distinct events."""
-    out = api_audit.groupBy("event_name").agg(
-        F.min("operation_kind").alias("operation_kind"),
+    """Failure rate of each API operation over distinct events.
+
+    Counting by (name, kind) first keeps the big aggregate a hash aggregate; the
+    kind of each name is then taken from that small result.
+    """
+    per_kind = api_audit.groupBy("event_name", "operation_kind").agg(
         F.count(F.lit(1)).alias("calls"),
         F.sum("failed_calls").alias("failed_calls"),
     )
+    out = per_kind.groupBy("event_name").agg(
+        F.min("operation_kind").alias("operation_kind"),
+        F.sum("calls").alias("calls"),
+        F.sum("failed_calls").alias("failed_calls"),
+    )
     return out.withColumn("failure_rate", safe_ratio(F.col("failed_calls"), F.col("calls")))
 
 
