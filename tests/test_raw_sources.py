@@ -71,3 +71,26 @@ def test_envelope_stream_sets_bad_lines_aside(spark, data_dir, tmp_path):
     assert rows_of(api_audit_from_envelopes(kept)) == rows_of(api_audit_from_envelopes(env))
     errors = spark.read.option("recursiveFileLookup", True).text(os.path.join(out, "errors")).collect()
     assert [r["value"] for r in errors] == ["{broken"]
+
+
+def test_jobs_over_raw_folders_match_the_stored_table(spark, data_dir, tmp_path):
+    from datetime import datetime, timezone
+
+    from usage_lake.plans import ingest
+
+    files = spark.read.parquet(f"{data_dir}/sf0.01/trail_files.parquet")
+    root = str(tmp_path / "trail")
+    write_trail(spark, files, root)
+    # Give each raw file the arrival time of its stored row.
+    for r in files.select("file_key", "region", "year", "month", "day", "arrived_at").collect():
+        path = os.path.join(root, r["region"], r["year"], r["month"], r["day"], r["file_key"])
+        ts = r["arrived_at"].replace(tzinfo=timezone.utc).timestamp()
+        os.utime(path, (ts, ts))
+    for as_of in (datetime(2026, 10, 13, 15, tzinfo=timezone.utc), datetime(2026, 10, 24, 10, tzinfo=timezone.utc)):
+        from_folders = ingest.materialise_from_trail(spark, root, str(tmp_path / "a"), as_of, 6, 3)
+        from_table = ingest.hourly_rows(files, as_of, 6, 3)
+        assert from_table.count() > 0
+        assert rows_of(from_folders) == rows_of(from_table)
+    as_of = datetime(2026, 11, 1, 12, tzinfo=timezone.utc)
+    assert rows_of(ingest.backfill_from_trail(spark, root, str(tmp_path / "b"), as_of, 30, dry_run=True)) == \
+        rows_of(ingest.backfill_rows(files, as_of, 30))

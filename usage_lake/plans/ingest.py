@@ -26,7 +26,7 @@ from ..operators.datasets import dedupe_events, iso_sql
 from ..operators.quality import TRAIL_RECORDS_SQL
 from ..schemas import AUDIT_COLUMNS, AUDIT_SCHEMA, DEFAULT_REGION, DEFAULT_SERVICE
 from ..sources.audit import replace_table, write_audit
-from ..sources.trail import filter_service, folder_date, folder_on_or_after, trail_records
+from ..sources.trail import filter_service, folder_date, folder_on_or_after, read_trail, trail_records
 
 
 def _utc(t: datetime) -> datetime:
@@ -116,6 +116,11 @@ def materialise_audit(
     return write_audit(rows, target, f"hourly-{_utc(as_of):%Y%m%dT%H%M}")
 
 
+def check_days(days: int) -> None:
+    if not isinstance(days, int) or isinstance(days, bool) or days <= 0:
+        raise ValueError(f"days must be a positive integer, not {days!r}")
+
+
 def backfill_rows(
     files: DataFrame,
     as_of: datetime,
@@ -124,8 +129,7 @@ def backfill_rows(
     region: str = DEFAULT_REGION,
 ) -> DataFrame:
     """Rows of whole past days: folders from ``date(as_of) - days`` on, with no event-time filter."""
-    if not isinstance(days, int) or isinstance(days, bool) or days <= 0:
-        raise ValueError(f"days must be a positive integer, not {days!r}")
+    check_days(days)
     as_of = _utc(as_of)
     present = filter_days(files.where(F.col("arrived_at") <= F.lit(as_of)), as_of, days)
     return shape_audit_rows(present, event_source, region)
@@ -147,6 +151,41 @@ def backfill_audit(
     return write_audit(rows, target, f"backfill-{_utc(as_of):%Y%m%dT%H%M}")
 
 
+def materialise_from_trail(
+    spark: SparkSession,
+    trail_root: str,
+    target: str,
+    as_of: datetime,
+    lookback_hours: int = 3,
+    interval_hours: int = 1,
+    event_source: str = DEFAULT_SERVICE,
+    region: str = DEFAULT_REGION,
+) -> DataFrame:
+    """The scheduled run over raw trail folders: only the region's day folders the
+    date bound allows are listed, and a file's arrival is its modification time."""
+    check_schedule(lookback_hours, interval_hours)
+    as_of = _utc(as_of)
+    files = read_trail(spark, trail_root, region, first_folder(as_of, lookback_hours), as_of.date())
+    return materialise_audit(files, target, as_of, lookback_hours, interval_hours, event_source, region)
+
+
+def backfill_from_trail(
+    spark: SparkSession,
+    trail_root: str,
+    target: str,
+    as_of: datetime,
+    days: int = 30,
+    dry_run: bool = False,
+    event_source: str = DEFAULT_SERVICE,
+    region: str = DEFAULT_REGION,
+) -> DataFrame:
+    """The backfill over raw trail folders, listing the ``days + 1`` day folders only."""
+    check_days(days)
+    as_of = _utc(as_of)
+    files = read_trail(spark, trail_root, region, as_of.date() - timedelta(days=days), as_of.date())
+    return backfill_audit(files, target, as_of, days, dry_run, event_source, region)
+
+
 def merge_audit(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     """One row per event id over the stored rows and the new ones (earliest copy kept)."""
     both = current.select(*AUDIT_COLUMNS).unionByName(new_rows.select(*AUDIT_COLUMNS))
