@@ -94,3 +94,10 @@ def test_jobs_over_raw_folders_match_the_stored_table(spark, data_dir, tmp_path)
     as_of = datetime(2026, 11, 1, 12, tzinfo=timezone.utc)
     assert rows_of(ingest.backfill_from_trail(spark, root, str(tmp_path / "b"), as_of, 30, dry_run=True)) == \
         rows_of(ingest.backfill_rows(files, as_of, 30))
+
+
+def test_missing_folders_read_as_empty_tables(spark, tmp_path):
+    got = read_trail(spark, str(tmp_path / "none"), "north-1", date(2026, 10, 1), date(2026, 10, 3))
+    assert got.count() == 0 and "records" in got.columns
+    assert trail_records(got).count() == 0
+    assert read_envelopes(spark, str(tmp_path / "none")).count() == 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json import STRICT, is_single_object
 from ..schemas import ENVELOPE_WIRE
+from .audit import path_exists
 
 ENVELOPE_COLUMNS = ("version", "id", "detail_type", "source", "account", "time", "region", "detail")
 
@@ -23,6 +24,10 @@ def parse_envelopes(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame
 
 
 def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
-    """Scan gzip (or plain) JSON-line envelopes at any depth under ``path``."""
+    """Scan gzip (or plain) JSON-line envelopes at any depth under ``path``; a missing
+    folder reads as an empty table."""
+    if not path_exists(spark, path):
+        lines = spark.createDataFrame([], "line string")
+        return parse_envelopes(lines)[0]
     lines = spark.read.option("recursiveFileLookup", True).text(path).withColumnRenamed("value", "line")
     return parse_envelopes(lines)[0]

@@ -12,9 +12,16 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import DEFAULT_REGION, DEFAULT_SERVICE, TRAIL_FILE
 
+# Stored form of a trail file: its key, folder columns, arrival time and records.
+STORED_TRAIL_FILE = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("file_key", "region", "year", "month", "day")]
+    + [T.StructField("arrived_at", T.TimestampType()), T.StructField("records", TRAIL_FILE["Records"].dataType)]
+)
+
 
 def folder_dates(first: date, last: date) -> list[date]:
     n = (last - first).days
@@ -29,6 +36,8 @@ def read_trail(spark: SparkSession, root: str, region: str, first_day: date, las
     """
     days = ",".join(d.strftime("%Y/%m/%d") for d in folder_dates(first_day, last_day))
     pattern = f"{root.rstrip('/')}/{region}/{{{days}}}/*"
+    if not _matches(spark, pattern):
+        return spark.createDataFrame([], STORED_TRAIL_FILE)
     raw = (
         spark.read.schema(TRAIL_FILE)
         .option("multiLine", True)
@@ -50,6 +59,14 @@ def read_trail(spark: SparkSession, root: str, region: str, first_day: date, las
     )
 
 
+def _matches(spark: SparkSession, pattern: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def trail_records(files: DataFrame) -> DataFrame:
     """One row per record occurrence, with the file's key, folder columns and arrival time."""
     return files.select(
