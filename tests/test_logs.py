@@ -182,3 +182,13 @@ def test_delivery_counts_match_python_routing(spark, tmp_path, data_dir):
         want[t] += 1
     got = {r["log_type"]: r["delivered"] for r in deliver_logs(spark, lines, str(tmp_path / "d")).collect()}
     assert got == want
+
+
+def test_repeated_keys_do_not_fail_a_run(spark):
+    # A made-up line that repeats a key; the later value wins and nothing fails.
+    lines = spark.createDataFrame(
+        [(1, "k", '{"logType":"AGENT_HOURS_LOGS","event_timestamp":"1","event_timestamp":2}')],
+        "seq_no bigint, file_key string, line string")
+    assert [r[0] for r in read_log_lines(lines, "agent_hours_logs").select("event_timestamp").collect()] == [2]
+    issues = {(r["field"], r["issue"]) for r in schema_drift(lines).collect()}
+    assert (None, "malformed") in issues
