@@ -11,7 +11,7 @@ import re
 import pytest
 
 from usage_lake.plans import jobs
-from usage_lake.plans.delivery import deliver_logs
+from usage_lake.plans.delivery import deliver_logs, delivered_counts
 from usage_lake.schemas import LOG_TYPES, SENSITIVE_FIELDS, delivered_columns, field_type
 from usage_lake.sources.logs import read_log_lines, schema_drift, split_malformed
 
@@ -128,10 +128,12 @@ def test_delivery_round_trip_drops_sensitive_text(spark, tmp_path, data_dir):
             with gzip.open(path, "rt") as fh:
                 for line in fh:
                     assert not (set(json.loads(line)) & sensitive)
-    # Rerunning the same run id replaces its files instead of adding to them.
+    # Each run reports its own lines; rerunning a run id replaces its files instead of adding to them.
     again = {r["log_type"]: r["delivered"] for r in deliver_logs(spark, lines, out, run="fixed").collect()}
     again2 = {r["log_type"]: r["delivered"] for r in deliver_logs(spark, lines, out, run="fixed").collect()}
-    assert again == again2 == {k: 2 * v for k, v in counts.items()}
+    assert again == again2 == counts
+    everything = {r["log_type"]: r["delivered"] for r in delivered_counts(spark, out).collect()}
+    assert everything == {k: 2 * v for k, v in counts.items()}
 
 
 def test_delivered_folders_read_back_typed(spark, tmp_path, data_dir):
