@@ -104,3 +104,24 @@ def test_hours_stream_counts_nothing_twice(spark, data_dir, tmp_path):
     # Running again with nothing new leaves the totals as they are.
     stream_hours_by_surface(spark, table_stream(spark, inbox), results, ckpt).awaitTermination()
     assert rows_of(spark.read.parquet(results)) == rows_of(hours_by_surface(logs))
+
+
+def test_log_stream_from_raw_text_files(spark, data_dir, tmp_path):
+    import gzip
+
+    from usage_lake.streaming.pipelines import text_inbox_stream
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/log_lines.parquet")
+    raw = [r["line"] for r in lines.orderBy("seq_no").collect()]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    half = len(raw) // 2
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, chunk in enumerate((raw[:half], raw[half:])):
+        with gzip.open(inbox / f"part-{i}.json.gz", "wt") as fh:
+            fh.write("\n".join(line.replace("\n", " ") for line in chunk) + "\n")
+        stream_logs(spark, text_inbox_stream(spark, str(inbox)), out, ckpt).awaitTermination()
+    got = {r["log_type"]: r["delivered"] for r in delivered_counts(spark, out).collect()}
+    want = {r["log_type"]: r["delivered"] for r in deliver_logs(spark, lines, str(tmp_path / "batch")).collect()}
+    assert sum(got.values()) == len(raw)
+    assert {k: v for k, v in got.items() if k != "_rejected"} == {k: v for k, v in want.items() if k != "_rejected"}
