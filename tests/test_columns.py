@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -93,3 +93,15 @@ def test_array_elements(spark):
 def test_json_field(spark):
     got = one_col(spark, ['[{"id":"d1"}]', '{"a":{"b":2}}', None], "string", lambda c: C.json_field(c, "$.a.b"))
     assert got == [None, "2", None]
+
+
+def test_epoch_window_matches_the_converted_time(spark):
+    start, end = datetime(2026, 10, 25, tzinfo=timezone.utc), datetime(2026, 11, 1, tzinfo=timezone.utc)
+    values = [int(start.timestamp()) - 1, int(start.timestamp()), int(end.timestamp()) - 1, int(end.timestamp()),
+              int(start.timestamp()) * 1000 - 1, int(start.timestamp()) * 1000, int(end.timestamp()) * 1000 - 1,
+              int(end.timestamp()) * 1000, None]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    fast = [r[0] for r in df.select(C.epoch_in_window("v", start, end)).collect()]
+    t = C.epoch_to_time("v")
+    slow = [r[0] for r in df.select((t >= F.lit(start)) & (t < F.lit(end))).collect()]
+    assert fast == slow

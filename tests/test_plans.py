@@ -49,3 +49,9 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     p = plan(jobs.daily_adoption(spark, f"{data_dir}/sf0.001"))
     read_schema = p[p.index("ReadSchema"):].split("\n")[0]
     assert "user_message" not in read_schema and "event_timestamp" in read_schema
+
+
+def test_health_window_reaches_the_scan(spark, data_dir):
+    p = plan(jobs.health_overview_7d(spark, f"{data_dir}/sf0.001"))
+    pushed = [line for line in p.split("\n") if "FileScan parquet" in line and "chat_logs" in line]
+    assert pushed and "event_timestamp" in pushed[0].split("PushedFilters")[1]

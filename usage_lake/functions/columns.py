@@ -8,6 +8,8 @@ whatever the session time zone is.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,21 @@ def epoch_to_time(col: Column | str) -> Column:
     return F.timestamp_seconds(epoch_seconds(col))
 
 
+def epoch_in_window(col: Column | str, start: datetime, end: datetime) -> Column:
+    """Exactly ``start <= epoch_to_time(col) < end``, written as plain range tests on
+    the raw epoch so that Parquet scans can skip row groups.
+
+    For a window of ordinary dates, its seconds lie below 10^11 and its
+    milliseconds above, so the two unit ranges never overlap.
+    """
+    c = _c(col)
+    start, end = (t if t.tzinfo else t.replace(tzinfo=timezone.utc) for t in (start, end))
+    lo, hi = int(start.timestamp()), int(end.timestamp())
+    if not (0 <= lo and hi * 1000 > MILLIS_THRESHOLD >= hi):
+        return (epoch_to_time(c) >= F.lit(start)) & (epoch_to_time(c) < F.lit(end))
+    return ((c >= F.lit(lo)) & (c < F.lit(hi))) | ((c >= F.lit(lo * 1000)) & (c < F.lit(hi * 1000)))
+
+
 def is_millis(col: Column | str) -> Column:
     return _c(col) > F.lit(MILLIS_THRESHOLD)
 

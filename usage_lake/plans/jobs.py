@@ -7,7 +7,7 @@ folder and return what they wrote.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from ..operators import metrics as M
 from ..operators import quality as Q
 from ..operators import reports as R
 from ..schemas import LOG_TYPES
+from ..functions.columns import epoch_in_window
 from ..session import new_run_dir, use_utc
 from ..sources.audit import read_audit
 from ..sources.redact import drop_sensitive
@@ -164,7 +165,24 @@ REPORT_AS_OF = datetime(2026, 11, 1, tzinfo=timezone.utc)
 
 
 def health_overview_7d(spark: SparkSession, root: str) -> DataFrame:
-    return M.health_overview(curated_datasets(spark, root), REPORT_AS_OF, days=7)
+    """The week before the report moment. Turns, metering and sync rows are cut to
+    the window on their raw epoch first, so scans skip older row groups; storage and
+    audit rows are not, since their newest-per-source and earliest-per-event picks
+    look outside the window."""
+    t = Tables(spark, root)
+    start = REPORT_AS_OF - timedelta(days=7)
+
+    def recent(name: str) -> DataFrame:
+        return t[name].where(epoch_in_window("event_timestamp", start, REPORT_AS_OF))
+
+    datasets = {
+        "chat_activity": D.chat_activity(recent("chat_logs"), t["feedback_logs"]),
+        "agent_hours": D.agent_hours(recent("agent_hours_logs")),
+        "index_usage": D.index_usage(t["index_usage_logs"]),
+        "kb_sync": D.kb_sync(recent("kb_file_sync_logs")),
+        "api_audit": D.api_audit(t["audit_events"]),
+    }
+    return M.health_overview(datasets, REPORT_AS_OF, days=7)
 
 
 def metric_query(spark: SparkSession, root: str) -> DataFrame:
