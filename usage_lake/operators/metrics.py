@@ -323,3 +323,10 @@ WITH c AS (SELECT coalesce(CAST(sum(turns) AS DOUBLE), 0) AS turns,
 SELECT metric, CAST(value AS DOUBLE) AS value, TIMESTAMP '2026-10-25 00:00:00' AS window_start,
        TIMESTAMP '2026-11-01 00:00:00' AS window_end FROM m
 """
+
+# Failed and total API calls per operation kind and UTC day, over the audit dataset.
+FAILED_AND_TOTAL_CALLS_BY_KIND_AND_DAY_SQL = f"""
+SELECT date_trunc('day', event_time) AS day, operation_kind, CAST(sum(failed_calls) AS BIGINT) AS failed_calls,
+  CAST(sum(api_calls) AS BIGINT) AS api_calls
+FROM ({API_AUDIT_EVENTS_SQL}) GROUP BY 1, 2
+"""
