@@ -185,7 +185,7 @@ SELECT eventSource AS event_source, CAST(count(*) AS BIGINT) AS events,
   CAST(count(*) FILTER (WHERE lower(readOnly) = 'true') AS BIGINT) AS reads,
   CAST(count(*) - count(*) FILTER (WHERE lower(readOnly) = 'true') AS BIGINT) AS writes,
   count(*) / sum(count(*)) OVER () AS share
-FROM ({TRAIL_RECORDS_SQL}) GROUP BY 1 ORDER BY events DESC
+FROM ({TRAIL_RECORDS_SQL}) GROUP BY 1 ORDER BY events DESC, event_source ASC NULLS LAST
 """
 
 LOG_DUPLICATE_REPORT_SQL = " UNION ALL ".join(

@@ -114,7 +114,8 @@ def chat_error_breakdown(chat: DataFrame) -> DataFrame:
 
 CHAT_ERROR_BREAKDOWN_SQL = """
 SELECT status_code, message_scope, agent_id, CAST(count(*) AS BIGINT) AS turns
-FROM chat_logs WHERE status_code <> 'success' GROUP BY 1, 2, 3 ORDER BY turns DESC
+FROM chat_logs WHERE status_code <> 'success' GROUP BY 1, 2, 3
+ORDER BY turns DESC, status_code ASC NULLS LAST, message_scope ASC NULLS LAST, agent_id ASC NULLS LAST
 """
 
 
@@ -131,7 +132,7 @@ def feedback_summary(feedback: DataFrame) -> DataFrame:
 FEEDBACK_SUMMARY_SQL = """
 SELECT feedback_type, coalesce(nullif(feedback_reason, ''), '(none given)') AS feedback_reason,
        CAST(count(*) AS BIGINT) AS ratings
-FROM feedback_logs GROUP BY 1, 2 ORDER BY ratings DESC
+FROM feedback_logs GROUP BY 1, 2 ORDER BY ratings DESC, feedback_type ASC NULLS LAST, feedback_reason ASC NULLS LAST
 """
 
 
@@ -147,7 +148,8 @@ def hours_by_surface(logs: DataFrame) -> DataFrame:
 HOURS_BY_SURFACE_SQL = """
 SELECT reporting_service, usage_group, round(sum(usage_hours), 4) AS hours,
        CAST(count(*) AS BIGINT) AS records
-FROM agent_hours_logs GROUP BY 1, 2 ORDER BY hours DESC NULLS LAST
+FROM agent_hours_logs GROUP BY 1, 2
+ORDER BY hours DESC NULLS LAST, reporting_service ASC NULLS LAST, usage_group ASC NULLS LAST
 """
 
 
@@ -176,7 +178,9 @@ SELECT * FROM (
 INDEX_STORAGE_BY_SOURCE_SQL = f"""
 SELECT source_type, source_name, round(CAST(consumed_source_size AS DOUBLE) / 1048576, 2) AS mb,
        consumed_source_doc_count AS docs
-FROM ({_LATEST_INDEX}) ORDER BY consumed_source_size DESC NULLS LAST
+FROM ({_LATEST_INDEX})
+ORDER BY consumed_source_size DESC NULLS LAST, source_type ASC NULLS LAST, source_name ASC NULLS LAST,
+  source_arn ASC NULLS LAST
 """
 
 
@@ -201,7 +205,9 @@ SELECT knowledge_base_id, document_status,
        coalesce(nullif(error_type, ''), '(none)') AS error_type,
        coalesce(nullif(error_mitigation, ''), '(none)') AS suggested_fix,
        CAST(count(*) AS BIGINT) AS documents
-FROM kb_file_sync_logs WHERE sync_result <> 'AVAILABLE' GROUP BY 1, 2, 3, 4 ORDER BY documents DESC
+FROM kb_file_sync_logs WHERE sync_result <> 'AVAILABLE' GROUP BY 1, 2, 3, 4
+ORDER BY documents DESC, knowledge_base_id ASC NULLS LAST, document_status ASC NULLS LAST, error_type ASC NULLS LAST,
+  suggested_fix ASC NULLS LAST
 """
 
 

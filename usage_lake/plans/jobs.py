@@ -425,7 +425,8 @@ def stream_hours_by_surface(spark: SparkSession, root: str) -> DataFrame:
     results = new_run_dir(spark, "results")
     _run(S.stream_hours_by_surface(spark, _stream(spark, root, "agent_hours_logs"), results,
                                    new_run_dir(spark, "checkpoints")))
-    return spark.read.parquet(results).orderBy(F.col("hours").desc_nulls_last())
+    return spark.read.parquet(results).orderBy(
+        F.col("hours").desc_nulls_last(), F.col("reporting_service").asc_nulls_last(), F.col("usage_group").asc_nulls_last())
 
 
 def stream_chat_activity(spark: SparkSession, root: str) -> DataFrame:
