@@ -125,3 +125,22 @@ def test_log_stream_from_raw_text_files(spark, data_dir, tmp_path):
     want = {r["log_type"]: r["delivered"] for r in deliver_logs(spark, lines, str(tmp_path / "batch")).collect()}
     assert sum(got.values()) == len(raw)
     assert {k: v for k, v in got.items() if k != "_rejected"} == {k: v for k, v in want.items() if k != "_rejected"}
+
+
+def test_streams_without_a_fixed_result_keep_their_properties(spark, data_dir):
+    from collections import Counter
+
+    from usage_lake.plans import jobs
+
+    from .conftest import norm
+
+    root = f"{data_dir}/sf0.01"
+    deduped = jobs.stream_dedupe_audit(spark, root).collect()
+    appended = jobs.stream_audit_from_trail(spark, root).collect()
+    assert len(deduped) <= len(appended)
+    assert {r["event_id"] for r in deduped} == {r["event_id"] for r in appended}
+    streamed = Counter(tuple(norm(x) for x in r) for r in jobs.stream_chat_activity(spark, root).collect())
+    batch = Counter(tuple(norm(x) for x in r) for r in jobs.chat_activity(spark, root).collect())
+    assert streamed and not (streamed - batch)
+    unkeyed = sum(n for r, n in batch.items() if r[2] is None)
+    assert sum(n for r, n in streamed.items() if r[2] is None) == unkeyed
