@@ -142,3 +142,18 @@ def test_duplicate_counts_tell_null_placement_apart(spark):
                                "a string, b string")
     row = duplicate_counts(df, "t").collect()[0]
     assert (row["stored_rows"], row["distinct_rows"], row["repeated_rows"]) == (6, 4, 2)
+
+
+def test_freshness_age_truncates_fractional_seconds(spark):
+    from datetime import timezone
+
+    from usage_lake.operators.quality import table_freshness
+
+    t = datetime(2026, 10, 31, 23, 59, 58, 700000)
+    audit = audit_rows_at(spark, [t, None])
+    row = table_freshness({}, {"audit_events": audit}, datetime(2026, 11, 1, tzinfo=timezone.utc)).collect()[0]
+    assert (row["stored_rows"], row["age_seconds"]) == (2, 1)
+
+
+def audit_rows_at(spark, times):
+    return audit(spark, [dict(event_id=f"e{i}", event_time=t) for i, t in enumerate(times)])

@@ -35,8 +35,9 @@ def table_freshness(
     for name, df in audit.items():
         parts.append(df.agg(F.count(F.lit(1)).alias("stored_rows"), F.max("event_time").alias("last_event_time"))
                      .select(F.lit(name).alias("source_table"), "*"))
+    # Whole seconds of the exact difference, truncated toward zero.
     return _union(parts).withColumn(
-        "age_seconds", F.unix_seconds(F.lit(as_of)) - F.unix_seconds("last_event_time")
+        "age_seconds", F.timestamp_diff("SECOND", F.col("last_event_time"), F.lit(as_of))
     )
 
 
@@ -161,10 +162,11 @@ _LOGS = ("chat_logs", "feedback_logs", "agent_hours_logs", "agent_metadata_logs"
 
 TABLE_FRESHNESS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS source_table, CAST(count(*) AS BIGINT) AS stored_rows, max({EPOCH_SQL}) AS last_event_time, "
-    f"CAST(epoch(TIMESTAMP '2026-11-01 00:00:00') - epoch(max({EPOCH_SQL})) AS BIGINT) AS age_seconds FROM {t}"
+    f"CAST(trunc((epoch_us(TIMESTAMP '2026-11-01 00:00:00') - epoch_us(max({EPOCH_SQL}))) / 1e6) AS BIGINT) "
+    f"AS age_seconds FROM {t}"
     for t in _LOGS
 ) + (" UNION ALL SELECT 'audit_events', CAST(count(*) AS BIGINT), make_timestamp(epoch_us(max(event_time))), "
-     "CAST(epoch(TIMESTAMP '2026-11-01 00:00:00') - epoch(make_timestamp(epoch_us(max(event_time)))) AS BIGINT) "
+     "CAST(trunc((epoch_us(TIMESTAMP '2026-11-01 00:00:00') - epoch_us(max(event_time))) / 1e6) AS BIGINT) "
      "FROM audit_events")
 
 AUDIT_WRITE_AMPLIFICATION_SQL = """
