@@ -528,3 +528,38 @@ SELECT system_message_id, conversation_id, CAST(position AS INTEGER) AS position
   make_timestamp(CAST(CASE WHEN event_timestamp > 100000000000 THEN event_timestamp // 1000 ELSE event_timestamp END AS BIGINT) * 1000000) AS event_time
 FROM e WHERE json_type(json_extract(t, '$[' || (position - 1) || ']')) = 'OBJECT'
 """
+
+
+def overage_spikes(agent_hours: DataFrame, days: int = 7, factor: float = 3.0, min_hours: float = 1.0) -> DataFrame:
+    """User-days whose billable overage is far above the user's own recent level.
+
+    Overage hours are summed per user and UTC day. A day is a spike when its
+    overage is at least ``min_hours`` and more than ``factor`` times the median of
+    the user's previous ``days`` days with metering (at least three of them). The
+    window holds at most ``days`` rows, so a user with many records costs no more
+    than one with few.
+    """
+    daily = agent_hours.where(F.col("event_time").isNotNull()).groupBy(
+        "user_name", utc_date("event_time").alias("day")
+    ).agg(F.coalesce(F.sum("overage_hours"), F.lit(0.0)).alias("overage_hours"))
+    w = Window.partitionBy("user_name").orderBy("day").rowsBetween(-days, -1)
+    prior = F.array_sort(F.collect_list("overage_hours").over(w))
+    n = F.size("prior")
+    middle = F.when(n % 2 == 1, F.element_at("prior", ((n + 1) / 2).cast("int"))).otherwise(
+        (F.element_at("prior", (n / 2).cast("int")) + F.element_at("prior", (n / 2 + 1).cast("int"))) / 2)
+    scored = daily.withColumn("prior", prior).withColumn("median_prior", F.when(n >= 3, middle))
+    return scored.where(
+        (F.col("overage_hours") >= F.lit(min_hours))
+        & (F.col("median_prior").isNotNull())
+        & (F.col("overage_hours") > F.lit(factor) * F.col("median_prior"))
+    ).select("user_name", "day", "overage_hours", "median_prior", F.size("prior").alias("prior_days"))
+
+
+OVERAGE_SPIKES_SQL = f"""
+WITH d AS (SELECT user_name, CAST(event_time AS DATE) AS day, coalesce(sum(overage_hours), 0.0) AS overage_hours
+           FROM ({AGENT_HOURS_USAGE_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2),
+     s AS (SELECT *, median(overage_hours) OVER w AS m, count(*) OVER w AS k FROM d
+           WINDOW w AS (PARTITION BY user_name ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT user_name, day, overage_hours, m AS median_prior, CAST(k AS INTEGER) AS prior_days FROM s
+WHERE k >= 3 AND overage_hours >= 1.0 AND overage_hours > 3.0 * m
+"""

@@ -449,3 +449,7 @@ def conversation_depth(spark: SparkSession, root: str) -> DataFrame:
 
 def api_actor_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return A.api_actor_arrivals(api_audit_events(spark, root))
+
+
+def overage_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return A.overage_spikes(agent_hours_usage(spark, root))
