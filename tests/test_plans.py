@@ -55,3 +55,9 @@ def test_health_window_reaches_the_scan(spark, data_dir):
     p = plan(jobs.health_overview_7d(spark, f"{data_dir}/sf0.001"))
     pushed = [line for line in p.split("\n") if "FileScan parquet" in line and "chat_logs" in line]
     assert pushed and "event_timestamp" in pushed[0].split("PushedFilters")[1]
+
+
+def test_turns_without_answer_id_skip_the_join(spark, data_dir):
+    p = plan(jobs.chat_activity(spark, f"{data_dir}/sf0.001"))
+    assert "Union" in p and "isnull(system_message_id" in p.replace(" ", "")
+    assert p.count("Join") == 1

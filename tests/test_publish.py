@@ -75,3 +75,20 @@ def test_display_names_hide_plumbing(spark, tables):
     shown = display_names(audit, "api_audit", topic_only=True)
     assert "Event ID" not in shown.columns and "API Operation" in shown.columns
     assert {s.display for s in DATASET_COLUMNS["api_audit"] if s.name != "event_id"} == set(shown.columns)
+
+
+def test_metric_query_grains_and_bounds(spark, tables):
+    from datetime import datetime, timezone
+
+    chat = publish.build_datasets(tables)["chat_activity"]
+    start, end = datetime(2026, 10, 10, tzinfo=timezone.utc), datetime(2026, 10, 12, tzinfo=timezone.utc)
+    by_day = M.metric_query(chat, "chat_activity", ["Chat Turns"], grain="day", start=start, end=end)
+    assert by_day.columns == ["day", "turns"]
+    days = {r["day"] for r in by_day.collect()}
+    assert days <= {datetime(2026, 10, 10), datetime(2026, 10, 11)}
+    want = chat.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end))).count()
+    assert sum(r["turns"] for r in by_day.collect()) == want
+    hours = M.metric_query(chat, "chat_activity", ["turns"], by=["role"], grain="hour")
+    assert hours.columns == ["hour", "user_type", "turns"]
+    with pytest.raises(ValueError):
+        M.metric_query(chat, "chat_activity", ["turns"], grain="week")
