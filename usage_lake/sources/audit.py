@@ -33,26 +33,26 @@ def read_audit(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = file_system(spark, path)
     fs.mkdirs(p)
 
 
 def _finish_interrupted_swap(spark: SparkSession, target: str) -> None:
     """If a previous swap stopped after moving the old contents away, move its
     complete staging folder into place."""
-    fs, tgt, jvm = _fs(spark, target)
+    fs, tgt, jvm = file_system(spark, target)
     if fs.exists(tgt):
         return
     pattern = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.staging-*")
@@ -76,7 +76,7 @@ def replace_table(spark: SparkSession, df: DataFrame, target: str) -> None:
     run = uuid.uuid4().hex
     staging = f"{target.rstrip('/')}.staging-{run}"
     df.write.mode("error").option("compression", "snappy").parquet(staging)
-    fs, tgt, jvm = _fs(spark, target)
+    fs, tgt, jvm = file_system(spark, target)
     stg = jvm.org.apache.hadoop.fs.Path(staging)
     if fs.exists(tgt):
         fs.rename(tgt, jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.previous-{run}"))

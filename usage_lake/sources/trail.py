@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import DEFAULT_REGION, DEFAULT_SERVICE, TRAIL_FILE
+from .audit import file_system
 
 # Stored form of a trail file: its key, folder columns, arrival time and records.
 STORED_TRAIL_FILE = T.StructType(
@@ -60,9 +61,7 @@ def read_trail(spark: SparkSession, root: str, region: str, first_day: date, las
 
 
 def _matches(spark: SparkSession, pattern: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path, _ = file_system(spark, pattern)
     found = fs.globStatus(path)
     return found is not None and len(found) > 0
 
