@@ -34,6 +34,7 @@ def read_audit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, the path object and the JVM gateway."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
