@@ -126,7 +126,7 @@ def test_a_missed_run_loses_nothing(spark, files, tmp_path):
 def test_an_interrupted_swap_is_finished_by_the_next_run(spark, data_dir, tmp_path):
     import os
 
-    from usage_lake.sources.audit import replace_table
+    from usage_lake.sources.files import replace_table
 
     target = str(tmp_path / "table")
     df = spark.read.parquet(f"{data_dir}/sf0.001/audit_events.parquet")

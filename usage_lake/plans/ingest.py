@@ -25,7 +25,8 @@ from ..functions.columns import (
 from ..operators.datasets import dedupe_events, iso_sql
 from ..operators.quality import TRAIL_RECORDS_SQL
 from ..schemas import AUDIT_COLUMNS, AUDIT_SCHEMA, DEFAULT_REGION, DEFAULT_SERVICE
-from ..sources.audit import replace_table, write_audit
+from ..sources.audit import write_audit
+from ..sources.files import replace_table
 from ..sources.trail import filter_service, folder_date, folder_on_or_after, read_trail, trail_records
 
 

@@ -13,7 +13,7 @@ from ..operators import reports as R
 from ..operators.reports import API_AUDIT_EVENTS_SQL
 from ..operators.semantics import DATASET_COLUMNS, column_metadata
 from ..schemas import LOG_TYPES
-from ..sources.audit import replace_table
+from ..sources.files import replace_table
 
 # Which tables each curated dataset is built from.
 DATASET_INPUTS = {

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import AUDIT_COLUMNS, AUDIT_SCHEMA
+from .files import path_exists
 
 
 def write_audit(rows: DataFrame, target: str, label: str = "run") -> DataFrame:
@@ -31,55 +32,3 @@ def read_audit(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], AUDIT_SCHEMA)
     return spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", True).parquet(path)
-
-
-def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, the path object and the JVM gateway."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = file_system(spark, path)
-    return bool(fs.exists(p))
-
-
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, p, _ = file_system(spark, path)
-    fs.mkdirs(p)
-
-
-def _finish_interrupted_swap(spark: SparkSession, target: str) -> None:
-    """If a previous swap stopped after moving the old contents away, move its
-    complete staging folder into place."""
-    fs, tgt, jvm = file_system(spark, target)
-    if fs.exists(tgt):
-        return
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.staging-*")
-    done = [st.getPath() for st in (fs.globStatus(pattern) or [])
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    if done:
-        newest = max(done, key=lambda p: fs.getFileStatus(p).getModificationTime())
-        fs.rename(newest, tgt)
-
-
-def replace_table(spark: SparkSession, df: DataFrame, target: str) -> None:
-    """Replace the contents of ``target`` with ``df`` in one swap.
-
-    The new contents are written completely to a sibling staging folder first
-    (so ``df`` may read from ``target`` itself), then the folders are swapped by
-    rename. The previous contents are kept beside the table as
-    ``<target>.previous-<id>`` rather than deleted. A swap that stopped between its
-    two renames is completed by the next call, before anything is read.
-    """
-    _finish_interrupted_swap(spark, target)
-    run = uuid.uuid4().hex
-    staging = f"{target.rstrip('/')}.staging-{run}"
-    df.write.mode("error").option("compression", "snappy").parquet(staging)
-    fs, tgt, jvm = file_system(spark, target)
-    stg = jvm.org.apache.hadoop.fs.Path(staging)
-    if fs.exists(tgt):
-        fs.rename(tgt, jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.previous-{run}"))
-    if not fs.rename(stg, tgt):
-        raise RuntimeError(f"could not move {staging} to {target}")

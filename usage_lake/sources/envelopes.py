@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json import STRICT, is_single_object
 from ..schemas import ENVELOPE_WIRE
-from .audit import path_exists
+from .files import path_exists
 
 ENVELOPE_COLUMNS = ("version", "id", "detail_type", "source", "account", "time", "region", "detail")
 

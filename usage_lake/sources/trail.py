@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import DEFAULT_REGION, DEFAULT_SERVICE, TRAIL_FILE
-from .audit import file_system
+from .files import file_system
 
 # Stored form of a trail file: its key, folder columns, arrival time and records.
 STORED_TRAIL_FILE = T.StructType(
