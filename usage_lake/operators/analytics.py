@@ -23,7 +23,7 @@ from ..functions.json import array_elements
 from .datasets import INDEX_TIE_BREAK
 from .quantiles import exact_quantiles, pivot_quantiles
 from .windows import latest_per_key, top_per_key
-from .datasets import AGENT_HOURS_USAGE_SQL, CHAT_ACTIVITY_SQL, EPOCH_SQL
+from .datasets import AGENT_HOURS_USAGE_SQL, CHAT_ACTIVITY_SQL, EPOCH_SQL, KB_SYNC_RECORDS_SQL
 from .reports import API_AUDIT_EVENTS_SQL
 
 
@@ -563,3 +563,23 @@ WITH d AS (SELECT user_name, CAST(event_time AS DATE) AS day, coalesce(sum(overa
 SELECT user_name, day, overage_hours, m AS median_prior, CAST(k AS INTEGER) AS prior_days FROM s
 WHERE k >= 3 AND overage_hours >= 1.0 AND overage_hours > 3.0 * m
 """
+
+
+def sync_run_timeline(kb_sync: DataFrame) -> DataFrame:
+    """When each sync run of a knowledge base started and finished, how long it took,
+    and how many of its documents ended up unsearchable."""
+    out = kb_sync.groupBy("knowledge_base_id", "sync_id").agg(
+        F.sum("documents").alias("documents"),
+        F.sum("documents_unavailable").alias("unavailable"),
+        F.min("event_time").alias("started"),
+        F.max("event_time").alias("finished"),
+    )
+    return out.withColumn("duration_seconds", F.unix_seconds("finished") - F.unix_seconds("started"))
+
+
+SYNC_RUN_TIMELINE_SQL = f"""
+SELECT knowledge_base_id, sync_id, CAST(sum(documents) AS BIGINT) AS documents,
+  CAST(sum(documents_unavailable) AS BIGINT) AS unavailable, min(event_time) AS started, max(event_time) AS finished,
+  CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds
+FROM ({KB_SYNC_RECORDS_SQL}) GROUP BY 1, 2
+"""

@@ -453,3 +453,7 @@ def api_actor_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def overage_spikes(spark: SparkSession, root: str) -> DataFrame:
     return A.overage_spikes(agent_hours_usage(spark, root))
+
+
+def sync_run_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return A.sync_run_timeline(kb_sync_records(spark, root))
