@@ -61,3 +61,19 @@ def test_sync_run_timeline_durations(spark):
     assert (got["s1"]["documents"], got["s1"]["unavailable"], got["s1"]["duration_seconds"]) == (2, 1, 90)
     assert got["s1"]["started"] == datetime(2026, 9, 21, 14, 13, 20)
     assert got["s2"]["duration_seconds"] is None
+
+
+def test_end_of_day_storage_follows_the_raw_epoch(spark):
+    day1 = 1790000000  # 2026-09-21 in seconds
+    logs = rows(spark, "index_usage_logs", [
+        dict(source_arn="s1", source_name="a", source_type="KB", consumed_source_size=10,
+             consumed_source_doc_count=1, event_timestamp=day1 * 1000),
+        # Two days later but sent in seconds: a smaller raw value, so not the newest change.
+        dict(source_arn="s1", source_name="a", source_type="KB", consumed_source_size=5,
+             consumed_source_doc_count=2, event_timestamp=day1 + 2 * 86400),
+        dict(source_arn="s2", source_name="b", source_type="KB", consumed_source_size=None,
+             consumed_source_doc_count=7, event_timestamp=(day1 + 2 * 86400) * 1000),
+    ])
+    got = {r["day"]: (r["sources"], r["total_bytes"], r["total_documents"])
+           for r in A.daily_index_storage(logs).collect()}
+    assert got == {date(2026, 9, 21): (1, 10, 1), date(2026, 9, 22): (1, 10, 1), date(2026, 9, 23): (2, 10, 8)}
