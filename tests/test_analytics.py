@@ -77,3 +77,19 @@ def test_end_of_day_storage_follows_the_raw_epoch(spark):
     got = {r["day"]: (r["sources"], r["total_bytes"], r["total_documents"])
            for r in A.daily_index_storage(logs).collect()}
     assert got == {date(2026, 9, 21): (1, 10, 1), date(2026, 9, 22): (1, 10, 1), date(2026, 9, 23): (2, 10, 8)}
+
+
+def test_user_profile_keeps_users_from_either_side(spark):
+    chat = rows(spark, "chat_logs", [
+        dict(user_arn="x/chatonly", system_message_id="m1", event_timestamp=1790000000000),
+        dict(user_arn=None, system_message_id="m2", event_timestamp=1790000000000),
+        dict(user_arn=None, system_message_id="m3", event_timestamp=1790086400000),
+    ])
+    feedback = rows(spark, "feedback_logs", [])
+    hours = rows(spark, "agent_hours_logs", [
+        dict(user_arn="x/hoursonly", usage_group="Extra", usage_hours=1.5, event_timestamp=1790000000),
+        dict(user_arn=None, usage_group="Included", usage_hours=None, event_timestamp=1790000000),
+    ])
+    got = {r["user_name"]: tuple(r)[1:] for r in
+           A.user_activity_profile(D.chat_activity(chat, feedback), D.agent_hours(hours)).collect()}
+    assert got == {"chatonly": (1, 1, 0.0, 0.0), "hoursonly": (0, 0, 1.5, 1.5), "unknown": (2, 2, 0.0, 0.0)}
