@@ -77,19 +77,29 @@ def _candidates(nodes: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _estimates(batches):
-    """Similarity estimated on the smallest values of the union of two sketches."""
-    for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, SKETCH_SIZE)
-                for c in ("x", "y"))
-        both = np.sort(np.concatenate([x, y], axis=1), axis=1)
-        new = np.ones(both.shape, bool)
-        new[:, 1:] = both[:, 1:] != both[:, :-1]
-        in_union = (both != _EMPTY) & (np.cumsum(new, axis=1) <= SKETCH_SIZE)
-        union = (in_union & new).sum(axis=1)
-        shared = (in_union & ~new).sum(axis=1)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), pa.array(shared / np.maximum(union, 1))], ["a", "b", "estimate"])
+def _estimates(least: float):
+    """Keeps pairs whose similarity, estimated on the smallest values of the union of their
+    sketches, is at least ``least``."""
+
+    def estimate(batches):
+        for batch in batches:
+            yield from _estimated(batch, least)
+
+    return estimate
+
+
+def _estimated(batch: pa.RecordBatch, least: float):
+    x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, SKETCH_SIZE)
+            for c in ("x", "y"))
+    both = np.sort(np.concatenate([x, y], axis=1), axis=1)
+    new = np.ones(both.shape, bool)
+    new[:, 1:] = both[:, 1:] != both[:, :-1]
+    in_union = (both != _EMPTY) & (np.cumsum(new, axis=1) <= SKETCH_SIZE)
+    union = (in_union & new).sum(axis=1)
+    shared = (in_union & ~new).sum(axis=1)
+    found = shared / np.maximum(union, 1)
+    yield pa.RecordBatch.from_arrays(
+        [batch.column("a"), batch.column("b"), pa.array(found)], ["a", "b", "estimate"]).filter(pa.array(found >= least))
 
 
 def _confirm(threshold: int):
@@ -136,12 +146,14 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     ratio = 100 * F.least("nx", "ny") >= threshold * F.greatest("nx", "ny")
     pairs = (_candidates(nodes)
              .join(sketch.toDF("a", "x", "nx"), "a").join(sketch.toDF("b", "y", "ny"), "b").where(ratio)
-             .select("a", "b", "x", "y").mapInArrow(_estimates, "a long, b long, estimate double")
-             .where(F.col("estimate") >= threshold / 100 - MARGIN))
+             .select("a", "b", "x", "y")
+             .mapInArrow(_estimates(threshold / 100 - MARGIN), "a long, b long, estimate double"))
     pairs = stored(pairs, "pairs")
 
     members = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = stored(rows.join(members.withColumnRenamed("a", "doc_id"), "doc_id", "left_semi"), "texts")
+    # The members grow with the documents, so they are never sent to every task.
+    members = members.withColumnRenamed("a", "doc_id").hint("merge")
+    texts = stored(rows.join(members, "doc_id", "left_semi"), "texts")
 
     def confirmed(some: DataFrame) -> DataFrame:
         known = texts.select("doc_id", F.col("text").cast("binary"))
