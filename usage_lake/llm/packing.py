@@ -45,13 +45,14 @@ def fractional_cover(
 ) -> dict[Configuration, float]:
     """Solve the linear program by multiplicative weights: how often to use which configuration.
 
-    A piece's price starts at its share of a sequence. In each round the knapsack finds,
+    A piece's price starts a little above its share of a sequence, the more the longer it is, as
+    long pieces are hard to place. In each round the knapsack finds,
     for every length still to be covered, the dearest configuration that holds it, and
     uses it for a part of what is left. Prices of lengths that lag behind are then
     multiplied up, so that later configurations prefer them.
     """
     left = {n: float(c) for n, c in counts.items()}
-    price = {n: n / capacity for n in counts}
+    price = {n: (n / capacity) ** 1.3 for n in counts}
     uses: dict[Configuration, float] = defaultdict(float)
     for i in range(rounds):
         lengths = np.array(sorted(n for n in left if left[n] > 1e-9), np.int64)
