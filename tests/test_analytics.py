@@ -93,3 +93,9 @@ def test_user_profile_keeps_users_from_either_side(spark):
     got = {r["user_name"]: tuple(r)[1:] for r in
            A.user_activity_profile(D.chat_activity(chat, feedback), D.agent_hours(hours)).collect()}
     assert got == {"chatonly": (1, 1, 0.0, 0.0), "hoursonly": (0, 0, 1.5, 1.5), "unknown": (2, 2, 0.0, 0.0)}
+
+
+def test_text_that_looks_like_an_object_is_no_cited_resource(spark):
+    rows = [("a", "c", 1700000000000, '["{\\"id\\":\\"x\\"}", {"id": "y", "type": "t"}, 3, null]')]
+    chat = spark.createDataFrame(rows, "system_message_id string, conversation_id string, event_timestamp long, cited_resource string")
+    assert [(r.position, r.resource_id) for r in A.chat_cited_resources(chat).collect()] == [(2, "y")]

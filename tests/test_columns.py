@@ -105,3 +105,9 @@ def test_epoch_window_matches_the_converted_time(spark):
     t = C.epoch_to_time("v")
     slow = [r[0] for r in df.select((t >= F.lit(start)) & (t < F.lit(end))).collect()]
     assert fast == slow
+
+
+def test_epochs_that_no_time_can_hold_are_null(spark):
+    """A nanosecond epoch and the extremes give no time and don't stop the others."""
+    got = one_col(spark, [1700000000000000000, 2**63 - 1, -(2**63), 1700000000], "bigint", C.epoch_to_time)
+    assert [x is None for x in got] == [True, True, True, False]

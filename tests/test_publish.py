@@ -44,29 +44,40 @@ def test_no_buildable_dataset_is_an_error(spark, tables):
 def test_every_named_report_runs_and_is_kept(spark, tables, tmp_path):
     for name in publish.NAMED_REPORTS:
         back = publish.run_named_report(spark, tables, name, str(tmp_path))
-        assert back.count() >= 0
         assert (tmp_path / name).exists()
+        audit = publish.D.api_audit(tables["audit_events"])
+        want = publish.NAMED_REPORTS[name](tables, audit)
+        key = lambda r: str(tuple(None if x == "" else x for x in r))
+        assert sorted(map(key, back.collect())) == sorted(map(key, want.collect())), name
+
+
+def test_saved_texts_come_back_as_they_were(spark, tmp_path):
+    rows = [(" a ", 1), ('say "x", y', 2), ("two\nlines", 3), ("back\\slash", 4), (None, 5)]
+    df = spark.createDataFrame(rows, "t string, n int")
+    publish.save_result(df, str(tmp_path / "r"))
+    back = spark.read.schema(df.schema).options(**publish.CSV_OPTIONS).csv(str(tmp_path / "r"))
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
 
 
 def test_names_resolve_by_column_display_name_or_synonym():
     assert resolve("chat_activity", "Chat Turns", "measure").name == "turns"
-    assert resolve("chat_activity", "questions", "measure").name == "turns"
-    assert resolve("agent_hours", "overage", "measure").name == "overage_hours"
-    assert resolve("agent_hours", "overage", "dimension").name == "usage_group"
-    assert resolve("kb_sync", "available", "measure").name == "documents_available"
-    assert resolve("api_audit", "denied", "dimension").name == "error_code"
+    assert resolve("chat_activity", "prompts", "measure").name == "turns"
+    assert resolve("agent_hours", "billable", "measure").name == "overage_hours"
+    assert resolve("agent_hours", "billable", "dimension").name == "usage_group"
+    assert resolve("kb_sync", "searchable documents", "measure").name == "documents_available"
+    assert resolve("api_audit", "refusal code", "dimension").name == "error_code"
     with pytest.raises(KeyError):
         resolve("chat_activity", "no such thing", "measure")
 
 
 def test_metric_query_matches_a_direct_aggregate(spark, tables):
     audit = publish.build_datasets(tables)["api_audit"]
-    got = M.metric_query(audit, "api_audit", ["failures", "API Calls"], by=["kind"])
+    got = M.metric_query(audit, "api_audit", ["errors", "API Calls"], by=["kind"])
     want = audit.groupBy("operation_kind").agg(F.sum("failed_calls").alias("failed_calls"),
                                                F.sum("api_calls").alias("api_calls"))
     assert rows_of(got) == rows_of(want)
     storage = publish.build_datasets(tables)["index_usage"]
-    top = M.metric_query(storage, "index_usage", ["index size"]).collect()[0][0]
+    top = M.metric_query(storage, "index_usage", ["index total"]).collect()[0][0]
     assert top == storage.agg(F.max("total_index_bytes")).collect()[0][0]
 
 
@@ -88,7 +99,7 @@ def test_metric_query_grains_and_bounds(spark, tables):
     assert days <= {datetime(2026, 10, 10), datetime(2026, 10, 11)}
     want = chat.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end))).count()
     assert sum(r["turns"] for r in by_day.collect()) == want
-    hours = M.metric_query(chat, "chat_activity", ["turns"], by=["role"], grain="hour")
+    hours = M.metric_query(chat, "chat_activity", ["turns"], by=["seat type"], grain="hour")
     assert hours.columns == ["hour", "user_type", "turns"]
     with pytest.raises(ValueError):
         M.metric_query(chat, "chat_activity", ["turns"], grain="week")

@@ -141,6 +141,20 @@ def test_streams_without_a_fixed_result_keep_their_properties(spark, data_dir):
     assert {r["event_id"] for r in deduped} == {r["event_id"] for r in appended}
     streamed = Counter(tuple(norm(x) for x in r) for r in jobs.stream_chat_activity(spark, root).collect())
     batch = Counter(tuple(norm(x) for x in r) for r in jobs.chat_activity(spark, root).collect())
-    assert streamed and not (streamed - batch)
-    unkeyed = sum(n for r, n in batch.items() if r[2] is None)
-    assert sum(n for r, n in streamed.items() if r[2] is None) == unkeyed
+    assert streamed == batch
+
+
+def test_late_trail_events_are_kept_and_repeats_dropped(spark, data_dir, tmp_path):
+    """Files of one inbox streamed in several runs; the later ones hold events from days before."""
+    from usage_lake.plans.ingest import shape_audit_rows
+    from usage_lake.streaming.pipelines import stream_audit
+
+    files = spark.read.parquet(f"{data_dir}/sf0.001/trail_files.parquet").persist()
+    inbox, target, checkpoint = (str(tmp_path / x) for x in ("inbox", "audit", "checkpoint"))
+    for part in ("day >= '15'", "day < '15'", "day < '03'"):
+        files.where(part).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(files.schema).parquet(inbox)
+        stream_audit(spark, stream, target, checkpoint, dedupe_within="48 hours").awaitTermination()
+    got = [r[0] for r in spark.read.parquet(target).select("event_id").where("event_id is not null").collect()]
+    want = {r[0] for r in shape_audit_rows(files).select("event_id").where("event_id is not null").collect()}
+    assert set(got) == want and len(got) == len(want)

@@ -18,7 +18,10 @@ MILLIS_THRESHOLD = 10**11
 
 # ISO-8601 instant with an explicit zone: date, 'T', time with optional fraction,
 # then 'Z' or a +hh:mm / -hh:mm offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
+
+# Epoch seconds of 0001-01-01 and of the last second of 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 _READ_PREFIXES = ("Describe", "List", "Search", "Get")
 _CHANGE_KINDS = ("Create", "Update", "Delete")
@@ -35,8 +38,13 @@ def epoch_seconds(col: Column | str) -> Column:
 
 
 def epoch_to_time(col: Column | str) -> Column:
-    """UTC timestamp in whole seconds from an epoch of either unit; NULL stays NULL."""
-    return F.timestamp_seconds(epoch_seconds(col))
+    """UTC timestamp in whole seconds from an epoch of either unit.
+
+    NULL stays NULL, and so does a value outside the years 1 to 9999, such as an epoch
+    in nanoseconds: one bad record must not fail the job that reads it.
+    """
+    seconds = epoch_seconds(col)
+    return F.timestamp_seconds(F.when(seconds.between(F.lit(FIRST_SECOND), F.lit(LAST_SECOND)), seconds))
 
 
 def epoch_in_window(col: Column | str, start: datetime, end: datetime) -> Column:
@@ -49,7 +57,7 @@ def epoch_in_window(col: Column | str, start: datetime, end: datetime) -> Column
     c = _c(col)
     start, end = (t if t.tzinfo else t.replace(tzinfo=timezone.utc) for t in (start, end))
     lo, hi = int(start.timestamp()), int(end.timestamp())
-    if not (0 <= lo and hi * 1000 > MILLIS_THRESHOLD >= hi):
+    if not lo * 1000 > MILLIS_THRESHOLD >= hi:
         return (epoch_to_time(c) >= F.lit(start)) & (epoch_to_time(c) < F.lit(end))
     return ((c >= F.lit(lo)) & (c < F.lit(hi))) | ((c >= F.lit(lo * 1000)) & (c < F.lit(hi * 1000)))
 

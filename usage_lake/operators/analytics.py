@@ -19,7 +19,7 @@ from ..functions.columns import (
     utc_day_start,
     utc_hour_start,
 )
-from ..functions.json import array_elements
+from ..functions.json import array_elements, object_flags
 from .datasets import INDEX_TIE_BREAK
 from .quantiles import exact_quantiles, pivot_quantiles
 from .windows import latest_per_key, top_per_key
@@ -46,12 +46,13 @@ def chat_cited_resources(chat: DataFrame) -> DataFrame:
     """One row per cited object in each answer's JSON list of cited resources."""
     rows = chat.select(
         "system_message_id", "conversation_id", "event_timestamp",
-        array_elements(F.col("cited_resource")).alias("items"),
+        F.arrays_zip(array_elements(F.col("cited_resource")).alias("item"),
+                     object_flags(F.col("cited_resource")).alias("is_object")).alias("items"),
     ).where(F.col("items").isNotNull())
     items = rows.select(
         "system_message_id", "conversation_id", "event_timestamp",
-        F.posexplode("items").alias("pos", "item"),
-    ).where(F.json_object_keys("item").isNotNull())
+        F.posexplode("items").alias("pos", "element"),
+    ).where("element.is_object").withColumn("item", F.col("element.item"))
     return items.select(
         "system_message_id",
         "conversation_id",

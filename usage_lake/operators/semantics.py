@@ -20,81 +20,81 @@ def _sum(name: str, display: str, *synonyms: str) -> ColumnSpec:
 # question-answering layer know them.
 DATASET_COLUMNS: dict[str, tuple[ColumnSpec, ...]] = {
     "chat_activity": (
-        _dim("conversation_id", "Conversation ID", "conversation", "thread"),
+        _dim("conversation_id", "Conversation ID", "session", "dialogue"),
         _dim("user_message_id", "Question ID"),
         _dim("system_message_id", "Answer ID"),
-        _dim("user_name", "User", "who", "person", "requester", "asker"),
-        _dim("user_type", "User Role", "role", "licence", "license", "tier"),
-        _dim("status_code", "Outcome", "status", "result", "outcome"),
-        _dim("message_scope", "Grounding Scope", "scope", "grounding"),
-        _dim("agent_id", "Agent", "chat agent", "assistant", "bot"),
-        _dim("flow_id", "Flow", "automated flow"),
-        _dim("answer_cited_sources", "Cited Sources", "citation", "cited", "grounded"),
-        _dim("had_attachment", "Had Attachment", "attachment", "file upload"),
-        _dim("feedback_type", "Feedback", "rating", "thumbs", "vote"),
-        _dim("feedback_reason", "Feedback Reason", "reason", "complaint", "why"),
-        _sum("turns", "Chat Turns", "questions", "messages", "volume", "interactions", "chats"),
-        _sum("was_rated", "Rated Answers", "rated", "feedback count"),
-        _sum("rated_useful", "Rated Useful", "thumbs up", "positive", "helpful"),
-        _sum("rated_not_useful", "Rated Not Useful", "thumbs down", "negative", "unhelpful"),
-        _sum("succeeded", "Successful Answers", "success", "answered"),
-        _sum("failed", "Failed Answers", "failures", "errors", "blocked", "no answer"),
-        _dim("event_time", "Event Time", "when", "date", "time", "timestamp"),
+        _dim("user_name", "User", "colleague", "employee", "chat user"),
+        _dim("user_type", "User Role", "access level", "seat type"),
+        _dim("status_code", "Outcome", "turn status", "how it ended"),
+        _dim("message_scope", "Grounding Scope", "knowledge scope", "answered from"),
+        _dim("agent_id", "Agent", "agent used", "answering agent"),
+        _dim("flow_id", "Flow", "workflow", "automation"),
+        _dim("answer_cited_sources", "Cited Sources", "has sources", "with references"),
+        _dim("had_attachment", "Had Attachment", "with file", "has file"),
+        _dim("feedback_type", "Feedback", "verdict", "user rating"),
+        _dim("feedback_reason", "Feedback Reason", "rating reason", "what was wrong"),
+        _sum("turns", "Chat Turns", "turn count", "prompts", "chat volume"),
+        _sum("was_rated", "Rated Answers", "ratings", "answers with a rating"),
+        _sum("rated_useful", "Rated Useful", "good ratings", "liked answers"),
+        _sum("rated_not_useful", "Rated Not Useful", "bad ratings", "disliked answers"),
+        _sum("succeeded", "Successful Answers", "completed turns", "ok turns"),
+        _sum("failed", "Failed Answers", "unsuccessful turns", "failed turns"),
+        _dim("event_time", "Event Time", "asked at", "turn time"),
     ),
     "agent_hours": (
-        _dim("user_name", "User", "who", "person"),
-        _dim("subscription_type", "Subscription", "tier", "plan"),
-        _dim("reporting_service", "Product Surface", "feature", "service", "surface", "capability"),
-        _dim("usage_group", "Entitlement", "billing", "overage", "included"),
+        _dim("user_name", "User", "metered user", "employee"),
+        _dim("subscription_type", "Subscription", "subscription level", "seat type"),
+        _dim("reporting_service", "Product Surface", "product area", "metered by"),
+        _dim("usage_group", "Entitlement", "hour type", "billable"),
         _dim("service_resource_arn", "Resource"),
-        _sum("usage_hours", "Agent Hours", "hours", "usage", "consumption", "agent time"),
-        _sum("overage_hours", "Billable Overage Hours", "overage", "extra hours", "billed hours", "cost"),
-        _sum("included_hours", "Included Hours", "free hours", "entitled hours"),
-        _dim("event_time", "Event Time", "when", "date"),
+        _sum("usage_hours", "Agent Hours", "metered hours", "total hours"),
+        _sum("overage_hours", "Billable Overage Hours", "billable", "hours beyond plan"),
+        _sum("included_hours", "Included Hours", "hours in plan", "prepaid hours"),
+        _dim("event_time", "Event Time", "metered at", "usage time"),
     ),
     "index_usage": (
-        _dim("source_name", "Source", "knowledge base", "space", "name"),
-        _dim("source_type", "Source Type", "type", "kind"),
+        _dim("source_name", "Source", "indexed source", "source title"),
+        _dim("source_type", "Source Type", "connector", "source category"),
         _dim("source_arn", "Source ARN"),
-        _sum("bytes_consumed", "Bytes Consumed", "bytes", "size", "storage"),
-        _sum("megabytes_consumed", "MB Consumed", "mb", "megabytes", "storage used"),
-        _sum("document_count", "Documents Indexed", "documents", "docs", "files", "doc count"),
-        ColumnSpec("total_index_bytes", "Total Index Bytes", "measure", "MAX", ("index size", "total storage")),
-        _dim("event_time", "Event Time", "when", "last updated"),
+        _sum("bytes_consumed", "Bytes Consumed", "source bytes", "size in bytes"),
+        _sum("megabytes_consumed", "MB Consumed", "source megabytes", "size in mb"),
+        _sum("document_count", "Documents Indexed", "indexed documents", "number of documents"),
+        ColumnSpec("total_index_bytes", "Total Index Bytes", "measure", "MAX", ("whole index size", "index total")),
+        _dim("event_time", "Event Time", "measured at", "storage time"),
     ),
     "kb_sync": (
-        _dim("knowledge_base_id", "Knowledge Base", "kb", "knowledge base id"),
-        _dim("sync_id", "Sync Run", "sync", "run", "job", "crawl"),
+        _dim("knowledge_base_id", "Knowledge Base", "base", "synced base"),
+        _dim("sync_id", "Sync Run", "sync job", "refresh"),
         _dim("data_source_id", "Data Source"),
-        _dim("document_title", "Document", "title", "file", "page"),
-        _dim("document_id", "Document ID", "url", "path"),
-        _dim("document_status", "Document Status", "status", "outcome"),
-        _dim("sync_result", "Sync Result", "result", "available"),
-        _dim("error_type", "Error Type", "error", "error code", "failure"),
-        _dim("error_message", "Error Message", "message", "reason"),
-        _dim("error_mitigation", "Suggested Fix", "fix", "mitigation", "remediation"),
-        _sum("documents", "Documents", "docs", "count", "files"),
-        _sum("documents_available", "Documents Indexed", "indexed", "succeeded", "available"),
-        _sum("documents_unavailable", "Documents Not Indexed", "failed", "unavailable", "skipped", "missing"),
-        _dim("event_time", "Event Time", "when", "date"),
+        _dim("document_title", "Document", "document name", "synced document"),
+        _dim("document_id", "Document ID", "document key", "document address"),
+        _dim("document_status", "Document Status", "indexing state", "document state"),
+        _dim("sync_result", "Sync Result", "searchable state", "sync verdict"),
+        _dim("error_type", "Error Type", "problem type", "failure class"),
+        _dim("error_message", "Error Message", "problem text", "failure text"),
+        _dim("error_mitigation", "Suggested Fix", "what to do", "next step"),
+        _sum("documents", "Documents", "synced documents", "document outcomes"),
+        _sum("documents_available", "Documents Indexed", "searchable documents", "usable documents"),
+        _sum("documents_unavailable", "Documents Not Indexed", "unsearchable documents", "documents to repair"),
+        _dim("event_time", "Event Time", "synced at", "outcome time"),
     ),
     "api_audit": (
         _dim("event_id", "Event ID"),
-        _dim("event_name", "API Operation", "operation", "api", "action", "call"),
+        _dim("event_name", "API Operation", "operation name", "method"),
         _dim("event_source", "Event Source"),
-        _dim("actor", "Actor", "who", "user", "caller", "principal"),
-        _dim("actor_type", "Actor Type", "identity type"),
-        _dim("source_ip", "Source IP", "ip", "address", "from where"),
-        _dim("user_agent", "User Agent", "client", "agent", "tool"),
-        _dim("error_code", "Error Code", "error", "failure", "denied"),
-        _dim("error_message", "Error Message", "message", "reason"),
-        _dim("operation_kind", "Operation Kind", "kind", "category", "mutation", "change type"),
-        _dim("is_read_only", "Read Only", "readonly", "read only", "view"),
-        _dim("event_region", "Region", "region"),
-        _sum("api_calls", "API Calls", "calls", "requests", "volume", "activity"),
-        _sum("successful_calls", "Successful Calls", "successes"),
-        _sum("failed_calls", "Failed Calls", "failures", "errors", "denied", "access denied"),
-        _dim("event_time", "Event Time", "when", "date", "time"),
+        _dim("actor", "Actor", "called by", "account name"),
+        _dim("actor_type", "Actor Type", "kind of identity", "identity class"),
+        _dim("source_ip", "Source IP", "network address", "caller address"),
+        _dim("user_agent", "User Agent", "client software", "sdk"),
+        _dim("error_code", "Error Code", "failure code", "refusal code"),
+        _dim("error_message", "Error Message", "failure text", "refusal text"),
+        _dim("operation_kind", "Operation Kind", "kind", "read or change"),
+        _dim("is_read_only", "Read Only", "reads only", "without changes"),
+        _dim("event_region", "Region", "location", "data centre"),
+        _sum("api_calls", "API Calls", "calls", "number of calls"),
+        _sum("successful_calls", "Successful Calls", "accepted calls", "calls that worked"),
+        _sum("failed_calls", "Failed Calls", "errors", "refused calls"),
+        _dim("event_time", "Event Time", "called at", "call time"),
     ),
 }
 

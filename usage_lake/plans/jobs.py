@@ -433,7 +433,7 @@ def stream_chat_activity(spark: SparkSession, root: str) -> DataFrame:
     target = new_run_dir(spark, "datasets")
     _run(S.stream_chat_activity(spark, _stream(spark, root, "chat_logs"), _stream(spark, root, "feedback_logs"),
                                 target, new_run_dir(spark, "checkpoints")))
-    return spark.read.option("recursiveFileLookup", True).parquet(target)
+    return S.read_chat_activity(spark, target)
 
 
 # --- further reports --------------------------------------------------------

@@ -107,11 +107,18 @@ NAMED_REPORTS: dict[str, Callable[[Mapping[str, DataFrame], DataFrame], DataFram
 }
 
 
+# CSV that gives texts back as they were: spaces, quotes, line feeds and empty texts.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "multiLine": True, "quoteAll": False,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def save_result(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Keep a report's result in a results folder (one file, header included for CSV)."""
-    writer = df.coalesce(1).write.mode("overwrite")
+    """Keep a report's result in a results folder, in as many files as it has partitions."""
+    writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     writer.format(fmt).save(path)
 
 
@@ -126,15 +133,15 @@ def run_named_report(
     """Run one named report and keep its result under ``<results_root>/<name>``."""
     if name not in NAMED_REPORTS:
         raise KeyError(f"unknown report {name!r}; one of {sorted(NAMED_REPORTS)}")
-    if audit_source == "envelopes":
-        audit = D.api_audit_from_envelopes(tables["audit_envelopes"])
-    else:
-        audit = D.api_audit(tables["audit_events"])
+    audit = None
+    if name.startswith("api_"):
+        audit = (D.api_audit_from_envelopes(tables["audit_envelopes"]) if audit_source == "envelopes"
+                 else D.api_audit(tables["audit_events"]))
     result = NAMED_REPORTS[name](tables, audit)
     path = f"{results_root.rstrip('/')}/{name}"
     save_result(result, path, fmt)
     reader = spark.read.schema(result.schema)
-    return reader.option("header", True).csv(path) if fmt == "csv" else reader.format(fmt).load(path)
+    return reader.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else reader.format(fmt).load(path)
 
 
 # --- the same results in DuckDB SQL over the stored tables, for tests --------
