@@ -61,3 +61,12 @@ def test_turns_without_answer_id_skip_the_join(spark, data_dir):
     p = plan(jobs.chat_activity(spark, f"{data_dir}/sf0.001"))
     assert "Union" in p and "isnull(system_message_id" in p.replace(" ", "")
     assert p.count("Join") == 1
+
+
+def test_trail_reports_read_only_the_fields_they_use(spark, data_dir):
+    from usage_lake.plans import jobs
+
+    for job, used in ((jobs.trail_source_mix, ("eventSource", "readOnly")), (jobs.trail_delivery_lag_approx, ("eventTime",))):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        scan = plan[plan.index("ReadSchema"):].split("\n")[0]
+        assert all(f in scan for f in used) and "userAgent" not in scan and "userIdentity" not in scan

@@ -271,7 +271,7 @@ def audit_write_amplification(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trail_source_mix(spark: SparkSession, root: str) -> DataFrame:
-    return Q.source_mix(trail_records(Tables(spark, root)["trail_files"]))
+    return Q.source_mix(trail_records(Tables(spark, root)["trail_files"], ("eventSource", "readOnly")))
 
 
 def log_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -291,11 +291,11 @@ def sensitive_field_census(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trail_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
-    return Q.delivery_lag(trail_records(Tables(spark, root)["trail_files"]))
+    return Q.delivery_lag(trail_records(Tables(spark, root)["trail_files"], ("eventTime",)))
 
 
 def trail_delivery_lag_approx(spark: SparkSession, root: str) -> DataFrame:
-    return Q.delivery_lag_approx(trail_records(Tables(spark, root)["trail_files"]))
+    return Q.delivery_lag_approx(trail_records(Tables(spark, root)["trail_files"], ("eventTime",)))
 
 
 def redact_chat_logs(spark: SparkSession, root: str) -> DataFrame:

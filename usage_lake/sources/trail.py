@@ -66,11 +66,15 @@ def _matches(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def trail_records(files: DataFrame) -> DataFrame:
-    """One row per record occurrence, with the file's key, folder columns and arrival time."""
+def trail_records(files: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record occurrence, with the file's key, folder columns and arrival time.
+
+    With ``fields``, rows hold only these of the record, and the scan reads no others.
+    """
+    records = F.arrays_zip(*(F.col("records")[f].alias(f) for f in fields)) if fields else F.col("records")
     return files.select(
         "file_key", "region", "year", "month", "day", "arrived_at",
-        F.posexplode("records").alias("record_pos", "r"),
+        F.posexplode(records).alias("record_pos", "r"),
     ).select("file_key", "region", "year", "month", "day", "arrived_at", "record_pos", "r.*")
 
 
