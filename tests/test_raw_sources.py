@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import json
 import os
 from datetime import date
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from usage_lake.operators.datasets import api_audit_from_envelopes
 from usage_lake.sources.envelopes import read_envelopes
 from usage_lake.sources.trail import read_trail, trail_records
-from usage_lake.streaming.pipelines import stream_envelopes
+from usage_lake.streaming.pipelines import stream_envelopes, text_inbox_stream
 
 from .conftest import rows_of
 
@@ -63,14 +64,14 @@ def test_envelope_stream_sets_bad_lines_aside(spark, data_dir, tmp_path):
     with open(inbox / "a.json", "w") as fh:
         fh.write("\n".join(lines[: len(lines) // 2] + ["{broken"]) + "\n")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    stream_envelopes(spark, str(inbox), out, ckpt, available_now=True).awaitTermination()
+    stream_envelopes(text_inbox_stream(spark, str(inbox)), out, ckpt, available_now=True).awaitTermination()
     with open(inbox / "b.json", "w") as fh:
         fh.write("\n".join(lines[len(lines) // 2:]) + "\n")
-    stream_envelopes(spark, str(inbox), out, ckpt, available_now=True).awaitTermination()
+    stream_envelopes(text_inbox_stream(spark, str(inbox)), out, ckpt, available_now=True).awaitTermination()
     kept = read_envelopes(spark, os.path.join(out, "envelopes"))
     assert rows_of(api_audit_from_envelopes(kept)) == rows_of(api_audit_from_envelopes(env))
     errors = spark.read.option("recursiveFileLookup", True).text(os.path.join(out, "errors")).collect()
-    assert [r["value"] for r in errors] == ["{broken"]
+    assert [json.loads(r["value"]) for r in errors] == [{"line": "{broken"}]
 
 
 def test_jobs_over_raw_folders_match_the_stored_table(spark, data_dir, tmp_path):

@@ -80,6 +80,12 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_seconds(_floor_to(F.unix_seconds(_c(ts)), 3600))
 
 
+def utc_week_start(ts: Column | str) -> Column:
+    """Monday 00:00 UTC of the timestamp's week."""
+    seconds = F.unix_seconds(_c(ts))
+    return F.timestamp_seconds(seconds - F.pmod(seconds - F.lit(4 * 86400), F.lit(7 * 86400)))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     s = F.unix_seconds(_c(ts))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,9 +77,12 @@ def metric_query(
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def engagement(chat_activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def engagement(
+    chat_activity: DataFrame, by: Sequence[str] = (),
+    start: datetime | None = None, end: datetime | None = None,
+) -> DataFrame:
     """Turns, distinct conversations and distinct active users (never summed across groups)."""
-    return chat_activity.groupBy(*by).agg(
+    return _window(chat_activity, start, end).groupBy(*by).agg(
         F.sum("turns").alias("turns"),
         F.count_distinct("conversation_id").alias("conversations"),
         F.count_distinct("user_name").alias("active_users"),
@@ -89,9 +93,12 @@ def engagement_by_day(chat_activity: DataFrame) -> DataFrame:
     return engagement(chat_activity.withColumn("day", utc_day_start("event_time")), ["day"])
 
 
-def answer_quality(chat_activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def answer_quality(
+    chat_activity: DataFrame, by: Sequence[str] = (),
+    start: datetime | None = None, end: datetime | None = None,
+) -> DataFrame:
     """Successful, failed and source-citing turns, with their rates."""
-    out = chat_activity.groupBy(*by).agg(
+    out = _window(chat_activity, start, end).groupBy(*by).agg(
         F.sum("turns").alias("turns"),
         F.sum("succeeded").alias("succeeded"),
         F.sum("failed").alias("failed"),
@@ -107,9 +114,12 @@ def answer_quality_by_day(chat_activity: DataFrame) -> DataFrame:
     return answer_quality(chat_activity.withColumn("day", utc_day_start("event_time")), ["day"])
 
 
-def satisfaction(chat_activity: DataFrame, by: Sequence[str] = ("agent_id",)) -> DataFrame:
+def satisfaction(
+    chat_activity: DataFrame, by: Sequence[str] = ("agent_id",),
+    start: datetime | None = None, end: datetime | None = None,
+) -> DataFrame:
     """Useful against not useful; unrated answers are counted apart, never as negative."""
-    out = chat_activity.groupBy(*by).agg(
+    out = _window(chat_activity, start, end).groupBy(*by).agg(
         F.sum("turns").alias("turns"),
         F.sum("was_rated").alias("rated"),
         count_where(F.col("was_rated") == F.lit(0)).alias("unrated"),
@@ -122,9 +132,18 @@ def satisfaction(chat_activity: DataFrame, by: Sequence[str] = ("agent_id",)) ->
     })
 
 
-def agent_cost(agent_hours: DataFrame, by: Sequence[str] = ("user_name",), n: int | None = None) -> DataFrame:
-    """Total, included and overage hours per group, largest overage first; cost is overage only."""
-    out = agent_hours.groupBy(*by).agg(
+def agent_cost(
+    agent_hours: DataFrame, by: Sequence[str] = ("user_name",), n: int | None = None,
+    start: datetime | None = None, end: datetime | None = None, grain: str | None = None,
+) -> DataFrame:
+    """Total, included and overage hours per group, largest overage first; cost is overage only.
+
+    ``grain`` ('hour', 'day' or 'date') groups by time as well.
+    """
+    rows = _window(agent_hours, start, end)
+    if grain is not None:
+        rows, by = rows.withColumn(grain, _GRAINS[grain]("event_time")), [grain, *by]
+    out = rows.groupBy(*by).agg(
         F.sum("usage_hours").alias("total_hours"),
         F.sum("included_hours").alias("included_hours"),
         F.sum("overage_hours").alias("overage_hours"),
@@ -133,9 +152,12 @@ def agent_cost(agent_hours: DataFrame, by: Sequence[str] = ("user_name",), n: in
     return out.limit(n) if n is not None else out
 
 
-def current_storage(index_usage: DataFrame) -> DataFrame:
+def current_storage(
+    index_usage: DataFrame, by: Sequence[str] = (),
+    start: datetime | None = None, end: datetime | None = None,
+) -> DataFrame:
     """Sources, summed (rounded) megabytes and documents, and the largest reported index size."""
-    return index_usage.agg(
+    return _window(index_usage, start, end).groupBy(*by).agg(
         F.count(F.lit(1)).alias("sources"),
         F.sum("megabytes_consumed").alias("total_megabytes"),
         F.sum("document_count").alias("total_documents"),
@@ -143,9 +165,12 @@ def current_storage(index_usage: DataFrame) -> DataFrame:
     )
 
 
-def sync_outcomes(kb_sync: DataFrame, by: Sequence[str] = ("knowledge_base_id", "sync_id")) -> DataFrame:
+def sync_outcomes(
+    kb_sync: DataFrame, by: Sequence[str] = ("knowledge_base_id", "sync_id"),
+    start: datetime | None = None, end: datetime | None = None,
+) -> DataFrame:
     """Searchable and unsearchable outcomes per group; only AVAILABLE is searchable."""
-    out = kb_sync.groupBy(*by).agg(
+    out = _window(kb_sync, start, end).groupBy(*by).agg(
         F.sum("documents").alias("documents"),
         F.sum("documents_available").alias("available"),
         F.sum("documents_unavailable").alias("unavailable"),
@@ -156,18 +181,23 @@ def sync_outcomes(kb_sync: DataFrame, by: Sequence[str] = ("knowledge_base_id",
     })
 
 
-def failed_documents(kb_sync: DataFrame) -> DataFrame:
+def failed_documents(
+    kb_sync: DataFrame, start: datetime | None = None, end: datetime | None = None,
+) -> DataFrame:
     """Every document outcome that did not become searchable (a NULL result is unknown, not failed)."""
     result = F.col("sync_result")
-    return kb_sync.where(result.isNotNull() & (result != F.lit("AVAILABLE"))).select(
+    return _window(kb_sync, start, end).where(result.isNotNull() & (result != F.lit("AVAILABLE"))).select(
         "knowledge_base_id", "sync_id", "document_id", "document_title", "document_status",
         "sync_result", "error_type", "error_mitigation", "event_time",
     )
 
 
-def audit_activity(api_audit: DataFrame, by: Sequence[str] = ("operation_kind",)) -> DataFrame:
+def audit_activity(
+    api_audit: DataFrame, by: Sequence[str] = ("operation_kind",),
+    start: datetime | None = None, end: datetime | None = None,
+) -> DataFrame:
     """Reads against changes, with successful and failed calls; a change is any kind but Read."""
-    out = api_audit.groupBy(*by).agg(
+    out = _window(api_audit, start, end).groupBy(*by).agg(
         F.sum("api_calls").alias("calls"),
         F.sum("successful_calls").alias("successful_calls"),
         F.sum("failed_calls").alias("failed_calls"),
@@ -178,6 +208,36 @@ def audit_activity(api_audit: DataFrame, by: Sequence[str] = ("operation_kind",)
     return out
 
 
+def period_figures(datasets: Mapping[str, DataFrame], start: datetime, end: datetime) -> DataFrame:
+    """All dashboard figures of ``[start, end)``, one row per metric and group.
+
+    Each dataset is grouped by what its dashboard shows: days, agents, source types,
+    knowledge bases or kinds of operation. A sum over NULL values alone is 0.
+    """
+    day = utc_date("event_time").cast("string")
+
+    def figures(dataset: str, group: Column, **values: Column) -> DataFrame:
+        sums = [F.coalesce(v.cast("double"), F.lit(0.0)).alias(k) for k, v in values.items()]
+        return (_window(datasets[dataset], start, end).groupBy(group.alias("group_value")).agg(*sums)
+                .unpivot("group_value", list(values), "metric", "value").select("metric", "group_value", "value"))
+
+    def sums(*names: str) -> dict[str, Column]:
+        return {name: F.sum(name) for name in names}
+
+    parts = [
+        figures("chat_activity", day, **sums("turns", "succeeded", "failed"),
+                cited=count_where(F.col("answer_cited_sources") == "Yes"),
+                conversations=F.count_distinct("conversation_id"), active_users=F.count_distinct("user_name")),
+        figures("chat_activity", F.col("agent_id"), **sums("rated_useful", "rated_not_useful"),
+                unrated=F.sum(F.col("turns") - F.col("was_rated"))),
+        figures("agent_hours_usage", day, **sums("usage_hours", "overage_hours")),
+        figures("index_usage_current", F.col("source_type"), **sums("megabytes_consumed", "document_count")),
+        figures("kb_sync_records", F.col("knowledge_base_id"), **sums("documents_available", "documents_unavailable")),
+        figures("api_audit_events", F.col("operation_kind"), **sums("successful_calls", "failed_calls")),
+    ]
+    return reduce(DataFrame.union, parts)
+
+
 def health_overview(
     datasets: Mapping[str, DataFrame],
     as_of: datetime,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import analytics as A
 from ..operators import datasets as D
+from ..operators import insights as N
 from ..operators import metrics as M
 from ..operators import quality as Q
 from ..operators import reports as R
@@ -21,6 +22,7 @@ from ..schemas import LOG_TYPES
 from ..functions.columns import epoch_in_window
 from ..session import new_run_dir, use_utc
 from ..sources.audit import read_audit
+from ..sources.envelopes import read_envelopes
 from ..sources.redact import drop_sensitive
 from ..sources.tables import table_path
 from ..sources import logs as L
@@ -429,6 +431,13 @@ def stream_hours_by_surface(spark: SparkSession, root: str) -> DataFrame:
         F.col("hours").desc_nulls_last(), F.col("reporting_service").asc_nulls_last(), F.col("usage_group").asc_nulls_last())
 
 
+def stream_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_dir(spark, "envelopes")
+    _run(S.stream_envelopes(_stream(spark, root, "audit_envelope_lines"), target, new_run_dir(spark, "checkpoints"),
+                            available_now=True))
+    return D.api_audit_from_envelopes(read_envelopes(spark, f"{target}/envelopes"))
+
+
 def stream_chat_activity(spark: SparkSession, root: str) -> DataFrame:
     target = new_run_dir(spark, "datasets")
     _run(S.stream_chat_activity(spark, _stream(spark, root, "chat_logs"), _stream(spark, root, "feedback_logs"),
@@ -457,3 +466,32 @@ def overage_spikes(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_run_timeline(spark: SparkSession, root: str) -> DataFrame:
     return A.sync_run_timeline(kb_sync_records(spark, root))
+
+
+def failed_call_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return N.failed_call_recovery(api_audit_events(spark, root))
+
+
+def chat_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return N.chat_retention_weekly(Tables(spark, root)["chat_logs"])
+
+
+def agent_adoption(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return N.agent_adoption(t["agent_metadata_logs"], t["chat_logs"])
+
+
+def kb_unsearchable_now(spark: SparkSession, root: str) -> DataFrame:
+    return N.kb_unsearchable_now(kb_sync_records(spark, root))
+
+
+def agent_access_review(spark: SparkSession, root: str) -> DataFrame:
+    return N.agent_access_review(Tables(spark, root)["agent_metadata_logs"])
+
+
+def dashboard_period_figures(
+    spark: SparkSession, root: str,
+    start: datetime = datetime(2026, 10, 18, tzinfo=timezone.utc), end: datetime = datetime(2026, 11, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    jobs = (chat_activity, agent_hours_usage, index_usage_current, kb_sync_records, api_audit_events)
+    return M.period_figures({job.__name__: job(spark, root) for job in jobs}, start, end)
