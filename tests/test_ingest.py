@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from usage_lake.operators.datasets import api_audit
 from usage_lake.plans import ingest as I
-from usage_lake.sources.audit import read_audit
+from usage_lake.sources import files as tables
+from usage_lake.sources.audit import read_audit, write_audit
 from usage_lake.sources.trail import trail_records
 
 from .conftest import rows_of
@@ -91,7 +92,7 @@ def test_upsert_is_idempotent(spark, data_dir, tmp_path):
     new = I.shape_audit_rows(spark.read.parquet(f"{data_dir}/sf0.001/trail_files.parquet"))
     target = str(tmp_path / "audit")
     first = rows_of(I.upsert_audit(spark, current, new, target))
-    again = rows_of(I.upsert_audit(spark, spark.read.parquet(target), new, target))
+    again = rows_of(I.upsert_audit(spark, read_audit(spark, target), new, target))
     assert first == again
     ids = [r[0] for r in first]
     assert len(ids) == len(set(ids))
@@ -123,17 +124,30 @@ def test_a_missed_run_loses_nothing(spark, files, tmp_path):
     assert rows_of(api_audit(read_audit(spark, every))) == rows_of(api_audit(read_audit(spark, skipped)))
 
 
-def test_an_interrupted_swap_is_finished_by_the_next_run(spark, data_dir, tmp_path):
-    import os
-
-    from usage_lake.sources.files import replace_table
-
+def test_readers_see_one_full_version_wherever_a_replacement_stops(spark, data_dir, tmp_path, monkeypatch):
     target = str(tmp_path / "table")
     df = spark.read.parquet(f"{data_dir}/sf0.001/audit_events.parquet")
-    # Leave the state a stopped swap leaves: a complete staging folder and no table.
-    df.write.parquet(target + ".staging-interrupted")
-    replace_table(spark, df.limit(3), target)
-    assert spark.read.parquet(target).count() == 3
-    previous = [n for n in os.listdir(tmp_path) if n.startswith("table.previous-")]
-    assert len(previous) == 1
-    assert spark.read.parquet(str(tmp_path / previous[0])).count() == df.count()
+    df.write.parquet(target)  # a table that was never replaced
+    assert tables.read_current(spark, target).count() == df.count()
+    tables.replace_table(spark, df.limit(3), target)
+    assert tables.read_current(spark, target).count() == 3
+
+    found = tables.file_system
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:  # all files written, not yet committed
+        m.setattr(tables, "file_system", lambda s, path: stop() if path.endswith("_COMPLETE") and "0002-" in path else found(s, path))
+        with pytest.raises(OSError):
+            tables.replace_table(spark, df.limit(5), target)
+    assert tables.read_current(spark, target).count() == 3
+    begun = tables.read_current(spark, target)
+    tables.replace_table(spark, df.limit(7), target)
+    assert (begun.count(), tables.read_current(spark, target).count()) == (3, 7)
+    tables.replace_table(spark, tables.read_current(spark, target).limit(6), target)
+    assert tables.read_current(spark, target).count() == 6
+    assert read_audit(spark, target).count() == 6
+    write_audit(df.limit(2), target)
+    assert read_audit(spark, target).count() == 8
+

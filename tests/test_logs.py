@@ -194,3 +194,28 @@ def test_repeated_keys_do_not_fail_a_run(spark):
     assert [r[0] for r in read_log_lines(lines, "agent_hours_logs").select("event_timestamp").collect()] == [2]
     issues = {(r["field"], r["issue"]) for r in schema_drift(lines).collect()}
     assert (None, "malformed") in issues
+
+
+def test_numbers_keep_the_text_they_were_written_with(spark):
+    # Made-up lines: numbers that a double would change, alone, nested and inside strings.
+    lines = spark.createDataFrame([(
+        '{"logType" : "CHAT_LOGS", "status_code": 1.50, "agent_id": 1e3, "flow_id": 12345678901234567890.5,'
+        ' "user_type": "a \\"7.0\\" \\\\", "cited_resource": [1.50, {"n": -2.0E+1, "t": "3.10"}], "message_scope": true,'
+        ' "event_timestamp": 17}',), ('{"logType":"CHAT_LOGS","user_type":"' + 'x\\n1.0' * 20000 + '"}',)], "line string")
+    first, long_one = read_log_lines(lines, "chat_logs").collect()
+    assert (first["status_code"], first["agent_id"], first["flow_id"]) == ("1.50", "1e3", "12345678901234567890.5")
+    assert (first["user_type"], first["message_scope"], first["event_timestamp"]) == ('a "7.0" \\', "true", 17)
+    assert first["cited_resource"] == '[1.50,{"n":-2.0E+1,"t":"3.10"}]'
+    assert long_one["user_type"] == "x\n1.0" * 20000
+
+
+def test_drift_counts_a_repeated_key_once_and_survives_bad_values(spark):
+    # Made-up lines that repeat keys, at the top and inside a value.
+    lines = spark.createDataFrame([
+        ('{"logType":"AGENT_HOURS_LOGS","extra":1,"extra":2,"usage_hours":"1.5"}',),
+        ('{"logType":"AGENT_HOURS_LOGS","extra":{"a":1,"a":2},"usage_hours":2,"other":null}',)], "line string")
+    found = {(r["field"], r["issue"]): r["lines"] for r in schema_drift(lines).collect()}
+    assert found[("extra", "undeclared_key")] == 2
+    assert found[("other", "undeclared_key")] == 1
+    assert found[("usage_hours", "quoted_number")] == 1
+    assert ("usage_hours", "always_null") not in found and found[("user_arn", "always_null")] == 2

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from usage_lake.operators import metrics as M
 from usage_lake.operators.semantics import DATASET_COLUMNS, display_names, resolve
 from usage_lake.plans import jobs, publish
+from usage_lake.sources.files import read_current
 
 from .conftest import rows_of
 
@@ -21,7 +22,7 @@ def test_published_tables_carry_column_metadata(spark, tables, tmp_path):
     counts = {r["dataset"]: r["rows"] for r in publish.publish_datasets(spark, tables, str(tmp_path)).collect()}
     built = publish.build_datasets(tables)
     assert counts == {name: df.count() for name, df in built.items()}
-    chat = spark.read.parquet(str(tmp_path / "chat_activity"))
+    chat = read_current(spark, str(tmp_path / "chat_activity"))
     meta = chat.schema["turns"].metadata
     assert meta["display_name"] == "Chat Turns" and meta["role"] == "measure" and meta["aggregation"] == "SUM"
     again = {r["dataset"]: r["rows"] for r in publish.publish_datasets(spark, tables, str(tmp_path)).collect()}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from usage_lake.operators.reports import daily_adoption
 from usage_lake.plans.delivery import delivered_counts, deliver_logs
+from usage_lake.sources.files import read_current
 from usage_lake.streaming.pipelines import stream_daily_adoption, stream_logs, table_stream
 
 from .conftest import rows_of
@@ -44,7 +45,7 @@ def test_daily_adoption_stream_survives_restart(spark, data_dir, tmp_path):
     land(2)
     land(3)
     stream_daily_adoption(spark, table_stream(spark, inbox), results, ckpt).awaitTermination()
-    assert rows_of(spark.read.parquet(results)) == rows_of(daily_adoption(chat))
+    assert rows_of(read_current(spark, results)) == rows_of(daily_adoption(chat))
 
 
 def test_log_stream_delivers_each_line_once(spark, data_dir, tmp_path):
@@ -103,7 +104,7 @@ def test_hours_stream_counts_nothing_twice(spark, data_dir, tmp_path):
         stream_hours_by_surface(spark, table_stream(spark, inbox), results, ckpt).awaitTermination()
     # Running again with nothing new leaves the totals as they are.
     stream_hours_by_surface(spark, table_stream(spark, inbox), results, ckpt).awaitTermination()
-    assert rows_of(spark.read.parquet(results)) == rows_of(hours_by_surface(logs))
+    assert rows_of(read_current(spark, results)) == rows_of(hours_by_surface(logs))
 
 
 def test_log_stream_from_raw_text_files(spark, data_dir, tmp_path):

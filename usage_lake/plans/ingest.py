@@ -26,7 +26,7 @@ from ..operators.datasets import dedupe_events, iso_sql
 from ..operators.quality import TRAIL_RECORDS_SQL
 from ..schemas import AUDIT_COLUMNS, AUDIT_SCHEMA, DEFAULT_REGION, DEFAULT_SERVICE
 from ..sources.audit import write_audit
-from ..sources.files import replace_table
+from ..sources.files import current_path, replace_table
 from ..sources.trail import filter_service, folder_date, folder_on_or_after, read_trail, trail_records
 
 
@@ -194,13 +194,13 @@ def merge_audit(current: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def upsert_audit(spark: SparkSession, current: DataFrame, new_rows: DataFrame, target: str) -> DataFrame:
-    """Merge new rows into the audit table and replace ``target`` with the result in one swap.
+    """Merge new rows into the audit table and replace ``target`` with the result in one commit.
 
     Rerunning with the same new rows leaves the table unchanged.
     """
     merged = merge_audit(current, new_rows)
     replace_table(spark, merged, target)
-    return spark.read.schema(AUDIT_SCHEMA).parquet(target)
+    return spark.read.schema(AUDIT_SCHEMA).parquet(current_path(spark, target))
 
 
 def schedule_misses(

@@ -23,6 +23,7 @@ from ..functions.columns import epoch_in_window
 from ..session import new_run_dir, use_utc
 from ..sources.audit import read_audit
 from ..sources.envelopes import read_envelopes
+from ..sources.files import read_current
 from ..sources.redact import drop_sensitive
 from ..sources.tables import table_path
 from ..sources import logs as L
@@ -420,14 +421,14 @@ def stream_dedupe_audit(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_adoption(spark: SparkSession, root: str) -> DataFrame:
     results = new_run_dir(spark, "results")
     _run(S.stream_daily_adoption(spark, _stream(spark, root, "chat_logs"), results, new_run_dir(spark, "checkpoints")))
-    return spark.read.parquet(results).orderBy(F.col("day").desc_nulls_last())
+    return read_current(spark, results).orderBy(F.col("day").desc_nulls_last())
 
 
 def stream_hours_by_surface(spark: SparkSession, root: str) -> DataFrame:
     results = new_run_dir(spark, "results")
     _run(S.stream_hours_by_surface(spark, _stream(spark, root, "agent_hours_logs"), results,
                                    new_run_dir(spark, "checkpoints")))
-    return spark.read.parquet(results).orderBy(
+    return read_current(spark, results).orderBy(
         F.col("hours").desc_nulls_last(), F.col("reporting_service").asc_nulls_last(), F.col("usage_group").asc_nulls_last())
 
 

@@ -13,7 +13,7 @@ from ..operators import reports as R
 from ..operators.reports import API_AUDIT_EVENTS_SQL
 from ..operators.semantics import DATASET_COLUMNS, column_metadata
 from ..schemas import LOG_TYPES
-from ..sources.files import replace_table
+from ..sources.files import read_current, replace_table
 
 # Which tables each curated dataset is built from.
 DATASET_INPUTS = {
@@ -61,7 +61,7 @@ def publish_datasets(spark: SparkSession, tables: Mapping[str, DataFrame], root:
     for name, df in built.items():
         path = f"{root.rstrip('/')}/{name}"
         replace_table(spark, with_metadata(df, name), path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        counts.append(read_current(spark, path).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("dataset"), "rows"))
     out = counts[0]
     for c in counts[1:]:

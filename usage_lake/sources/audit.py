@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import AUDIT_COLUMNS, AUDIT_SCHEMA
-from .files import path_exists
+from .files import current_path, path_exists
 
 
 def write_audit(rows: DataFrame, target: str, label: str = "run") -> DataFrame:
@@ -22,7 +22,7 @@ def write_audit(rows: DataFrame, target: str, label: str = "run") -> DataFrame:
     A rebalance before the write lets adaptive execution size the output files,
     so hourly runs do not leave one small file per input split.
     """
-    folder = f"{target.rstrip('/')}/run={label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{current_path(rows.sparkSession, target).rstrip('/')}/run={label}-{uuid.uuid4().hex[:12]}"
     rows.select(*AUDIT_COLUMNS).hint("rebalance").write.mode("error").option("compression", "snappy").parquet(folder)
     return rows.sparkSession.read.schema(AUDIT_SCHEMA).parquet(folder)
 
@@ -31,4 +31,4 @@ def read_audit(spark: SparkSession, path: str) -> DataFrame:
     """All stored audit rows, repeats included; an absent table reads as empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], AUDIT_SCHEMA)
-    return spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", True).parquet(path)
+    return spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", True).parquet(current_path(spark, path))
