@@ -64,9 +64,21 @@ def test_turns_without_answer_id_skip_the_join(spark, data_dir):
 
 
 def test_trail_reports_read_only_the_fields_they_use(spark, data_dir):
-    from usage_lake.plans import jobs
-
-    for job, used in ((jobs.trail_source_mix, ("eventSource", "readOnly")), (jobs.trail_delivery_lag_approx, ("eventTime",))):
-        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
-        scan = plan[plan.index("ReadSchema"):].split("\n")[0]
-        assert all(f in scan for f in used) and "userAgent" not in scan and "userIdentity" not in scan
+    length = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(length)
+    spark.conf.set(length, "10000")  # print the whole schema of a scan, not its beginning
+    try:
+        for job, used in ((jobs.trail_source_mix, ("eventSource", "readOnly")),
+                          (jobs.trail_delivery_lag_approx, ("eventTime",))):
+            p = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+            scan = p[p.index("ReadSchema"):].split("\n")[0]
+            assert all(f in scan for f in used), scan
+            assert "userAgent" not in scan and "userIdentity" not in scan, scan
+    finally:
+        spark.conf.set(length, before)
+
+
+@pytest.mark.parametrize("name", ["read_chat_logs", "read_agent_hours_lines", "log_schema_drift", "split_malformed_lines"])
+def test_log_lines_are_parsed_a_few_times_only(spark, data_dir, name):
+    p = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= max(p.count("from_json("), p.count("JsonToStructs")) <= 8
