@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from usage_lake.operators import datasets as D
 from usage_lake.operators import reports as R
 from usage_lake.schemas import AUDIT_SCHEMA, stored_schema
@@ -157,3 +159,20 @@ def test_freshness_age_truncates_fractional_seconds(spark):
 
 def audit_rows_at(spark, times):
     return audit(spark, [dict(event_id=f"e{i}", event_time=t) for i, t in enumerate(times)])
+
+
+def test_an_answer_with_a_third_of_all_ratings_keeps_every_row(spark):
+    from usage_lake.operators.datasets import CHAT_INPUT, attach_feedback
+
+    ids = spark.range(3000).select(F.when(F.col("id") % 10 == 0, None).otherwise(F.col("id") % 1500).cast("string").alias("system_message_id"))
+    chat = ids.select(*(F.col(c) if c == "system_message_id" else F.lit(None).cast("string").alias(c) for c in CHAT_INPUT))
+    ratings = spark.range(900).select(
+        F.when(F.col("id") < 300, 7).when(F.col("id") < 310, None).otherwise(F.col("id") * 3).cast("string").alias("system_message_id"),
+        F.lit("Useful").alias("feedback_type"), F.col("id").cast("string").alias("feedback_reason"))
+    left = [r[0] for r in ids.collect()]
+    by_id = {}
+    for i, _, reason in ratings.collect():
+        by_id.setdefault(i, []).append(reason)
+    want = sorted((i or "", r or "") for i in left for r in ((by_id.get(i) if i else None) or [None]))
+    got = attach_feedback(chat, ratings).select("system_message_id", "feedback_reason").collect()
+    assert sorted((i or "", r or "") for i, r in got) == want

@@ -60,7 +60,8 @@ def test_health_window_reaches_the_scan(spark, data_dir):
 def test_turns_without_answer_id_skip_the_join(spark, data_dir):
     p = plan(jobs.chat_activity(spark, f"{data_dir}/sf0.001"))
     assert "Union" in p and "isnull(system_message_id" in p.replace(" ", "")
-    assert p.count("Join") == 1
+    # Rated turns are joined with both sides splittable, unrated ones found by an anti join.
+    assert p.count("Inner") == 1 and p.count("LeftAnti") == 1 and "LeftOuter" not in p
 
 
 def test_trail_reports_read_only_the_fields_they_use(spark, data_dir):

@@ -43,19 +43,20 @@ def attach_feedback(chat: DataFrame, feedback: DataFrame) -> DataFrame:
     """Left outer join of turns to ratings on ``system_message_id``.
 
     Unrated turns stay, orphan ratings go, and a twice-rated answer gives two rows.
-    Turns with a NULL id can never match, so they skip the shuffle entirely: a
-    NULL key holding many rows would otherwise land in a single join task.
+    Rated turns come from an inner join, of which adaptive execution can split both
+    sides: an answer with very many ratings would otherwise stay in one task. Unrated
+    ones only need the distinct rated ids. Turns with a NULL id can never match, so they
+    skip the joins.
     """
     key = "system_message_id"
     ratings = feedback.where(F.col(key).isNotNull()).select(key, "feedback_type", "feedback_reason")
     turns = chat.select(*CHAT_INPUT)
-    paired = turns.where(F.col(key).isNotNull()).join(ratings, key, "left")
-    unpaired = turns.where(F.col(key).isNull()).select(
-        *CHAT_INPUT,
-        F.lit(None).cast("string").alias("feedback_type"),
-        F.lit(None).cast("string").alias("feedback_reason"),
-    )
-    return paired.unionByName(unpaired)
+    known = turns.where(F.col(key).isNotNull())
+    unrated = known.join(ratings.select(key).distinct(), key, "left_anti")
+    no_rating = [F.lit(None).cast("string").alias(c) for c in ("feedback_type", "feedback_reason")]
+    return (known.join(ratings, key)
+            .unionByName(unrated.select(*CHAT_INPUT, *no_rating))
+            .unionByName(turns.where(F.col(key).isNull()).select(*CHAT_INPUT, *no_rating)))
 
 
 def chat_activity(chat: DataFrame, feedback: DataFrame) -> DataFrame:
