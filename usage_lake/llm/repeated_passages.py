@@ -113,7 +113,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         "fingerprints")
 
     place = F.struct("doc", "version", "at")
-    first = prints.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("source")).where("n > 1").drop("n")
+    # Stored, so that the join below is a stage of its own, in which a line that very many
+    # documents hold is split over tasks.
+    first = stored(prints.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("source")).where("n > 1").drop("n"), "sources")
     later = prints.join(first, "line").where(
         (F.col("doc") != F.col("source.doc")) | (F.col("version") != F.col("source.version"))
         | (F.col("at") >= F.col("source.at") + LINE_WORDS))
