@@ -138,6 +138,20 @@ def test_near_duplicates_match_comparing_all_pairs(docs):
     assert label[10] != 10 or label[9] == 6
 
 
+def test_near_duplicates_finds_each_link_in_a_group_with_one_template(spark):
+    template = prose(204)
+    rows = []
+    for i in range(0, 600, 2):
+        # Two texts of a pair share 13 more words; all others only the template.
+        own = " " + " ".join(f"p{i}w{k}" for k in range(13))
+        rows += [(j, template + own + " " + " ".join(f"t{j}w{k}" for k in range(28))) for j in (i, i + 1)]
+    sets = [shingles(t) for _, t in rows]
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert alike(0, 1) >= 0.75 > 0.73 > alike(0, 2) > 0.7
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(600)}
+
+
 def test_later_copies_of_passages_are_cut(docs):
     got = {(r.doc_id, r.text): r for r in repeated_passages.remove_repeated_passages(docs).collect()}
     by_id = {i: [r for (d, _), r in got.items() if d == i] for i in range(len(TEXTS))}

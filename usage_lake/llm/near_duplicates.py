@@ -19,6 +19,8 @@ from .words import hash_runs, hash_words, mix, shingle_set, text_batches
 SHINGLE_WORDS = 5
 #: Retained values of a set, and how many of the smallest open an inverted list.
 SKETCH_SIZE, LISTED = 64, 32
+#: In lists of up to this many sets all members meet.
+SHORT_LIST = 8
 #: A sketch's estimate may miss by this much; the error's deviation is 0.054 at 0.75.
 MARGIN = 0.25
 
@@ -50,19 +52,24 @@ def _sketches(batches):
             ["doc_id", "n_shingles", "digest", "sketch", "lists"])
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
+def _lists(nodes: DataFrame) -> DataFrame:
+    """``node``, ``key`` and length ``n`` of each inverted list that holds more than one set."""
+    rows = nodes.select("node", F.explode("lists").alias("key"))
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return stored(rows.join(sizes, "key"), "lists")
+
+
+def _candidates(rows: DataFrame) -> DataFrame:
     """Pairs of sets ``a`` and ``b`` that share an inverted list, in numbers that grow with
     the lists' lengths, not with their squares.
 
     A list is opened by two retained values that follow each other. Any two sets of
     similarity 0.75 share about half of theirs, and small ones always share one. In
-    each list all members meet a few others: those found in the longest lists, to which
-    copies with few changes belong and which most others are linked with, and some
-    picked by the list's own hash, so that members of short lists all meet.
+    short lists all members meet. In longer ones they meet a few others: those found in
+    the longest lists, to which copies with few changes belong and which most others are
+    linked with, and some picked by the list's own hash. What these leave unlinked,
+    ``_crowded`` pairs.
     """
-    rows = nodes.select("node", F.explode("lists").alias("key"))
-    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    rows = stored(rows.join(sizes, "key"), "lists")
     weight = rows.groupBy("node").agg(F.sum("n").alias("weight"))
     rows = rows.join(weight, "node")
     picks = []
@@ -71,12 +78,61 @@ def _candidates(nodes: DataFrame) -> DataFrame:
         picks.append(F.min(F.col("node").bitwiseXOR(twist)).bitwiseXOR(twist))
         rank = F.when(F.pmod(F.xxhash64("node"), F.lit(4)) == i, F.col("weight") * 4096 + F.pmod(F.xxhash64("node"), F.lit(4096)))
         picks.append(F.max_by("node", rank))
-    hubs = rows.groupBy("key").agg(F.array_distinct(F.array_compact(F.array(*picks))).alias("hubs"))
+    short = F.collect_set(F.when(F.col("n") <= SHORT_LIST, F.col("node")))
+    hubs = rows.groupBy("key").agg(
+        F.when(F.max("n") <= SHORT_LIST, short).otherwise(F.array_distinct(F.array_compact(F.array(*picks)))).alias("hubs"))
     return (rows.select("key", "node").join(hubs, "key").select("node", F.explode("hubs").alias("hub"))
             .where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
             .distinct())
 
 
+def _shingles(batches):
+    for batch, texts in text_batches(batches):
+        values = list(_sets(texts))
+        sizes = np.fromiter(map(len, values), np.int64, len(values))
+        row = pa.array(np.repeat(np.arange(len(values)), sizes))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node").take(row), batch.column("version").take(row), pa.array(np.repeat(sizes, sizes)),
+             pa.array(np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64))],
+            ["node", "version", "size", "shingle"])
+
+
+def _crowded(rows: DataFrame, texts: DataFrame, found: DataFrame, threshold: int) -> DataFrame:
+    """All pairs of sets in long lists that may be linked and aren't in one component yet.
+
+    The shingles of these sets are ordered from the rarest to the most frequent. The first
+    one that two linked sets share stands so early in both that what follows can still
+    make up the threshold. What a whole group has in common comes last, so it brings sets
+    together only where it makes up most of them; those are in one component by then, and
+    only sets outside a shingle's largest component look for partners there.
+    """
+    long = rows.where(F.col("n") > SHORT_LIST).join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = long.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    crowd = stored(long.join(split, "key", "left_semi").select("node", "component").distinct(), "crowd")
+    shingles = stored(
+        texts.toDF("node", "text").join(crowd.hint("merge"), "node", "left_semi")
+        .select("node", F.xxhash64("text").alias("version"), "text").distinct()
+        .mapInArrow(_shingles, "node long, version long, size long, shingle long"), "shingles")
+    shared = stored(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shared")
+    # Shingles that no other set holds come first, and only their number matters.
+    text = Window.partitionBy("node", "version")
+    left = F.count("*").over(text) - F.row_number().over(text.orderBy("holders", "shingle")) + 1
+    early = (shingles.join(shared, "shingle").withColumn("left", left)
+             .where(100 * F.col("left") >= threshold * F.col("size"))
+             .join(crowd, "node").select("shingle", "node", "component", "size", "left"))
+    early = stored(early, "early")
+    largest = (early.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+               .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n"))
+               .where("n > 1").drop("n"))
+    largest = stored(largest, "largest")
+    outside = early.join(largest, "shingle").where("component <> largest")
+    reach = (100 + threshold) * F.least("x.left", "y.left") >= threshold * (F.col("x.size") + F.col("y.size"))
+    once = (F.col("y.component") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node"))
+    return (stored(outside, "outside").alias("x").join(early.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+                                   & (F.col("x.component") != F.col("y.component")) & once & reach)
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+
+
 def _estimates(least: float):
     """Keeps pairs whose similarity, estimated on the smallest values of the union of their
     sketches, is at least ``least``."""
@@ -132,7 +188,8 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
 
     Equal sets are joined first by a digest, so copies cost one row each. Links between
     different sets are searched on one document of each. Those with the best estimates
-    are confirmed first; the others only where they would join two components.
+    are confirmed first; the others only where they would join two components. Large groups
+    that share much of their text are then searched for the links still missing.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, n_shingles long, digest long, sketch binary, lists array<long>"
@@ -144,13 +201,16 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
 
     sketch = nodes.select("node", "sketch", "n_shingles")
     ratio = 100 * F.least("nx", "ny") >= threshold * F.greatest("nx", "ny")
-    pairs = (_candidates(nodes)
-             .join(sketch.toDF("a", "x", "nx"), "a").join(sketch.toDF("b", "y", "ny"), "b").where(ratio)
-             .select("a", "b", "x", "y")
-             .mapInArrow(_estimates(threshold / 100 - MARGIN), "a long, b long, estimate double"))
-    pairs = stored(pairs, "pairs")
 
-    members = pairs.select("a").union(pairs.select("b")).distinct()
+    def likely(some: DataFrame) -> DataFrame:
+        return (some.join(sketch.toDF("a", "x", "nx"), "a").join(sketch.toDF("b", "y", "ny"), "b").where(ratio)
+                .select("a", "b", "x", "y")
+                .mapInArrow(_estimates(threshold / 100 - MARGIN), "a long, b long, estimate double"))
+
+    lists = _lists(nodes)
+    pairs = stored(likely(_candidates(lists)), "pairs")
+
+    members = pairs.select("a").union(pairs.select("b")).union(lists.where(F.col("n") > SHORT_LIST).select("node")).distinct()
     # The members grow with the documents, so they are never sent to every task.
     members = members.withColumnRenamed("a", "doc_id").hint("merge")
     texts = stored(rows.join(members, "doc_id", "left_semi"), "texts")
@@ -171,7 +231,10 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     rest = (pairs.select("a", "b").join(tried, ["a", "b"], "left_anti")
             .join(found.toDF("a", "ca"), "a", "left").join(found.toDF("b", "cb"), "b", "left")
             .where("coalesce(ca, a) <> coalesce(cb, b)").select("a", "b"))
-    found = stored(components(links.union(confirmed(rest))), "components")
+    links = stored(links.union(confirmed(rest)), "confirmed")
+    found = stored(components(links), "components")
+    crowded = likely(_crowded(lists, texts, found, threshold)).select("a", "b")
+    found = stored(components(links.union(confirmed(crowded))), "components")
 
     component = classes.join(found, "node", "left").select(
         "digest", "n_shingles", F.coalesce("component", "node").alias("component_id"))
