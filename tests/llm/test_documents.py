@@ -164,6 +164,27 @@ def test_later_copies_of_passages_are_cut(docs):
     assert repeated_passages.remove_repeated_passages(docs).count() == len(ROWS)
 
 
+def test_exactly_the_runs_that_stand_earlier_are_cut(spark):
+    texts = []
+    for _ in range(40):
+        # A phrase alone, then twice in a longer passage; two phrases side by side aren't one.
+        phrase, other = prose(40), prose(45)
+        passage = prose(9) + " " + phrase + " " + prose(11)
+        texts += [prose(30) + " " + t + " " + prose(30) for t in (phrase, passage, passage, other, phrase + " " + other)]
+    texts.append("again " * 130)
+    seen, want = {}, {}
+    for i, t in enumerate(texts):
+        w, hit = t.split(), set()
+        for k in range(len(w) - 49):
+            source = seen.setdefault(tuple(w[k : k + 50]), (i, k))
+            if source[0] < i or k >= source[1] + 50:
+                hit |= set(range(k, k + 50))
+        want[i] = [x for k, x in enumerate(w) if k not in hit], len(w), len(hit)
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert {r.doc_id: (r.text.split(), r.n_words, r.n_cut) for r in got} == want
+    assert [want[i][2] for i in (0, 1, 3, 4, 200)] == [0, 0, 0, 0, 80] and want[2][2] >= 60
+
+
 def test_quality_statistics_and_rules(spark, docs):
     labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(len(TEXTS))] + [(None, 0), (2, None)], "doc_id long, quality int")
     for r in quality_rules.apply_rules(docs, labels).collect():

@@ -1,96 +1,87 @@
 """Removing passages that stand in more than one place of a corpus.
 
-A paragraph is often one physical line, so a line here is a run of words of fixed
-length, begun at every word. Of every window of consecutive line hashes the smallest
-is a fingerprint: a repeated passage of at least ``PASSAGE_WORDS`` words shares one,
-wherever it stands.
+A paragraph is often one physical line, so a passage here is any run of
+``PASSAGE_WORDS`` words, begun at every word. Each run has a fingerprint, the smallest
+hash of the shorter lines in it, which most neighbouring runs share: only runs whose
+fingerprint stands in more than one place are compared themselves.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import read_table
 from .tables import stored
-from .words import AS_WRITTEN, hash_runs, hash_words, text_batches
+from .words import AS_WRITTEN, hash_runs, hash_words, mix, text_batches
 
-#: Words of a line, lines of a window, and the passages that are found for certain.
+#: Words of a line, lines of a run, and so the words of the shortest passage.
 LINE_WORDS, WINDOW_LINES = 26, 25
 PASSAGE_WORDS = LINE_WORDS + WINDOW_LINES - 1
 
 
-def _fingerprints(batches):
-    for batch, texts in text_batches(batches):
-        hashes, _, _, first = hash_words(texts, AS_WRITTEN)
-        lines = hash_runs(hashes, LINE_WORDS)
-        row, value, at = [], [], []
-        for i, (a, b) in enumerate(zip(first, first[1:])):
-            if b - a < PASSAGE_WORDS:
-                continue
+def _runs_of(texts: list[bytes | None]):
+    """For each text that is long enough its index, the hashes of its lines, and for every
+    run the line that is its fingerprint."""
+    hashes, _, _, first = hash_words(texts, AS_WRITTEN)
+    lines = hash_runs(hashes, LINE_WORDS)
+    for i, (a, b) in enumerate(zip(first, first[1:])):
+        if b - a >= PASSAGE_WORDS:
             own = lines[a : b - LINE_WORDS + 1]
             windows = np.lib.stride_tricks.sliding_window_view(own, WINDOW_LINES)
-            chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-            row.append(np.full(len(chosen), i))
-            value.append(own[chosen])
-            at.append(chosen)
-        empty = [np.zeros(0, np.int64)]
-        row = pa.array(np.concatenate(row or empty))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc").take(row), batch.column("version").take(row),
-             pa.array(np.concatenate(value or empty).view(np.int64)), pa.array(np.concatenate(at or empty).astype(np.int32))],
-            ["doc", "version", "line", "at"])
-
-
-def _surroundings(batches):
-    """Hashes of the words before and after a passage, as far as a match could go on."""
-    reach = WINDOW_LINES
-    for batch in batches:
-        before, after = [], []
-        last = None
-        for text, start, end in zip(*(batch.column(c).to_pylist() for c in ("body", "from_start", "from_end"))):
-            if last is None or text != last[0]:
-                last = text, hash_words([text], AS_WRITTEN)[0]
-            before.append(last[1][max(0, start - reach) : start].tobytes())
-            after.append(last[1][end : end + reach].tobytes())
-        kept = ("from_doc", "from_version", "from_start", "from_end")
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in kept), pa.array(before, pa.binary()), pa.array(after, pa.binary())],
-            [*kept, "before", "after"])
-
-
-def _agreeing(x: np.ndarray, y: np.ndarray) -> int:
-    """How many leading values are equal."""
-    n = min(len(x), len(y))
-    other = np.flatnonzero(x[:n] != y[:n])
-    return int(other[0]) if len(other) else n
-
-
-def cut_passages(text: bytes, passages: list[dict]) -> tuple[bytes, int, int]:
-    """Extend the passages both ways as far as their sources agree, and cut those that make
-    up at least ``PASSAGE_WORDS`` words: the text left, its words before, words cut."""
-    hashes, starts, _, _ = hash_words([text], AS_WRITTEN)
-    if not passages:
-        return text, len(hashes), 0
+            yield i, own, windows.argmin(axis=1) + np.arange(len(windows))
+
+
+def _places(batch: pa.RecordBatch, found: list[tuple[int, np.ndarray, np.ndarray]], names: list[str]) -> pa.RecordBatch:
+    """One row for each hash and position found in the texts of ``batch``."""
+    row = pa.array(np.concatenate([np.zeros(0, np.int64), *(np.full(len(v), i) for i, v, _ in found)]))
+    value = np.concatenate([np.zeros(0, np.uint64), *(v for _, v, _ in found)]).view(np.int64)
+    at = np.concatenate([np.zeros(0, np.int64), *(x for _, _, x in found)]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [batch.column("doc").take(row), batch.column("version").take(row), pa.array(value), pa.array(at)],
+        ["doc", "version", *names])
+
+
+def _fingerprints(batches):
+    for batch, texts in text_batches(batches):
+        found = [(i, lines[at], at) for i, lines, chosen in _runs_of(texts) for at in [np.unique(chosen)]]
+        yield _places(batch, found, ["line", "at"])
+
+
+def _runs(batches):
+    """The runs whose fingerprint is one of the lines ``at``."""
+    for batch, texts in text_batches(batches):
+        marked, found = batch.column("at"), []
+        for i, lines, chosen in _runs_of(texts):
+            shared = np.zeros(len(lines), bool)
+            shared[marked[i].values.to_numpy()] = True
+            start = np.flatnonzero(shared[chosen])
+            # The first and the last line of a run hold all its words.
+            found.append((i, mix(lines[start] * np.uint64(3) + lines[start + WINDOW_LINES - 1]), start))
+        yield _places(batch, found, ["run", "start"])
+
+
+def cut_passages(text: bytes, runs: list[int]) -> tuple[bytes, int, int]:
+    """Cut the runs of ``PASSAGE_WORDS`` words that begin at the words ``runs``: the text
+    left, its words before, words cut."""
+    if not runs:
+        return text, len(text.split()), 0
+    _, starts, _, _ = hash_words([text], AS_WRITTEN)
     spans: list[list[int]] = []
-    for start, end, before, after in sorted((p["start"], p["end"], p["before"], p["after"]) for p in passages):
-        before, after = np.frombuffer(before, np.uint64), np.frombuffer(after, np.uint64)
-        start -= _agreeing(hashes[:start][::-1], before[::-1])
-        end += _agreeing(hashes[end:], after)
+    for start in sorted(runs):
         if spans and start <= spans[-1][1]:
-            spans[-1] = [min(start, spans[-1][0]), max(end, spans[-1][1])]
+            spans[-1][1] = start + PASSAGE_WORDS
         else:
-            spans.append([start, end])
+            spans.append([start, start + PASSAGE_WORDS])
     left, at, cut = [], 0, 0
     for start, end in spans:
-        if end - start >= PASSAGE_WORDS:
-            left.append(text[at : starts[start]])
-            at = starts[end] if end < len(starts) else len(text)
-            cut += end - start
-    return b"".join([*left, text[at:]]), len(hashes), cut
+        left.append(text[at : starts[start]])
+        at = starts[end] if end < len(starts) else len(text)
+        cut += end - start
+    return b"".join([*left, text[at:]]), len(starts), cut
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -112,36 +103,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         bodies.withColumnRenamed("body", "text").mapInArrow(_fingerprints, "doc long, version long, line long, at int"),
         "fingerprints")
 
-    place = F.struct("doc", "version", "at")
-    # Stored, so that the join below is a stage of its own, in which a line that very many
-    # documents hold is split over tasks.
-    first = stored(prints.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("source")).where("n > 1").drop("n"), "sources")
-    later = prints.join(first, "line").where(
+    # Stored, so that the joins below are stages of their own, in which a line or run that
+    # very many documents hold is split over tasks.
+    shared = stored(prints.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line"), "lines")
+    marked = prints.join(shared, "line").groupBy("doc", "version").agg(F.collect_set("at").alias("at"))
+    runs = stored(
+        bodies.withColumnRenamed("body", "text").join(marked, ["doc", "version"])
+        .mapInArrow(_runs, "doc long, version long, run long, start int"), "runs")
+    first = stored(runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc", "version", "start")).alias("source"))
+                   .where("n > 1").drop("n"), "sources")
+    later = runs.join(first, "run").where(
         (F.col("doc") != F.col("source.doc")) | (F.col("version") != F.col("source.version"))
-        | (F.col("at") >= F.col("source.at") + LINE_WORDS))
-
-    # Fingerprints that follow each other here and in their source are one passage. A
-    # window holds one document's fingerprints.
-    order = Window.partitionBy("doc", "version").orderBy("at")
-    shift = F.struct("source.doc", "source.version", F.col("at") - F.col("source.at"))
-    new = (F.lag("at").over(order).isNull() | (F.col("at") - F.lag("at").over(order) > LINE_WORDS)
-           | (F.col("shift") != F.lag("shift").over(order)))
-    passages = (
-        later.withColumn("shift", shift).withColumn("new", new.cast("int"))
-        .withColumn("passage", F.sum("new").over(order))
-        .groupBy("doc", "version", "passage")
-        .agg(F.min("at").alias("start"), (F.max("at") + LINE_WORDS).alias("end"), F.first("shift").alias("shift"))
-        .select("doc", "version", "start", "end", F.col("shift.doc").alias("from_doc"),
-                F.col("shift.version").alias("from_version"), (F.col("start") - F.col("shift.col3")).alias("from_start"),
-                (F.col("end") - F.col("shift.col3")).alias("from_end")))
-    passages = stored(passages, "passages")
-
-    source = ["from_doc", "from_version", "from_start", "from_end"]
-    around = (passages.select(*source).distinct()
-              .join(bodies.toDF("from_doc", "from_version", "body").dropDuplicates(["from_doc", "from_version"]), source[:2])
-              .mapInArrow(_surroundings, "from_doc long, from_version long, from_start int, from_end int, before binary, after binary"))
-    found = (passages.join(around, source).groupBy("doc", "version")
-             .agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("passages")))
+        | (F.col("start") >= F.col("source.start") + PASSAGE_WORDS))
+    found = later.groupBy("doc", "version").agg(F.collect_set("start").alias("passages"))
 
     def cut(batches):
         for batch in batches:
