@@ -252,6 +252,21 @@ def test_licences_are_found_whatever_their_spelling(spark):
     assert licences.scan_licences(spark.createDataFrame(rows[2:3], SCHEMA)).first().licence == "MIT"
 
 
+def test_whole_licences_are_found_however_they_are_wrapped(spark):
+    texts = {**{name: t for name, t in licences.NOTICES if len(t) > 500}, **{n: t for n, t in reversed(licences.full_texts()) if n not in ("ISC", "MIT")}}
+    assert {"ISC", "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    isc = texts["ISC"].replace("\n", " ").replace("above copyright", "above\ncopyright")
+    rows = [(name, "Copyright 2020 Jane Doe\n\n" + t) for name, t in texts.items()]
+    rows += [("ISC", isc), ("ISC", "Copyright Jane Doe\n" + isc), ("ISC", "(c) Jane Doe\n" + isc), ("ISC", "© 2020 Jane Doe\n" + isc)]
+    rows += [("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Jane Doe\n\n" + texts["MIT"]),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Jane Doe\nAll rights reserved.\n\n" + re.sub(r"(?m)^\d\.", "*", texts["BSD-3-Clause"]))]
+    # Any "copyright" in the terms may begin a line; the one in "[name of copyright owner]" is part of such a line.
+    rows += [(name, re.sub(r"(?<=[A-Za-z,;])(?<!name of) (copyright|COPYRIGHT) ", r"\n\1 ", t)) for name, t in texts.items()]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], SCHEMA)
+    found = {r.doc_id: r.licence for r in licences.scan_licences(docs).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
 def test_toxicity_chain_on_held_out_texts():
     texts = [prose(80) + (" vilestword" + RNG.choice("abc") if i % 4 == 0 else "") + " " + prose(20) for i in range(1600)]
     y = np.array([[int(i % 8 == 0), int(i % 4 == 0)] for i in range(1600)])

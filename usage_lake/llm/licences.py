@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ EQUIVALENT = {
     "merchantibility": "merchantability", "ver": "version", "v": "version",
 }
 
-#: Known texts: notices that name a licence, and short licences in full.
+#: Known texts: notices that name a licence, and short licences in full. Longer ones are files.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -56,11 +59,36 @@ DEALINGS IN THE SOFTWARE."""),
 ]
 
 
+#: A line that begins with a copyright mark and goes on with a year or a holder. Licences
+#: also have lines that begin with the word or with an item "(c)".
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n©(]*(?:©"
+    r"|(?i:copyright)[^\p{L}\p{N}\n©(]*(?:©|(?i:\(c\)|by\b)|[\[<{(]?(?:\d{4}|(?i:yyyy|year)\b)"
+    r"|(?!(?i:notices?|holders?|owners?|laws?|licen[cs]\w*|statements?|interests?|treat\w+|and|or|in|on|of|to|is|as|for)\b)\p{Lu})"
+    r"|(?i:\(c\))[^\p{L}\p{N}\n]*(?:\d{4}|(?i:copyright)|(?:\p{Lu}[\p{L}.'-]*[ ,\r]*)+$))[^\n]*$")
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The common longer licences, with and without what follows their terms, and the
+    short ones as they are usually headed."""
+    texts = [(name, f"{title}\n{text}") for name, text in NOTICES if "\n" in text
+             for title in (f"{name} License", f"The {name} License", f"The {name} License ({name})")]
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = path.read_text("utf-8")
+        terms = text.split("END OF TERMS AND CONDITIONS")[0]
+        headed = []
+        if path.stem.startswith("BSD"):
+            headed = [title + reserved + t for title in ("", f"BSD {path.stem[4]}-Clause License\n")
+                      for reserved in ("", "All rights reserved.\n") for t in (text, re.sub(r"(?m)^\d\. ", "", text))]
+        for t in (text, terms, terms + "END OF TERMS AND CONDITIONS", *headed):
+            texts += [(path.stem, t), (path.stem, t.replace("https://", "http://"))]
+    return texts
+
+
 def canonical_lines(text: Column) -> Column:
     """The text in lower case without copyright lines and punctuation, its words one space
     apart and in one spelling; line feeds stay."""
-    text = F.lower(text)
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n©]*(copyright\b|\(c\)|©)[^\n]*$", "")
+    text = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     words = "|".join(sorted(EQUIVALENT, key=len, reverse=True))
     # One pass marks the rare texts that hold such a spelling; only they are rewritten.
@@ -89,7 +117,7 @@ def scan_licences(docs: DataFrame, texts: list[tuple[str, str]] | None = None) -
     is a whole line, sorted, and ``n_notices`` counts such lines. Rows without text have
     neither. Known ``texts`` are a short list of ``(licence, text)``, sent to all tasks.
     """
-    known = known_digests(docs.sparkSession, NOTICES if texts is None else texts)
+    known = known_digests(docs.sparkSession, [*NOTICES, *full_texts()] if texts is None else texts)
     canonical = docs.select(F.col("doc_id").cast("long").alias("doc_id"), canonical_lines(F.col("text")).alias("text"))
     lines = F.coalesce(F.split("text", "\n"), F.expr("cast(array() as array<string>)"))
     units = canonical.select("doc_id", _digest(F.col("text")).alias("whole"), F.transform(lines, _digest).alias("lines")).select(
