@@ -13,7 +13,7 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents").select("doc_id", "text")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder shared by the cluster and read it back.
 
     What follows no longer depends on the steps before it, so a lost executor
@@ -21,7 +21,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
