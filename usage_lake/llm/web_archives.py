@@ -103,10 +103,10 @@ def _locate(batches):
 
 
 def _reached(marks: DataFrame) -> DataFrame:
-    """The records of ``marks`` that the chain from the start of their file reaches.
+    """The chains of ``marks`` that are reached from the start of their file, and at which
+    ``entry``. A chain's records follow each other, so those from its entry on are reached.
 
-    A chain's records follow each other, so one entry to it decides which of them are
-    reached. Each round doubles the number of chains that a link skips.
+    Each round doubles the number of chains that a link skips.
     """
     records = marks.where("next is not null")
     ends = records.groupBy("file", "chain").agg(F.max_by("next", "place").alias("place"))
@@ -120,7 +120,7 @@ def _reached(marks: DataFrame) -> DataFrame:
         onward = links.toDF("file", "to", "last", "entry")
         links = stored(links.select("file", "chain", "to").join(onward, ["file", "to"])
                        .select("file", "chain", F.col("last").alias("to"), "entry"), "archive-links")
-    return records.join(found, ["file", "chain"]).where("place >= entry").drop("entry", "chain")
+    return found
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -141,25 +141,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         _locate, "file string, part long, value string, size long, head long, content long, at long, next long, chain long"),
         "archive-pieces", compression="zstd")
 
-    # A part's first piece begins where the pieces of the parts before it end.
+    # A part's first piece begins where the pieces of the parts before it end. Parts and chains
+    # are stored, so their sizes are known: as they are few, the texts join them without a shuffle.
     ends = pieces.groupBy("file", "part").agg(F.max(F.col("at") + F.col("size") + step).alias("bytes"))
     before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    base = ends.select("file", "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base"))
-    marks = pieces.join(base, ["file", "part"]).select(
-        "file", "part", "at", "size", "head", "content", (F.col("base") + F.col("at")).alias("place"),
+    parts = stored(ends.select("file", "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base")), "archive-parts")
+    marks = pieces.join(parts, ["file", "part"]).select(
+        "file", "size", "head", "content", "value", (F.col("base") + F.col("at")).alias("place"),
         (F.col("base") + F.col("next")).alias("next"), (F.col("base") + F.col("chain")).alias("chain"))
-    records = stored(_reached(marks), "archive-records")
+    records = marks.join(_reached(marks), ["file", "chain"]).where("place >= entry")
 
     whole = F.col("size") >= F.col("head") + F.col("content") + 2 * blank
-    texts = pieces.select("file", "part", "at", "value")
-    one = texts.join(records.where(whole), ["file", "part", "at"]).select("file", "place", "head", "content", "value")
+    one = records.where(whole).select("file", "place", "head", "content", "value")
     # Records with magics inside span several pieces: those up to where the next record begins.
-    spans = records.where(~whole).select("file", "place", F.struct("place", "next", "head", "content").alias("span"))
+    spans = stored(records.where(~whole).select("file", "place", F.struct("place", "next", "head", "content").alias("span")),
+                   "archive-spans")
     so_far = Window.partitionBy("file").orderBy("place")
-    inside = (marks.join(spans.select("file").distinct(), "file", "left_semi").join(spans, ["file", "place"], "left")
-              .withColumn("span", F.last("span", ignorenulls=True).over(so_far)).where(F.col("place") < F.col("span.next"))
-              .select("file", "part", "at", "place", "span"))
-    several = (texts.join(inside, ["file", "part", "at"]).groupBy("file", "span")
+    inside = stored(marks.select("file", "place").join(spans.select("file").distinct(), "file", "left_semi")
+                    .join(spans, ["file", "place"], "left").withColumn("span", F.last("span", ignorenulls=True).over(so_far))
+                    .where(F.col("place") < F.col("span.next")), "archive-spans")
+    several = (marks.select("file", "place", "value").join(inside, ["file", "place"]).groupBy("file", "span")
                .agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("pieces"))
                .select("file", "span.place", "span.head", "span.content", F.array_join("pieces.value", MAGIC).alias("value")))
     data = F.col("value").cast("binary")
