@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from usage_lake.functions import columns as C
-from usage_lake.functions.json import array_elements, is_single_object
+from usage_lake.functions.json import array_elements, is_single_object, is_text, member, tagged_elements, untagged
 
 
 def one_col(spark, values, dtype, expr):
@@ -111,3 +111,14 @@ def test_epochs_that_no_time_can_hold_are_null(spark):
     """A nanosecond epoch and the extremes give no time and don't stop the others."""
     got = one_col(spark, [1700000000000000000, 2**63 - 1, -(2**63), 1700000000], "bigint", C.epoch_to_time)
     assert [x is None for x in got] == [True, True, True, False]
+
+
+def test_array_elements_keep_their_text_and_spoil_no_others(spark):
+    texts = ['[{"k":"u1"},{"k":"u2","x":1,"x":2},{"k":7},"{\\"k\\":\\"u3\\"}",[1.50,"a b"],1.50,null,true]', "[1.0] 2"]
+    tagged = one_col(spark, texts, "string", lambda c: F.transform(
+        tagged_elements(c), lambda e: F.struct(is_text(e), untagged(e), is_text(member(e, "k")), untagged(member(e, "k")))))
+    assert tagged[1] is None
+    assert [tuple(x) for x in tagged[0]] == [
+        (False, '{"k":"u1"}', True, "u1"), (False, '{"k":"u2","x":1,"x":2}', True, "u2"), (False, '{"k":7}', False, "7"),
+        (True, '{"k":"u3"}', None, None), (False, '[1.50,"a b"]', None, None), (False, "1.50", None, None),
+        (None, None, None, None), (False, "true", None, None)]

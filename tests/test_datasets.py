@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from usage_lake.operators import datasets as D
 from usage_lake.operators import reports as R
+from usage_lake.operators.datasets import CHAT_INPUT, attach_feedback, chat_activity, chat_activity_totals
+from usage_lake.operators.metrics import answer_quality, satisfaction
 from usage_lake.schemas import AUDIT_SCHEMA, stored_schema
 
 
@@ -162,8 +164,6 @@ def audit_rows_at(spark, times):
 
 
 def test_an_answer_with_a_third_of_all_ratings_keeps_every_row(spark):
-    from usage_lake.operators.datasets import CHAT_INPUT, attach_feedback
-
     ids = spark.range(3000).select(F.when(F.col("id") % 10 == 0, None).otherwise(F.col("id") % 1500).cast("string").alias("system_message_id"))
     chat = ids.select(*(F.col(c) if c == "system_message_id" else F.lit(None).cast("string").alias(c) for c in CHAT_INPUT))
     ratings = spark.range(900).select(
@@ -176,3 +176,19 @@ def test_an_answer_with_a_third_of_all_ratings_keeps_every_row(spark):
     want = sorted((i or "", r or "") for i in left for r in ((by_id.get(i) if i else None) or [None]))
     got = attach_feedback(chat, ratings).select("system_message_id", "feedback_reason").collect()
     assert sorted((i or "", r or "") for i, r in got) == want
+
+
+def test_totals_add_up_the_rows_of_equal_ratings(spark):
+    turns = [("a", "success"), ("a", "success"), ("b", "throttled"), ("c", None), (None, "success")]
+    chat = spark.createDataFrame([(i, s, "u", 1) for i, s in turns], "system_message_id string, status_code string, user_arn string, event_timestamp long")
+    chat = chat.select("*", *[F.lit(None).cast("string").alias(c) for c in CHAT_INPUT if c not in chat.columns])
+    # One answer has so many equal ratings that they are repeated in several blocks.
+    ratings = spark.range(25_000).select(F.lit("a").alias("system_message_id"), F.lit("Useful").alias("feedback_type"), F.lit(None).cast("string").alias("feedback_reason"))
+    ratings = ratings.union(spark.createDataFrame([("b", "Not Useful", "x"), ("b", None, "y"), ("z", "Useful", "x")],
+                                              "system_message_id string, feedback_type string, feedback_reason string"))
+    rows, totals = chat_activity(chat, ratings), chat_activity_totals(chat, ratings)
+    assert totals.columns == rows.columns and totals.count() == 6 and rows.count() == 50_004
+    numbers = ["turns", "was_rated", "rated_useful", "rated_not_useful", "succeeded", "failed"]
+    sums = [F.sum(c).alias(c) for c in numbers]
+    assert rows.agg(*sums).first() == totals.agg(*sums).first() == (50_004, 50_001, 50_000, 1, 50_001, 2)
+    assert answer_quality(rows).first() == answer_quality(totals).first() and satisfaction(rows, []).first() == satisfaction(totals, []).first()

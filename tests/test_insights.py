@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from usage_lake.operators import insights, metrics
+from usage_lake.operators import analytics, insights, metrics
 from usage_lake.plans import jobs
 
 START = datetime(2026, 10, 5, tzinfo=timezone.utc)
@@ -130,3 +130,14 @@ def test_period_figures_agree_with_the_metrics(spark, root):
     assert {r.agent_id: r.unrated for r in chat} == {g: v for (m, g), v in got.items() if m == "unrated"}
     total = metrics.engagement(jobs.chat_activity(spark, root), start=START, end=end).first().turns
     assert total == sum(v for (m, _), v in got.items() if m == "turns")
+
+
+def test_a_repeated_key_costs_no_row(spark):
+    agents = [("a", "CreateAgent", 1, "r", '[{"principal":"u1"},{"principal":"u2","x":1,"x":2},{"principal":3},"u4"]', '["s1","s1",2]')]
+    schema = "agent_id string, event_name string, event_timestamp long, request_id string, permissions_state string, spaces string"
+    got = insights.agent_access_review(spark.createDataFrame(agents, schema)).collect()
+    assert sorted(map(tuple, got)) == [("u1", "s1", 1), ("u2", "s1", 1)]
+    chat = spark.createDataFrame([("m", "c", 1, '[{"id":"d1"},{"id":2.50,"type":"t","x":1,"x":2},"{}"]')],
+                                 "system_message_id string, conversation_id string, event_timestamp long, cited_resource string")
+    got = analytics.chat_cited_resources(chat).collect()
+    assert [tuple(r)[2:5] for r in got] == [(1, "d1", None), (2, "2.50", "t")]

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from usage_lake.plans.delivery import deliver_logs
 from usage_lake.plans import ingest, jobs
 
 READ_ONLY_JOBS = [
@@ -57,11 +58,13 @@ def test_health_window_reaches_the_scan(spark, data_dir):
     assert pushed and "event_timestamp" in pushed[0].split("PushedFilters")[1]
 
 
-def test_turns_without_answer_id_skip_the_join(spark, data_dir):
-    p = plan(jobs.chat_activity(spark, f"{data_dir}/sf0.001"))
-    assert "Union" in p and "isnull(system_message_id" in p.replace(" ", "")
-    # Rated turns are joined with both sides splittable, unrated ones found by an anti join.
-    assert p.count("Inner") == 1 and p.count("LeftAnti") == 1 and "LeftOuter" not in p
+def test_chat_is_read_once_and_joined_once_with_counted_ratings(spark, data_dir):
+    for job in (jobs.chat_activity, jobs.engagement_by_day):
+        p = plan(job(spark, f"{data_dir}/sf0.001"))
+        assert p.count("Join") == 1 and "LeftOuter" in p and p.count("chat_logs.parquet") == 1
+        # Ratings are counted before the join, and turns without an id spread by a second key.
+        assert "count(1)" in p.split("Join")[1] and "_spread" in p.split("Join")[1].split("\n")[0]
+    assert "Generate" not in plan(jobs.engagement_by_day(spark, f"{data_dir}/sf0.001"))
 
 
 def test_trail_reports_read_only_the_fields_they_use(spark, data_dir):
@@ -83,3 +86,13 @@ def test_trail_reports_read_only_the_fields_they_use(spark, data_dir):
 def test_log_lines_are_parsed_a_few_times_only(spark, data_dir, name):
     p = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= max(p.count("from_json("), p.count("JsonToStructs")) <= 8
+
+
+def test_delivery_runs_as_compiled_code(spark, data_dir, tmp_path):
+    """With the fallback off, code that is too large to compile fails the job."""
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/log_lines.parquet")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        assert deliver_logs(spark, lines, str(tmp_path / "out"), include_sensitive=True).agg({"delivered": "sum"}).first()[0] == lines.count()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")

@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from usage_lake.operators.datasets import api_audit_from_envelopes
-from usage_lake.sources.envelopes import read_envelopes
+from usage_lake.sources.envelopes import parse_envelopes, read_envelopes
+from usage_lake.sources.logs import normalise_keys
 from usage_lake.sources.trail import read_trail, trail_records
 from usage_lake.streaming.pipelines import stream_envelopes, text_inbox_stream
 
@@ -102,3 +103,41 @@ def test_missing_folders_read_as_empty_tables(spark, tmp_path):
     assert got.count() == 0 and "records" in got.columns
     assert trail_records(got).count() == 0
     assert read_envelopes(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_envelope_numbers_keep_their_text(spark):
+    # Made-up lines with numbers where texts are declared.
+    lines = ['{"id":1.50,"detail-type":"x","detail":{"eventName":12345678901234567890.5,"readOnly":true,"userIdentity":{"type":[1.0,"a"]}}}',
+             '{"id":"2","detail-type":null,"detail":7}']
+    envelopes, bad = parse_envelopes(spark.createDataFrame([(x,) for x in lines], "line string"))
+    first, second = envelopes.collect()
+    assert (first.id, first.detail_type, first.detail.eventName, first.detail.readOnly) == ("1.50", "x", "12345678901234567890.5", True)
+    assert first.detail.userIdentity.type == '[1.0,"a"]' and (second.id, second.detail) == ("2", None)
+    assert bad.count() == 0
+
+
+def test_both_spellings_of_a_key_give_one_column(spark):
+    df = spark.createDataFrame([("a", None, 1), (None, "b", 2), ("c", "d", 3)], "logType string, log_type string, accountId int")
+    got = normalise_keys(df)
+    assert sorted(got.columns) == ["account_id", "log_type"]
+    assert sorted((r.log_type, r.account_id) for r in got.collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_a_large_inbox_is_stored_in_batches_of_bounded_size(spark, data_dir, tmp_path):
+    env, lines = _envelope_lines(spark, data_dir)
+    inbox, out, ckpt = (tmp_path / x for x in ("inbox", "out", "ckpt"))
+    inbox.mkdir()
+    for i in range(6):
+        (inbox / f"{i}.json").write_text("\n".join(lines[i::6]))
+    limit = 2 * max(f.stat().st_size for f in inbox.iterdir())
+
+    def stored():
+        stream = text_inbox_stream(spark, str(inbox), str(limit))
+        stream_envelopes(stream, str(out), str(ckpt), available_now=True).awaitTermination()
+        return rows_of(api_audit_from_envelopes(read_envelopes(spark, str(out / "envelopes"))))
+
+    assert stored() == rows_of(api_audit_from_envelopes(env))
+    assert len(list((out / "envelopes").glob("batch=*"))) >= 3
+    # After a restart, only what has landed since is stored.
+    (inbox / "late.json").write_text("\n".join(lines))
+    assert stored() == rows_of(api_audit_from_envelopes(env.union(env)))

@@ -19,7 +19,7 @@ from ..functions.columns import (
     utc_day_start,
     utc_hour_start,
 )
-from ..functions.json import array_elements, object_flags
+from ..functions.json import member, tagged_elements, untagged
 from .datasets import INDEX_TIE_BREAK
 from .quantiles import exact_quantiles, pivot_quantiles
 from .windows import latest_per_key, top_per_key
@@ -44,21 +44,16 @@ def latest_feedback_per_answer(feedback: DataFrame) -> DataFrame:
 
 def chat_cited_resources(chat: DataFrame) -> DataFrame:
     """One row per cited object in each answer's JSON list of cited resources."""
-    rows = chat.select(
+    items = chat.select(
         "system_message_id", "conversation_id", "event_timestamp",
-        F.arrays_zip(array_elements(F.col("cited_resource")).alias("item"),
-                     object_flags(F.col("cited_resource")).alias("is_object")).alias("items"),
-    ).where(F.col("items").isNotNull())
-    items = rows.select(
-        "system_message_id", "conversation_id", "event_timestamp",
-        F.posexplode("items").alias("pos", "element"),
-    ).where("element.is_object").withColumn("item", F.col("element.item"))
+        F.posexplode(tagged_elements(F.col("cited_resource"))).alias("pos", "item"),
+    ).where(F.col("item").startswith("{"))
     return items.select(
         "system_message_id",
         "conversation_id",
         (F.col("pos") + 1).cast("int").alias("position"),
-        F.get_json_object("item", "$.id").alias("resource_id"),
-        F.get_json_object("item", "$.type").alias("resource_type"),
+        untagged(member(F.col("item"), "id")).alias("resource_id"),
+        untagged(member(F.col("item"), "type")).alias("resource_type"),
         epoch_to_time("event_timestamp").alias("event_time"),
     )
 

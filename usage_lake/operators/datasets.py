@@ -6,7 +6,7 @@ They do no I/O and never collect, so the row-wise ones also run on streams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
@@ -40,34 +40,47 @@ CHAT_INPUT = (
 
 
 def attach_feedback(chat: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Left outer join of turns to ratings on ``system_message_id``.
+    """Left outer join of turns to their ratings on ``system_message_id``, equal ratings of an
+    answer as one row with their number as ``weight``.
 
-    Unrated turns stay, orphan ratings go, and a twice-rated answer gives two rows.
-    Rated turns come from an inner join, of which adaptive execution can split both
-    sides: an answer with very many ratings would otherwise stay in one task. Unrated
-    ones only need the distinct rated ids. Turns with a NULL id can never match, so they
-    skip the joins.
+    Unrated turns stay with weight 1 and orphan ratings go. Ratings are counted before the
+    join, so an answer with very many brings a row for each type and reason only. Turns
+    without an id match nothing; a second key spreads them over all tasks.
     """
     key = "system_message_id"
-    ratings = feedback.where(F.col(key).isNotNull()).select(key, "feedback_type", "feedback_reason")
-    turns = chat.select(*CHAT_INPUT)
-    known = turns.where(F.col(key).isNotNull())
-    unrated = known.join(ratings.select(key).distinct(), key, "left_anti")
-    no_rating = [F.lit(None).cast("string").alias(c) for c in ("feedback_type", "feedback_reason")]
-    return (known.join(ratings, key)
-            .unionByName(unrated.select(*CHAT_INPUT, *no_rating))
-            .unionByName(turns.where(F.col(key).isNull()).select(*CHAT_INPUT, *no_rating)))
+    ratings = (feedback.where(F.col(key).isNotNull()).groupBy(key, "feedback_type", "feedback_reason")
+               .agg(F.count("*").alias("weight")).withColumn("_spread", F.lit(0).cast("long")))
+    spread = F.when(F.col(key).isNull(), F.xxhash64("conversation_id", "user_message_id", "event_timestamp")).otherwise(0)
+    turns = chat.select(*CHAT_INPUT).withColumn("_spread", spread)
+    return turns.join(ratings, [key, "_spread"], "left").drop("_spread").withColumn("weight", F.coalesce("weight", F.lit(1)))
 
 
 def chat_activity(chat: DataFrame, feedback: DataFrame) -> DataFrame:
-    """One row per chat turn and each rating it received, with outcome and rating indicators."""
+    """One row per chat turn and each rating it received, with outcome and rating indicators.
+
+    Equal ratings of an answer are repeated in blocks, so no row holds a long array.
+    """
+    block = 10_000
+    rows = attach_feedback(chat, feedback)
+    blocks = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("weight") - 1, F.lit(block))).alias("_from"))
+    copies = F.array_repeat(F.lit(1).cast("long"), F.least(F.lit(block), F.col("weight") - F.col("_from")).cast("int"))
+    return chat_activity_columns(blocks.select(*CHAT_INPUT, "feedback_type", "feedback_reason", F.explode(copies).alias("weight")))
+
+
+def chat_activity_totals(chat: DataFrame, feedback: DataFrame) -> DataFrame:
+    """The chat dataset with the rows of a turn's equal ratings added up: ``turns`` and the
+    indicators hold their number. Sums and distinct counts are those of ``chat_activity``."""
     return chat_activity_columns(attach_feedback(chat, feedback))
 
 
 def chat_activity_columns(rows: DataFrame) -> DataFrame:
-    """The chat dataset's columns from turns joined with their rating fields."""
+    """The chat dataset's columns from turns joined with their rating fields and weight."""
     status = F.col("status_code")
     rating = F.col("feedback_type")
+
+    def counted(condition: Column) -> Column:
+        return F.when(condition, F.col("weight")).otherwise(0).cast("long")
+
     return rows.select(
         "conversation_id",
         "user_message_id",
@@ -82,12 +95,12 @@ def chat_activity_columns(rows: DataFrame) -> DataFrame:
         has_items("file_attachment").alias("had_attachment"),
         F.coalesce(rating, F.lit("Not rated")).alias("feedback_type"),
         F.coalesce(F.col("feedback_reason"), F.lit("None")).alias("feedback_reason"),
-        F.lit(1).cast("long").alias("turns"),
-        indicator(rating.isNotNull()).alias("was_rated"),
-        indicator(rating == F.lit("Useful")).alias("rated_useful"),
-        indicator(rating == F.lit("Not Useful")).alias("rated_not_useful"),
-        indicator(status == F.lit("success")).alias("succeeded"),
-        indicator(status != F.lit("success")).alias("failed"),
+        F.col("weight").alias("turns"),
+        counted(rating.isNotNull()).alias("was_rated"),
+        counted(rating == F.lit("Useful")).alias("rated_useful"),
+        counted(rating == F.lit("Not Useful")).alias("rated_not_useful"),
+        counted(status == F.lit("success")).alias("succeeded"),
+        counted(status != F.lit("success")).alias("failed"),
         epoch_to_time("event_timestamp").alias("event_time"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import count_where, epoch_to_time, utc_hour_start, utc_week_start
-from ..functions.json import STRICT, is_single_array
+from ..functions.json import is_text, member, tagged_elements, untagged
 from .analytics import agent_roster_latest
 
 
@@ -84,12 +84,12 @@ def kb_unsearchable_now(kb_sync: DataFrame) -> DataFrame:
     ).select(*key, "state.*", "unsearchable_since", "last_seen", "failed_syncs")
 
 
-def _texts(json_array: Column, path: str) -> Column:
-    """The different texts at ``path`` of a JSON array's elements; others are skipped."""
-    values = F.when(is_single_array(json_array), F.from_json(json_array, "array<variant>", STRICT))
-    found = F.transform(values, lambda v: F.try_variant_get(v, path, "variant"))
-    texts = F.filter(found, lambda v: F.schema_of_variant(v) == "STRING")
-    return F.array_distinct(F.transform(texts, lambda v: F.variant_get(v, "$", "string")))
+def _texts(json_array: Column, key: str | None = None) -> Column:
+    """The different texts in a JSON array, or under ``key`` in its objects; the rest is skipped."""
+    values = tagged_elements(json_array)
+    if key is not None:
+        values = F.transform(values, lambda v: member(v, key))
+    return F.array_distinct(F.transform(F.filter(values, is_text), untagged))
 
 
 def agent_access_review(metadata: DataFrame) -> DataFrame:
@@ -107,6 +107,6 @@ def agent_access_review(metadata: DataFrame) -> DataFrame:
         newest(exists).alias("exists"), newest(F.col("permissions_state")).alias("permissions"),
         newest(F.col("spaces")).alias("spaces")).where("exists")
     principals = agents.select(
-        F.explode(_texts(F.col("permissions"), "$.principal")).alias("principal"), "spaces")
-    return (principals.select("principal", F.explode(_texts(F.col("spaces"), "$")).alias("space_id"))
+        F.explode(_texts(F.col("permissions"), "principal")).alias("principal"), "spaces")
+    return (principals.select("principal", F.explode(_texts(F.col("spaces"))).alias("space_id"))
             .groupBy("principal", "space_id").agg(F.count("*").alias("agents")))

@@ -3,6 +3,8 @@
 ``metric_query`` is the generic form: measures by dimensions with each
 measure's default aggregation. The named metrics below fix the measures and
 ratios that dashboards show. A ratio with a zero denominator is NULL.
+
+Those over chat take ``chat_activity`` or, cheaper, ``chat_activity_totals``.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import count_where, safe_ratio, utc_date, utc_day_start, utc_hour_start
+from ..functions.columns import safe_ratio, utc_date, utc_day_start, utc_hour_start
 from .semantics import resolve
 
 _AGGREGATIONS = {
@@ -93,6 +95,10 @@ def engagement_by_day(chat_activity: DataFrame) -> DataFrame:
     return engagement(chat_activity.withColumn("day", utc_day_start("event_time")), ["day"])
 
 
+def _cited_turns() -> Column:
+    return F.sum(F.when(F.col("answer_cited_sources") == F.lit("Yes"), F.col("turns")).otherwise(0))
+
+
 def answer_quality(
     chat_activity: DataFrame, by: Sequence[str] = (),
     start: datetime | None = None, end: datetime | None = None,
@@ -102,7 +108,7 @@ def answer_quality(
         F.sum("turns").alias("turns"),
         F.sum("succeeded").alias("succeeded"),
         F.sum("failed").alias("failed"),
-        count_where(F.col("answer_cited_sources") == F.lit("Yes")).alias("cited"),
+        _cited_turns().alias("cited"),
     )
     return out.withColumns({
         "success_rate": safe_ratio(F.col("succeeded"), F.col("turns")),
@@ -122,7 +128,7 @@ def satisfaction(
     out = _window(chat_activity, start, end).groupBy(*by).agg(
         F.sum("turns").alias("turns"),
         F.sum("was_rated").alias("rated"),
-        count_where(F.col("was_rated") == F.lit(0)).alias("unrated"),
+        (F.sum("turns") - F.sum("was_rated")).alias("unrated"),
         F.sum("rated_useful").alias("useful"),
         F.sum("rated_not_useful").alias("not_useful"),
     )
@@ -226,7 +232,7 @@ def period_figures(datasets: Mapping[str, DataFrame], start: datetime, end: date
 
     parts = [
         figures("chat_activity", day, **sums("turns", "succeeded", "failed"),
-                cited=count_where(F.col("answer_cited_sources") == "Yes"),
+                cited=_cited_turns(),
                 conversations=F.count_distinct("conversation_id"), active_users=F.count_distinct("user_name")),
         figures("chat_activity", F.col("agent_id"), **sums("rated_useful", "rated_not_useful"),
                 unrated=F.sum(F.col("turns") - F.col("was_rated"))),

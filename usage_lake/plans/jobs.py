@@ -30,6 +30,7 @@ from ..sources import logs as L
 from ..sources.trail import trail_records
 from ..streaming import pipelines as S
 from . import ingest as I
+from . import nightly
 from . import publish as P
 from .delivery import deliver_logs as deliver
 from .delivery import delivered_counts
@@ -43,6 +44,11 @@ def chat_activity(spark: SparkSession, root: str) -> DataFrame:
     return D.chat_activity(t["chat_logs"], t["feedback_logs"])
 
 
+def _chat_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.chat_activity_totals(t["chat_logs"], t["feedback_logs"])
+
+
 def agent_hours_usage(spark: SparkSession, root: str) -> DataFrame:
     return D.agent_hours(Tables(spark, root)["agent_hours_logs"])
 
@@ -119,15 +125,15 @@ def api_change_calls_from_envelopes(spark: SparkSession, root: str) -> DataFrame
 # --- metrics ----------------------------------------------------------------
 
 def engagement_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return M.engagement_by_day(chat_activity(spark, root))
+    return M.engagement_by_day(_chat_totals(spark, root))
 
 
 def answer_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return M.answer_quality_by_day(chat_activity(spark, root))
+    return M.answer_quality_by_day(_chat_totals(spark, root))
 
 
 def satisfaction_by_agent(spark: SparkSession, root: str) -> DataFrame:
-    return M.satisfaction(chat_activity(spark, root), ["agent_id"])
+    return M.satisfaction(_chat_totals(spark, root), ["agent_id"])
 
 
 def agent_cost_by_user(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +185,7 @@ def health_overview_7d(spark: SparkSession, root: str) -> DataFrame:
         return t[name].where(epoch_in_window("event_timestamp", start, REPORT_AS_OF))
 
     datasets = {
-        "chat_activity": D.chat_activity(recent("chat_logs"), t["feedback_logs"]),
+        "chat_activity": D.chat_activity_totals(recent("chat_logs"), t["feedback_logs"]),
         "agent_hours": D.agent_hours(recent("agent_hours_logs")),
         "index_usage": D.index_usage(t["index_usage_logs"]),
         "kb_sync": D.kb_sync(recent("kb_file_sync_logs")),
@@ -246,11 +252,11 @@ def agent_hours_daily_by_service(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_usage_summary(spark: SparkSession, root: str) -> DataFrame:
-    return A.flow_usage_summary(chat_activity(spark, root))
+    return A.flow_usage_summary(_chat_totals(spark, root))
 
 
 def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
-    return A.user_activity_profile(chat_activity(spark, root), agent_hours_usage(spark, root))
+    return A.user_activity_profile(_chat_totals(spark, root), agent_hours_usage(spark, root))
 
 
 def feedback_orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -377,6 +383,12 @@ def publish_curated_datasets(spark: SparkSession, root: str) -> DataFrame:
     return P.publish_datasets(spark, _all_tables(spark, root), new_run_dir(spark, "datasets"))
 
 
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Everything from raw lines and trail files in one run, and its daily control totals."""
+    t = Tables(spark, root)
+    return nightly.refresh(spark, t["log_lines"], t["trail_files"], new_run_dir(spark, "nightly"))
+
+
 def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
     return P.register_views(spark, _all_tables(spark, root), "table")
 
@@ -394,9 +406,9 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _stream(spark: SparkSession, root: str, name: str, **limits: str) -> DataFrame:
     use_utc(spark)
-    return S.table_stream(spark, table_path(root, name))
+    return S.table_stream(spark, table_path(root, name), **limits)
 
 
 def stream_usage_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -434,7 +446,8 @@ def stream_hours_by_surface(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_envelopes(spark: SparkSession, root: str) -> DataFrame:
     target = new_run_dir(spark, "envelopes")
-    _run(S.stream_envelopes(_stream(spark, root, "audit_envelope_lines"), target, new_run_dir(spark, "checkpoints"),
+    lines = _stream(spark, root, "audit_envelope_lines", max_bytes_per_trigger=S.ENVELOPE_BATCH)
+    _run(S.stream_envelopes(lines, target, new_run_dir(spark, "checkpoints"),
                             available_now=True))
     return D.api_audit_from_envelopes(read_envelopes(spark, f"{target}/envelopes"))
 
@@ -494,5 +507,17 @@ def dashboard_period_figures(
     spark: SparkSession, root: str,
     start: datetime = datetime(2026, 10, 18, tzinfo=timezone.utc), end: datetime = datetime(2026, 11, 1, tzinfo=timezone.utc),
 ) -> DataFrame:
-    jobs = (chat_activity, agent_hours_usage, index_usage_current, kb_sync_records, api_audit_events)
-    return M.period_figures({job.__name__: job(spark, root) for job in jobs}, start, end)
+    """All dashboard figures of a period. Turns, metering and sync rows are cut to it on their
+    raw epoch, which scans use to skip what lies outside."""
+    t = Tables(spark, root)
+
+    def within(name: str) -> DataFrame:
+        return t[name].where(epoch_in_window("event_timestamp", start, end))
+
+    return M.period_figures({
+        "chat_activity": D.chat_activity_totals(within("chat_logs"), t["feedback_logs"]),
+        "agent_hours_usage": D.agent_hours(within("agent_hours_logs")),
+        "index_usage_current": D.index_usage(t["index_usage_logs"]),
+        "kb_sync_records": D.kb_sync(within("kb_file_sync_logs")),
+        "api_audit_events": D.api_audit(t["audit_events"]),
+    }, start, end)
