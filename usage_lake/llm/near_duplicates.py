@@ -21,6 +21,8 @@ SHINGLE_WORDS = 5
 SKETCH_SIZE, LISTED = 64, 32
 #: In lists of up to this many sets all members meet.
 SHORT_LIST = 8
+#: Members of a longer list that all others meet.
+HUBS = 2
 #: A sketch's estimate may miss by this much; the error's deviation is 0.054 at 0.75.
 MARGIN = 0.25
 
@@ -65,22 +67,17 @@ def _candidates(rows: DataFrame) -> DataFrame:
 
     A list is opened by two retained values that follow each other. Any two sets of
     similarity 0.75 share about half of theirs, and small ones always share one. In
-    short lists all members meet. In longer ones they meet a few others: those found in
-    the longest lists, to which copies with few changes belong and which most others are
-    linked with, and some picked by the list's own hash. What these leave unlinked,
-    ``_crowded`` pairs.
+    short lists all members meet. In longer ones they meet the list's hubs: the members
+    found in the longest lists, one from each half of all sets. That order is the same for
+    every list, so the lists of a group share their hubs and a set meets only a few. What
+    these leave unlinked, ``_crowded`` pairs.
     """
     weight = rows.groupBy("node").agg(F.sum("n").alias("weight"))
     rows = rows.join(weight, "node")
-    picks = []
-    for i in range(4):
-        twist = F.xxhash64("key", F.lit(i))
-        picks.append(F.min(F.col("node").bitwiseXOR(twist)).bitwiseXOR(twist))
-        rank = F.when(F.pmod(F.xxhash64("node"), F.lit(4)) == i, F.col("weight") * 4096 + F.pmod(F.xxhash64("node"), F.lit(4096)))
-        picks.append(F.max_by("node", rank))
+    rank, half = F.struct("weight", F.xxhash64("node")), F.pmod(F.xxhash64("node"), F.lit(HUBS))
+    hubs = F.array_compact(F.array(*[F.max_by("node", F.when(half == i, rank)) for i in range(HUBS)]))
     short = F.collect_set(F.when(F.col("n") <= SHORT_LIST, F.col("node")))
-    hubs = rows.groupBy("key").agg(
-        F.when(F.max("n") <= SHORT_LIST, short).otherwise(F.array_distinct(F.array_compact(F.array(*picks)))).alias("hubs"))
+    hubs = rows.groupBy("key").agg(F.when(F.max("n") <= SHORT_LIST, short).otherwise(hubs).alias("hubs"))
     return (rows.select("key", "node").join(hubs, "key").select("node", F.explode("hubs").alias("hub"))
             .where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
             .distinct())
