@@ -132,7 +132,7 @@ def test_a_large_inbox_is_stored_in_batches_of_bounded_size(spark, data_dir, tmp
     limit = 2 * max(f.stat().st_size for f in inbox.iterdir())
 
     def stored():
-        stream = text_inbox_stream(spark, str(inbox), str(limit))
+        stream = text_inbox_stream(spark, str(inbox), limit)
         stream_envelopes(stream, str(out), str(ckpt), available_now=True).awaitTermination()
         return rows_of(api_audit_from_envelopes(read_envelopes(spark, str(out / "envelopes"))))
 

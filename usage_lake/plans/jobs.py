@@ -406,7 +406,7 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _stream(spark: SparkSession, root: str, name: str, **limits: str) -> DataFrame:
+def _stream(spark: SparkSession, root: str, name: str, **limits: int) -> DataFrame:
     use_utc(spark)
     return S.table_stream(spark, table_path(root, name), **limits)
 
