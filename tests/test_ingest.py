@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from usage_lake.operators.datasets import api_audit
 from usage_lake.plans import ingest as I
 from usage_lake.sources import files as tables
-from usage_lake.sources.audit import read_audit, write_audit
+from usage_lake.sources.audit import audit_files, read_audit, write_audit
 from usage_lake.sources.trail import trail_records
 
 from .conftest import rows_of
@@ -91,13 +91,81 @@ def test_upsert_is_idempotent(spark, data_dir, tmp_path):
     current = spark.read.parquet(f"{data_dir}/sf0.001/audit_events.parquet")
     new = I.shape_audit_rows(spark.read.parquet(f"{data_dir}/sf0.001/trail_files.parquet"))
     target = str(tmp_path / "audit")
-    first = rows_of(I.upsert_audit(spark, current, new, target))
-    again = rows_of(I.upsert_audit(spark, read_audit(spark, target), new, target))
+    write_audit(current, target)
+    first = rows_of(I.upsert_audit(spark, new, target))
+    assert first == rows_of(I.merge_audit(current, new))
+    again = rows_of(I.upsert_audit(spark, new, target))
     assert first == again
     ids = [r[0] for r in first]
     assert len(ids) == len(set(ids))
 
 
+def _events(spark, *rows):
+    """Audit rows from (event id, day of October, name), made up for the tests of merges."""
+    df = spark.createDataFrame([(i, None if d is None else datetime(2026, 10, d, 12, tzinfo=UTC), n) for i, d, n in rows],
+                               "event_id string, event_time timestamp, event_name string")
+    return df.select(*(c if c in df.columns else F.lit("x").alias(c) for c in I.AUDIT_COLUMNS))
+
+
+def _stored(spark, target):
+    return sorted(((r.event_id, r.event_time and r.event_time.day, r.event_name) for r in read_audit(spark, target).collect()), key=str)
+
+
+def test_a_merge_rewrites_only_the_dates_it_touches(spark, tmp_path):
+    target = str(tmp_path / "audit")
+    I.upsert_audit(spark, _events(spark, ("a", 1, "A"), ("b", 2, "B"), ("c", 3, "C"), (None, None, "N"), ("b", 5, "late copy")), target)
+    before = audit_files(spark, target).dates
+    assert set(before) == {"2026-10-01", "2026-10-02", "2026-10-03", "none"}
+    # An earlier copy of "c" moves it to another date; its old date is then empty.
+    write_audit(_events(spark, ("d", 4, "D"), ("c", 2, "earlier copy")), target)
+    I.upsert_audit(spark, _events(spark, ("d", 4, "D")), target)
+    after = audit_files(spark, target)
+    assert _stored(spark, target) == sorted(
+        [("a", 1, "A"), ("b", 2, "B"), ("c", 2, "earlier copy"), ("d", 4, "D"), (None, None, "N")], key=str)
+    assert set(after.dates) == {"2026-10-01", "2026-10-02", "2026-10-04", "none"} and not after.appended
+    assert {d for d in before if before[d] == after.dates.get(d)} == {"2026-10-01", "none"}
+
+
+def test_rows_appended_during_a_merge_are_kept(spark, tmp_path, monkeypatch):
+    target, commit = str(tmp_path / "audit"), I.commit_merge
+    I.upsert_audit(spark, _events(spark, ("a", 1, "A")), target)
+
+    def append_first(*args):
+        write_audit(_events(spark, ("b", 1, "B")), target)
+        commit(*args)
+
+    monkeypatch.setattr(I, "commit_merge", append_first)
+    I.upsert_audit(spark, _events(spark, ("c", 1, "C")), target)
+    assert _stored(spark, target) == [("a", 1, "A"), ("b", 1, "B"), ("c", 1, "C")]
+
+
+def test_a_merge_that_stops_or_comes_second_changes_nothing(spark, tmp_path, monkeypatch):
+    target, commit = str(tmp_path / "audit"), I.commit_merge
+    write_audit(_events(spark, ("a", 1, "A"), ("a", 1, "A")), target)
+    I.upsert_audit(spark, _events(spark), target)
+    write_audit(_events(spark, ("b", 2, "B")), target)
+    want = [("a", 1, "A"), ("b", 2, "B")]
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    for step in ("finished", "merge_audit", "commit_merge"):
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            m.setattr(I, step, stop)
+            I.upsert_audit(spark, _events(spark, ("c", 3, "C")), target)
+        assert _stored(spark, target) == want
+
+    def other_first(*args):
+        monkeypatch.setattr(I, "commit_merge", commit)
+        I.upsert_audit(spark, _events(spark, ("d", 4, "D")), target)
+        commit(*args)
+
+    monkeypatch.setattr(I, "commit_merge", other_first)
+    with pytest.raises(Exception, match="already exists"):
+        I.upsert_audit(spark, _events(spark, ("c", 3, "C")), target)
+    assert _stored(spark, target) == [*want, ("d", 4, "D")]
+
+
 def test_misses_never_captured_by_any_run(files):
     first, last = datetime(2026, 10, 1, tzinfo=UTC), datetime(2026, 11, 3, tzinfo=UTC)
     misses = {(r["file_key"], r["event_id"]) for r in I.schedule_misses(files, first, last).collect()}

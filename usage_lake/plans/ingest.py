@@ -3,11 +3,12 @@
 The hourly job re-reads an overlapping window and appends, so the stored table
 holds repeats; readers remove them by event id (``datasets.dedupe_events``).
 Runs are stateless and safe to repeat. The backfill covers whole past days, and
-the merge rewrites the table with one row per event id.
+the merge leaves one row per event id and rewrites only the dates it touches.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,8 @@ from ..functions.columns import (
 from ..operators.datasets import dedupe_events, iso_sql
 from ..operators.quality import TRAIL_RECORDS_SQL
 from ..schemas import AUDIT_COLUMNS, AUDIT_SCHEMA, DEFAULT_REGION, DEFAULT_SERVICE
-from ..sources.audit import write_audit
-from ..sources.files import current_path, replace_table
+from ..session import new_run_dir
+from ..sources.audit import audit_files, commit_merge, finished, read_audit, read_audit_files, write_audit
 from ..sources.trail import filter_service, folder_date, folder_on_or_after, read_trail, trail_records
 
 
@@ -193,14 +194,39 @@ def merge_audit(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     return dedupe_events(both).select(*AUDIT_COLUMNS)
 
 
-def upsert_audit(spark: SparkSession, current: DataFrame, new_rows: DataFrame, target: str) -> DataFrame:
-    """Merge new rows into the audit table and replace ``target`` with the result in one commit.
+def upsert_audit(spark: SparkSession, new_rows: DataFrame, target: str) -> DataFrame:
+    """Merge new rows, and all rows appended since the last merge, into the audit table ``target``.
 
-    Rerunning with the same new rows leaves the table unchanged.
+    Afterwards each event id has one row. Only the event dates of these rows, and those
+    where the table already holds one of their ids, are read in full and written again.
+    The merge counts from one commit on; a run that stops earlier changes nothing, and
+    rows appended while it runs stay for the next merge. Repeating it with the same rows
+    leaves the table unchanged.
     """
-    merged = merge_audit(current, new_rows)
-    replace_table(spark, merged, target)
-    return spark.read.schema(AUDIT_SCHEMA).parquet(current_path(spark, target))
+    before = audit_files(spark, target)
+    taken = finished(spark, before)
+    appended = read_audit_files(spark, (f"{before.root}/{name}" for name in taken))
+    day = F.coalesce(utc_date("event_time").cast("string"), F.lit("none"))
+
+    if before.dates:
+        # Stored once, as the dates to rewrite are looked up before the merge itself.
+        folder = new_run_dir(spark, "incoming-audit-rows")
+        merge_audit(appended, new_rows).write.parquet(folder)
+        incoming = spark.read.schema(AUDIT_SCHEMA).parquet(folder)
+        ids = incoming.select(F.col("event_id").alias("id"))
+        held = read_audit_files(spark, (f"{before.root}/{path}" for path in before.dates.values())).join(
+            ids, F.col("event_id").eqNullSafe(F.col("id")), "left_semi")
+        # At most one row for each day comes to the driver.
+        touched = {r.day for r in incoming.select(day.alias("day")).union(held.select(day.alias("day"))).distinct().collect()}
+        merged = merge_audit(read_audit_files(spark, (f"{before.root}/{before.dates[d]}" for d in sorted(touched & before.dates.keys()))), incoming)
+    else:
+        touched, merged = set(), merge_audit(appended, new_rows)
+
+    written = f"_merged/{uuid.uuid4().hex}"
+    (merged.withColumn("event_date", day).hint("rebalance", "event_date").write.option("compression", "snappy")
+     .partitionBy("event_date").parquet(f"{before.root}/{written}"))
+    commit_merge(spark, before, taken, touched, written)
+    return read_audit(spark, target)
 
 
 def schedule_misses(

@@ -362,7 +362,8 @@ def backfill_audit(spark: SparkSession, root: str) -> DataFrame:
 def upsert_audit_events(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     target = new_run_dir(spark, "audit-table")
-    return I.upsert_audit(spark, t["audit_events"], I.shape_audit_rows(t["trail_files"]), target)
+    # The new table starts with the stored rows, so both go into its first merge.
+    return I.upsert_audit(spark, t["audit_events"].unionByName(I.shape_audit_rows(t["trail_files"])), target)
 
 
 def schedule_miss_report(spark: SparkSession, root: str) -> DataFrame:
