@@ -159,3 +159,25 @@ def test_late_trail_events_are_kept_and_repeats_dropped(spark, data_dir, tmp_pat
     got = [r[0] for r in spark.read.parquet(target).select("event_id").where("event_id is not null").collect()]
     want = {r[0] for r in shape_audit_rows(files).select("event_id").where("event_id is not null").collect()}
     assert set(got) == want and len(got) == len(want)
+
+
+def test_deduplication_reads_only_near_dates_of_a_merged_table(spark, data_dir, tmp_path, monkeypatch):
+    from usage_lake.plans.ingest import shape_audit_rows, upsert_audit
+    from usage_lake.sources.audit import audit_files, read_audit
+    from usage_lake.streaming import pipelines
+
+    files = spark.read.parquet(f"{data_dir}/sf0.01/trail_files.parquet").persist()
+    rows = shape_audit_rows(files)
+    inbox, target, checkpoint = (str(tmp_path / x) for x in ("inbox", "audit", "checkpoint"))
+    upsert_audit(spark, rows.where("day(event_time) != 2"), target)
+    dates = audit_files(spark, target).dates
+    read, load = [], pipelines.read_audit_files
+    monkeypatch.setattr(pipelines, "read_audit_files", lambda spark, paths: load(spark, read.extend(paths := list(paths)) or paths))
+    files.where("day <= '03'").write.parquet(inbox)
+    stream = spark.readStream.schema(files.schema).parquet(inbox)
+    pipelines.stream_audit(spark, stream, target, checkpoint, dedupe_within="24 hours").awaitTermination()
+    assert 0 < len(read) < len(dates) / 2
+    stored = [r[0] for r in read_audit(spark, target).select("event_id").where("event_id is not null").collect()]
+    want = {r[0] for r in rows.where("day(event_time) != 2").unionByName(shape_audit_rows(files.where("day <= '03'")))
+            .select("event_id").where("event_id is not null").collect()}
+    assert set(stored) == want and len(stored) == len(want)
