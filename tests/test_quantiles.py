@@ -67,3 +67,29 @@ def test_null_group_keeps_its_quantiles(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 5.0), (None, 9.0), ("x", 2.0)], "g string, v double")
     got = {(r["g"], r["_q"]): r["_value"] for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()}
     assert got == {(None, 0.5): 5.0, ("x", 0.5): 2.0}
+
+
+def test_one_bucket_with_most_of_the_values(spark, monkeypatch):
+    from usage_lake.operators import quantiles
+
+    # All but a few delays lie within half a percent of each other, some of them equal.
+    rng = random.Random(3)
+    rows = [("hot", round(1000 + 5 * rng.random(), 4)) for _ in range(4000)] + [("hot", 1002.5)] * 900 + [("hot", 1.0), ("hot", -7.0), ("b", 1001.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs, ranked, narrow = [0.001, 0.25, 0.5, 0.95], [], quantiles._narrow
+
+    def kept(*args):
+        ranked.append(narrow(*args))
+        return ranked[-1]
+
+    monkeypatch.setattr(quantiles, "_narrow", kept)
+    got = {(r["g"], r["_q"]): r["_value"] for r in exact_quantiles(df, ["g"], "v", qs).collect()}
+    assert got == {(g, q): nearest_rank([v for k, v in rows if k == g], q) for g in ("hot", "b") for q in qs}
+    # What is left to rank in one task is a sliver of the bucket.
+    assert all(r["_to"] - r["_from"] < 0.001 for r in ranked[0].collect())
+
+
+def test_whole_numbers_keep_their_type(spark):
+    df = spark.createDataFrame([("a", v) for v in (0, 3, 3, 9, 2**40)], "g string, v long")
+    got = exact_quantiles(df, ["g"], "v", [0.2, 0.6, 1.0])
+    assert dict(got.dtypes)["_value"] == "bigint" and {r["_q"]: r["_value"] for r in got.collect()} == {0.2: 0, 0.6: 3, 1.0: 2**40}

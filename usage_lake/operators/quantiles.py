@@ -8,8 +8,11 @@ with map-side partial aggregation.
 
 * ``approx_quantiles`` returns the representative of the bucket holding the
   nearest-rank position: within relative error ``a`` of the exact value.
-* ``exact_quantiles`` finds that bucket, then ranks only the distinct values
-  inside it, counted per value, to return the exact nearest-rank value.
+* ``exact_quantiles`` finds that bucket, counts its values in ``CELLS`` cells of equal
+  width, and ranks only the distinct values of the cell that holds the position. So a
+  bucket with most of the rows is spread over all tasks, and what one task ranks depends
+  on the resolution of the values, not on the number of rows: for times in microseconds
+  at most about 300,000 values where a delay is of the order of ten days.
 
 The nearest-rank q-quantile of n values is the smallest value L such that at
 least ``ceil(q * n)`` values are at or below L.
@@ -23,6 +26,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Cells into which the bucket that holds a quantile is cut.
+CELLS = 1 << 16
+
 
 def _bucket(v: Column, gamma: float) -> Column:
     """Signed log bucket: 0 for zero, +i for positive, -i for negative values."""
@@ -77,26 +83,32 @@ def approx_quantiles(
     return hit.select(*group, "_q", _representative(F.col("_b"), gamma).alias("_value"))
 
 
+def _narrow(vals: DataFrame, ranges: DataFrame, group: Sequence[str], cell: Column) -> DataFrame:
+    """Cut the range ``_from`` to ``_to`` of every target into cells, and keep the cell that
+    holds rank ``_k`` with the bounds of its values and the rank within it."""
+    inside = _join(vals, ranges, group).where(F.col("_v").between(F.col("_from"), F.col("_to")))
+    cells = inside.groupBy(*group, "_q", "_k", cell.alias("_cell")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_from"), F.max("_v").alias("_to"))
+    w = Window.partitionBy(*group, "_q").orderBy("_cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rank = F.col("_k") - (F.col("_hi") - F.col("_c"))
+    return cells.withColumn("_hi", F.sum("_c").over(w)).where((F.col("_k") <= F.col("_hi")) & (rank > 0)).select(
+        *group, "_q", rank.alias("_k"), "_from", "_to")
+
+
 def exact_quantiles(
     df: DataFrame, group: Sequence[str], value: str, quantiles: Sequence[float], rel_err: float = 0.01
 ) -> DataFrame:
     """Per group and quantile ``_q``: the exact nearest-rank value ``_value``."""
     gamma = (1 + rel_err) / (1 - rel_err)
     vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"))
-    vals = vals.withColumn("_b", _bucket(F.col("_v"), gamma))
-    hist = vals.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    hit = _locate(hist, _targets(hist, group, quantiles), group, "_b").select(
-        *group, "_q", "_b", (F.col("_k") - F.col("_lo")).alias("_k")
-    )
-    # Only the buckets that hold a target rank are refined, one row per distinct value.
-    wanted = hit.select(*group, "_b").distinct()
-    inside = _join(vals, wanted, [*group, "_b"], "left_semi").groupBy(*group, "_b", "_v").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    w = Window.partitionBy(*group, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = inside.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    found = _join(cum, hit, [*group, "_b"]).where((F.col("_k") > F.col("_lo")) & (F.col("_k") <= F.col("_hi")))
-    return found.select(*group, "_q", F.col("_v").alias("_value"))
+    hist = vals.groupBy(*group, _bucket(F.col("_v"), gamma).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_from"), F.max("_v").alias("_to"))
+    ranges = _locate(hist, _targets(hist, group, quantiles), group, "_b").select(
+        *group, "_q", (F.col("_k") - F.col("_lo")).alias("_k"), "_from", "_to")
+    share = (F.col("_v") - F.col("_from")) / F.nullif(F.col("_to") - F.col("_from"), F.lit(0))
+    ranges = _narrow(vals, ranges, group, F.coalesce(F.floor(share * CELLS), F.lit(0)))
+    # The cells of the last step are the distinct values themselves.
+    return _narrow(vals, ranges, group, F.col("_v")).select(*group, "_q", F.col("_from").alias("_value"))
 
 
 def pivot_quantiles(q: DataFrame, group: Sequence[str], names: dict[float, str]) -> DataFrame:
