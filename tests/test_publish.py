@@ -52,6 +52,15 @@ def test_every_named_report_runs_and_is_kept(spark, tables, tmp_path):
         assert sorted(map(key, back.collect())) == sorted(map(key, want.collect())), name
 
 
+def test_health_counts_the_audit_source_in_use(spark, data_dir, tables, tmp_path):
+    envelopes = spark.read.parquet(f"{data_dir}/sf0.001/audit_envelopes.parquet")
+    given = {**tables, "audit_envelopes": envelopes}
+    for source, name, rows in (("table", "audit_events", tables["audit_events"].select("event_id").dropna().distinct().count()),
+                               ("envelopes", "audit_envelopes", envelopes.count())):
+        got = dict(map(tuple, publish.run_named_report(spark, given, "health", str(tmp_path / source), source).collect()))
+        assert {n: k for n, k in got.items() if n.startswith("audit")} == {name: rows}
+
+
 def test_saved_texts_come_back_as_they_were(spark, tmp_path):
     rows = [(" a ", 1), ('say "x", y', 2), ("two\nlines", 3), ("back\\slash", 4), (None, 5)]
     df = spark.createDataFrame(rows, "t string, n int")

@@ -91,9 +91,15 @@ def register_views(spark: SparkSession, tables: Mapping[str, DataFrame], audit_s
     return spark.createDataFrame(rows, "view_name string, kind string")
 
 
+def _health(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of the log tables and of the audit source in use: the stored table, else the envelopes."""
+    audit = "audit_events" if "audit_events" in tables else "audit_envelopes"
+    return R.log_table_health({n: tables[n] for n in (*LOG_TYPES, audit) if n in tables})
+
+
 # The eleven named reports, each a function of the tables (and the audit dataset).
 NAMED_REPORTS: dict[str, Callable[[Mapping[str, DataFrame], DataFrame], DataFrame]] = {
-    "health": lambda t, a: R.log_table_health({n: t[n] for n in (*LOG_TYPES, "audit_events") if n in t}),
+    "health": lambda t, a: _health(t),
     "adoption": lambda t, a: R.daily_adoption(t["chat_logs"]),
     "top_users": lambda t, a: R.top_chat_users(t["chat_logs"]),
     "chat_errors": lambda t, a: R.chat_error_breakdown(t["chat_logs"]),
@@ -130,9 +136,15 @@ def run_named_report(
     audit_source: str = "table",
     fmt: str = "csv",
 ) -> DataFrame:
-    """Run one named report and keep its result under ``<results_root>/<name>``."""
+    """Run one named report and keep its result under ``<results_root>/<name>``.
+
+    API events come from the stored audit table, or with ``audit_source="envelopes"`` from
+    ``audit_envelopes``.
+    """
     if name not in NAMED_REPORTS:
         raise KeyError(f"unknown report {name!r}; one of {sorted(NAMED_REPORTS)}")
+    if audit_source == "envelopes":
+        tables = {n: df for n, df in tables.items() if n != "audit_events"}
     audit = None
     if name.startswith("api_"):
         audit = (D.api_audit_from_envelopes(tables["audit_envelopes"]) if audit_source == "envelopes"
