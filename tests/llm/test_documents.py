@@ -164,14 +164,8 @@ def test_later_copies_of_passages_are_cut(docs):
     assert repeated_passages.remove_repeated_passages(docs).count() == len(ROWS)
 
 
-def test_exactly_the_runs_that_stand_earlier_are_cut(spark):
-    texts = []
-    for _ in range(40):
-        # A phrase alone, then twice in a longer passage; two phrases side by side aren't one.
-        phrase, other = prose(40), prose(45)
-        passage = prose(9) + " " + phrase + " " + prose(11)
-        texts += [prose(30) + " " + t + " " + prose(30) for t in (phrase, passage, passage, other, phrase + " " + other)]
-    texts.append("again " * 130)
+def words_left(texts: list[str]) -> dict[int, tuple[list[str], int, int]]:
+    """By comparing all runs of 50 words: the words left of each text, its words before, words cut."""
     seen, want = {}, {}
     for i, t in enumerate(texts):
         w, hit = t.split(), set()
@@ -180,11 +174,31 @@ def test_exactly_the_runs_that_stand_earlier_are_cut(spark):
             if source[0] < i or k >= source[1] + 50:
                 hit |= set(range(k, k + 50))
         want[i] = [x for k, x in enumerate(w) if k not in hit], len(w), len(hit)
+    return want
+
+
+def test_exactly_the_runs_that_stand_earlier_are_cut(spark):
+    texts = []
+    for _ in range(40):
+        # A phrase alone, then twice in a longer passage; two phrases side by side aren't one.
+        phrase, other = prose(40), prose(45)
+        passage = prose(9) + " " + phrase + " " + prose(11)
+        texts += [prose(30) + " " + t + " " + prose(30) for t in (phrase, passage, passage, other, phrase + " " + other)]
+    texts.append("again " * 130)
+    want = words_left(texts)
     got = repeated_passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
     assert {r.doc_id: (r.text.split(), r.n_words, r.n_cut) for r in got} == want
     assert [want[i][2] for i in (0, 1, 3, 4, 200)] == [0, 0, 0, 0, 80] and want[2][2] >= 60
 
 
+def test_passages_in_ever_new_surroundings(spark):
+    # Texts put together from a few pieces, some of which repeat within themselves.
+    pieces = [prose(n) for n in (12, 20, 26, 33, 49, 50, 51, 64, 90, 130)] + ["one two three " * 30, "again " * 61, (prose(55) + " ") * 2]
+    texts = [" ".join(RNG.choice(pieces) for _ in range(RNG.randint(1, 7))) for _ in range(150)]
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert {r.doc_id: (r.text.split(), r.n_words, r.n_cut) for r in got} == words_left(texts)
+
+
 def test_quality_statistics_and_rules(spark, docs):
     labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(len(TEXTS))] + [(None, 0), (2, None)], "doc_id long, quality int")
     for r in quality_rules.apply_rules(docs, labels).collect():
@@ -252,6 +266,20 @@ def test_licences_are_found_whatever_their_spelling(spark):
     assert licences.scan_licences(spark.createDataFrame(rows[2:3], SCHEMA)).first().licence == "MIT"
 
 
+def test_notices_as_by_looking_up_every_line(spark):
+    known = [("A", "Free to use, by all."), ("B", "No warranty"), ("C", "free to use\nno warranty")]
+    plain = lambda t: " ".join(re.findall(r"[a-z]+", t.lower()))
+    names = {plain(t): name for name, t in known}
+    lines = ["Free to use by ALL", "free; to use, by all!", "NO WARRANTY.", "no warranty at all", "", "free to use", "x"]
+    rows = [(i, "\n".join(RNG.choice(lines) for _ in range(RNG.randint(1, 5)))) for i in range(120)] + [(120, "Free to use. No\nwarranty")]
+    want = {}
+    for i, t in rows:
+        found = [names[plain(x)] for x in t.split("\n") if plain(x) in names]
+        want[i] = names.get(plain(t)), sorted(set(found)), len(found)
+    got = {r.doc_id: (r.licence, r.notices, r.n_notices) for r in licences.scan_licences(spark.createDataFrame(rows, SCHEMA), known).collect()}
+    assert got == want and want[120][0] == "C"
+
+
 def test_whole_licences_are_found_however_they_are_wrapped(spark):
     texts = {**{name: t for name, t in licences.NOTICES if len(t) > 500}, **{n: t for n, t in reversed(licences.full_texts()) if n not in ("ISC", "MIT")}}
     assert {"ISC", "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
@@ -284,11 +312,15 @@ def test_site_rates_shrink_sparse_sites(spark):
     assert site_quality.judge_documents(docs, labels).count() == 420
 
 
-def test_empty_tables(spark, empty):
+def test_empty_tables(spark, empty, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     path = tokens.default_tokenizer()
     sites = empty.selectExpr("*", "text as site", "text as section")
+    shards.write_shards(empty, str(tmp_path / "shards"))
+    token_files.write_token_files(empty, str(tmp_path / "tokens"), path)
     for result in (
+        shards.read_shards(spark, str(tmp_path / "shards")),
+        token_files.token_index(token_files.read_token_files(spark, str(tmp_path / "tokens"))),
         near_duplicates.near_duplicates(empty), repeated_passages.remove_repeated_passages(empty), packing.pack_corpus(empty, path),
         quality_rules.apply_rules(empty, labels), licences.scan_licences(empty), site_quality.judge_documents(sites, labels),
         toxicity.score_toxicity(empty, labels, ("toxic",)),
